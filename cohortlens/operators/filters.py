@@ -1,0 +1,30 @@
+"""Projections and filters that need more than one built-in call."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def in_set(c: Column | str, codes: Iterable, negate: bool = False) -> Column:
+    """Membership that is never null: a missing value is not in the set, so
+    the negation keeps it."""
+    c = F.col(c) if isinstance(c, str) else c
+    member = F.coalesce(c.isin(list(codes)), F.lit(False))
+    return ~member if negate else member
+
+
+def select_numeric(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
+    """Keep the numeric columns, leaving out keys."""
+    skip = set(exclude)
+    return df.select(
+        *[f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType) and f.name not in skip]
+    )
+
+
+def map_columns(df: DataFrame, columns: Iterable[str], fn: Callable[[Column], Column]) -> DataFrame:
+    """Apply one column function to each named column."""
+    return df.withColumns({c: fn(F.col(c)) for c in columns})

@@ -1,0 +1,36 @@
+"""Reshaping: pivot with declared values, one-hot flags, unpivot and splits."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def pivot_wide(
+    df: DataFrame, keys: list[str], name: str, value: str, values: list[str], prefix: str = ""
+) -> DataFrame:
+    """One column per declared value of ``name`` (absent cells are null).
+
+    Declaring the values keeps the schema fixed and spares Spark a pass to
+    discover them.  Cells are expected to be unique per key and name.
+    """
+    wide = df.groupBy(*keys).pivot(name, values).agg(F.first(value))
+    return wide.select(*keys, *[F.col(v).alias(prefix + v) for v in values])
+
+
+def one_hot(df: DataFrame, key: str, column: str, levels: list) -> DataFrame:
+    """Per key, a boolean column per level: does any row have that level."""
+    return df.groupBy(key).agg(
+        *[F.bool_or(F.col(column).eqNullSafe(F.lit(lv))).alias(str(lv)) for lv in levels]
+    )
+
+
+def unpivot_long(df: DataFrame, ids: list[str], columns: list[str], variable="variable", value="value"):
+    """Columns to (variable, value) rows; missing values are kept."""
+    return df.unpivot(ids, columns, variable, value)
+
+
+def split_column(df: DataFrame, column: str, into: list[str], sep: str) -> DataFrame:
+    """Split text into named parts; a missing part is null, not an error."""
+    parts = F.split(F.col(column), sep)
+    return df.select("*", *[F.get(parts, i).alias(n) for i, n in enumerate(into)])
