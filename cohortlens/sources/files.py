@@ -1,8 +1,15 @@
-"""File-system helpers on the Hadoop API, so they work on any cluster store."""
+"""File-system helpers on the Hadoop API, so they work on any cluster store.
+
+Nothing here deletes or overwrites: jobs publish new versions into fresh
+folders and mark them complete, and readers pick complete versions.
+"""
 
 from __future__ import annotations
 
+import json
 import tempfile
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -28,21 +35,65 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty if it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file; fails rather than replace an existing one."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
+
+
+def write_json(spark: SparkSession, path: str, obj) -> None:
+    write_new_text(spark, path, json.dumps(obj, sort_keys=True, default=str))
+
+
+def read_json(spark: SparkSession, path: str):
+    return json.loads(read_text(spark, path))
+
+
+def new_version_name() -> str:
+    """Sortable, unique folder name for one run: UTC time plus a random tag."""
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
 def scratch_root(spark: SparkSession) -> str:
     """Shared folder for lineage cuts, stream checkpoints and job outputs.
 
-    Uses the session's checkpoint folder (``spark.checkpoint.dir`` or one set
-    on the context).  Only a local-mode session without one gets a fresh
-    temporary folder, which is then set as its checkpoint folder; on a cluster
-    a missing setting is an error, since a machine-local folder would not be
-    visible to the executors.
+    Uses the cluster's ``spark.checkpoint.dir`` (or a folder already set on the
+    context), so outputs and stream checkpoints outlive the session.  Only a
+    local-mode session without one gets a fresh temporary folder, which is then
+    set as its checkpoint folder; on a cluster a missing setting is an error,
+    since a machine-local folder would not be visible to the executors.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
-        if current:
-            sc.setCheckpointDir(current)
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
@@ -50,3 +101,12 @@ def scratch_root(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="cohortlens-")
     sc.setCheckpointDir(folder)
     return (sc.getCheckpointDir() or folder).rstrip("/")
+
+
+def default_output(spark: SparkSession, job: str, source_dir: str) -> str:
+    """Output folder of a job when the caller gives none: under the shared
+    scratch root, keyed by the job and a digest of its source folder."""
+    import hashlib
+
+    digest = hashlib.sha1(source_dir.encode("utf-8")).hexdigest()[:12]
+    return f"{scratch_root(spark)}/cohortlens/{job}/{digest}"
