@@ -1,13 +1,20 @@
-"""Episodes from charted event streams: infusion runs and paired start/stop events."""
+"""Episodes from charted event streams: infusion runs and paired start/stop events.
+
+Both are built from :mod:`cohortlens.operators.sequences`, so a long stay is
+processed in parallel time buckets rather than in one task.
+"""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.time import shift_time
+from cohortlens.operators.sequences import BUCKET, neighbors, running_sum
+
+DEFAULT_BUCKET = timedelta(days=1)
 
 
 def infusion_runs(
@@ -17,6 +24,7 @@ def infusion_runs(
     tie: str,
     rate: str,
     max_gap: timedelta,
+    bucket: timedelta = DEFAULT_BUCKET,
 ) -> DataFrame:
     """Number each record's run.
 
@@ -24,18 +32,22 @@ def infusion_runs(
     first record, at a record that follows one with rate exactly 0, or at a
     record more than ``max_gap`` after the previous one.  A null rate is not
     zero.  Adds ``run_id`` (1-based within the key).
+
+    Exact copies share ``(ts, tie)``; a row id completes the order so that the
+    start flags and their running count see the copies in the same order (a
+    copy of a rate-0 record starts a run of its own).
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(ts), F.col(tie))
-    prev_ts = F.lag(ts).over(w)
-    prev_rate = F.lag(rate).over(w)
+    order = [tie, "_row"]
+    df = df.withColumn("_row", F.monotonically_increasing_id())
+    near = neighbors(df, keys, ts, order, [ts, rate], bucket, following=False)
+    prev_ts, prev_rate = F.col(f"prev_{ts}"), F.col(f"prev_{rate}")
     starts = (
         prev_ts.isNull()
         | F.coalesce(prev_rate == F.lit(0.0), F.lit(False))
         | (F.col(ts) > shift_time(prev_ts, max_gap))
     )
-    flagged = df.where(F.col(ts).isNotNull()).withColumn("_starts", starts.cast("int"))
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return flagged.withColumn("run_id", F.sum("_starts").over(running)).drop("_starts")
+    flagged = near.withColumn("_starts", starts.cast("long")).drop(f"prev_{ts}", f"prev_{rate}")
+    return running_sum(flagged, keys, ts, order, "_starts", "run_id", bucket).drop("_starts", "_row", BUCKET)
 
 
 def summarize_runs(runs: DataFrame, keys: list[str], ts: str) -> DataFrame:
@@ -57,6 +69,7 @@ def pair_episodes(
     close: str,
     start_value: str = "start",
     stop_value: str = "stop",
+    bucket: timedelta = DEFAULT_BUCKET,
 ) -> DataFrame:
     """Pair start and stop events into episodes.
 
@@ -65,24 +78,18 @@ def pair_episodes(
     with no start before it is dropped, and each start pairs with the next
     stop, else with the stay's ``close`` time (null if unknown).
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(ts), F.col(tie))
-    kept = (
-        events.where(F.col(kind).isin(start_value, stop_value) & F.col(ts).isNotNull())
-        .withColumn("_prev", F.lag(kind).over(w))
-        .where(F.col("_prev").isNull() | (F.col("_prev") != F.col(kind)))
-        .drop("_prev")
-    )
-    # Kinds now alternate, so a stop without a start can only come first.
-    w2 = Window.partitionBy(*keys).orderBy(F.col(ts), F.col(tie))
-    paired = (
-        kept.withColumn("_next_kind", F.lead(kind).over(w2))
-        .withColumn("_next_ts", F.lead(ts).over(w2))
-        .where(F.col(kind) == start_value)
+    typed = events.where(F.col(kind).isin(start_value, stop_value))
+    first_pass = neighbors(typed, keys, ts, tie, [kind], bucket, following=False)
+    kept = first_pass.where(
+        F.col(f"prev_{kind}").isNull() | (F.col(f"prev_{kind}") != F.col(kind))
+    ).drop(f"prev_{kind}", BUCKET)
+    # Kinds now alternate, so each start's next event is its stop, if any; a
+    # stop without a start can only come first and is never paired.
+    paired = neighbors(kept, keys, ts, tie, [kind, ts], bucket, previous=False).where(
+        F.col(kind) == start_value
     )
     return paired.join(stays.select(*keys, close), on=keys, how="left").select(
         *keys,
         F.col(ts).alias("episode_start"),
-        F.when(F.col("_next_kind") == stop_value, F.col("_next_ts"))
-        .otherwise(F.col(close))
-        .alias("episode_stop"),
+        F.when(F.col(f"next_{kind}") == stop_value, F.col(f"next_{ts}")).otherwise(F.col(close)).alias("episode_stop"),
     )

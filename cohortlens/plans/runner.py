@@ -113,7 +113,7 @@ class Study:
     # -- ventilation
     @cached_property
     def vent_episodes(self) -> DataFrame:
-        return d.ventilator_episodes(self.raw("vent"), self.raw("patients"))
+        return d.ventilator_episodes(self.raw("vent"), self.raw("patients"), self.cfg)
 
     @cached_property
     def intubation(self) -> DataFrame:

@@ -216,7 +216,7 @@ def pressor_runs(meds: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     records = meds.where(
         norm_name("med").isin(list(cfg.pressors)) & F.col("event_tag").isNotNull() & F.col("med_ts").isNotNull()
     ).select(KEY, norm_name("med").alias("med"), "med_ts", "rate", "seq")
-    runs = infusion_runs(records, [KEY, "med"], "med_ts", "seq", "rate", cfg.pressor_max_gap)
+    runs = infusion_runs(records, [KEY, "med"], "med_ts", "seq", "rate", cfg.pressor_max_gap, cfg.time_bucket)
     return summarize_runs(runs, [KEY, "med"], "med_ts").select(
         KEY, "med", "run_start", "run_stop", "num_records"
     )
@@ -373,10 +373,11 @@ def prior_transfusions(blood: DataFrame, spans: DataFrame, cfg: StudyConfig = DE
 # -- ventilation -------------------------------------------------------------
 
 
-def ventilator_episodes(vent: DataFrame, patients: DataFrame) -> DataFrame:
+def ventilator_episodes(vent: DataFrame, patients: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Start/stop events paired into episodes, open ones closed at discharge."""
     events = vent.select(KEY, "vent_ts", norm_name("vent_event").alias("vent_event"), "seq")
-    eps = pair_episodes(events, patients, [KEY], "vent_ts", "seq", "vent_event", "discharge_ts")
+    eps = pair_episodes(events, patients, [KEY], "vent_ts", "seq", "vent_event", "discharge_ts",
+                        bucket=cfg.time_bucket)
     return eps.select(KEY, F.col("episode_start").alias("vent_start"), F.col("episode_stop").alias("vent_stop"))
 
 

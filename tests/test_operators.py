@@ -162,3 +162,50 @@ def test_pair_episodes(spark):
     got = sorted((r.episode_start, r.episode_stop) for r in
                  pair_episodes(ev, stays, ["k"], "ts", "seq", "kind", "close").collect())
     assert got == [(h(2), h(4)), (h(5), h(9))]
+
+
+def _runs_brute(recs, gap):
+    out = {}
+    for key in {r[0] for r in recs}:
+        seq = sorted((r for r in recs if r[0] == key), key=lambda r: (r[1], r[3]))
+        run = 0
+        for i, r in enumerate(seq):
+            if i == 0 or seq[i - 1][2] == 0.0 or r[1] > seq[i - 1][1] + gap:
+                run += 1
+            out.setdefault((key, run), []).append(r[1])
+    return sorted((k[0], min(v), max(v), len(v)) for k, v in out.items())
+
+
+def _episodes_brute(events, close):
+    out = []
+    for key in {e[0] for e in events}:
+        seq = sorted((e for e in events if e[0] == key), key=lambda e: (e[1], e[3]))
+        kept = [e for i, e in enumerate(seq) if i == 0 or seq[i - 1][2] != e[2]]
+        for i, e in enumerate(kept):
+            if e[2] == "start":
+                nxt = kept[i + 1] if i + 1 < len(kept) else None
+                out.append((key, e[1], nxt[1] if nxt and nxt[2] == "stop" else close[key]))
+    return sorted(out)
+
+
+@pytest.mark.parametrize("bucket_hours", [24, 3])
+def test_runs_and_episodes_equal_brute_force(spark, bucket_hours):
+    rng = random.Random(bucket_hours)
+    recs, events = [], []
+    for i in range(400):
+        key = "hot" if rng.random() < 0.5 else f"k{rng.randrange(4)}"
+        t = T0 + timedelta(minutes=30 * rng.randrange(0, 2000))
+        recs.append((key, t, rng.choice([0.0, 0.0, 2.5, 5.0, None]), i))
+        events.append((key, t, rng.choice(["start", "stop"]), i))
+    recs += recs[:5]
+    events += events[:5]
+    bucket = timedelta(hours=bucket_hours)
+    df = spark.createDataFrame(recs, "k string, ts timestamp_ntz, rate double, seq long")
+    runs = summarize_runs(infusion_runs(df, ["k"], "ts", "seq", "rate", timedelta(hours=24), bucket), ["k"], "ts")
+    got = sorted((r.k, r.run_start, r.run_stop, r.num_records) for r in runs.collect())
+    assert got == _runs_brute(recs, timedelta(hours=24))
+    close = {k: T0 + timedelta(days=60) for k in {e[0] for e in events}}
+    ev = spark.createDataFrame(events, "k string, ts timestamp_ntz, kind string, seq long")
+    stays = spark.createDataFrame(list(close.items()), "k string, close timestamp_ntz")
+    eps = pair_episodes(ev, stays, ["k"], "ts", "seq", "kind", "close", bucket=bucket)
+    assert sorted(tuple(r) for r in eps.collect()) == _episodes_brute(events, close)
