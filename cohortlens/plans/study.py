@@ -475,7 +475,9 @@ def signal_counts(rash: DataFrame, rescue: DataFrame, sbp: DataFrame, intubation
     )
 
 
-def safety_table(spine: DataFrame, counts: DataFrame, grain: str = "encounter") -> DataFrame:
+def safety_table(
+    spine: DataFrame, counts: DataFrame, grain: str = "encounter", fan_chunk: int = 100_000
+) -> DataFrame:
     """Safety flags per spine encounter; ``anaphylaxis`` is rescue drug OR
     pressure drop OR intubation (rash is not part of it).
 
@@ -500,4 +502,15 @@ def safety_table(spine: DataFrame, counts: DataFrame, grain: str = "encounter")
     if grain != "match":
         raise ValueError(f"unknown grain {grain!r}")
     fan = F.col("_n_rash") * F.col("_n_rescue") * F.col("_n_sbp") * F.col("_n_intubation")
-    return flags.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), fan))).select(*cols)
+    # Expand in two steps so one encounter's large product is spread over
+    # tasks: first into chunks of at most ``fan_chunk`` copies, redistributed,
+    # then each chunk into its copies.
+    chunks = flags.withColumn("_fan", fan).withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_fan") - 1) / F.lit(fan_chunk))))
+    )
+    size = F.least(F.lit(fan_chunk).cast("long"), F.col("_fan") - F.col("_chunk") * F.lit(fan_chunk))
+    return (
+        chunks.repartition(KEY, "_chunk")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size)))
+        .select(*cols)
+    )

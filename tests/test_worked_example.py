@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.plans import reports
+from cohortlens.plans.study import safety_table
 from worked_example import study
 
 
@@ -87,6 +88,11 @@ def test_match_grain_fan_out(s):
     assert counts == {"e1": 4, "e2": 1, "e3": 1}
 
 
+def test_match_grain_in_small_chunks(s):
+    chunked = safety_table(s.patients, s.signal_counts, grain="match", fan_chunk=3)
+    assert sorted(tuple(r) for r in chunked.collect()) == sorted(tuple(r) for r in s.safety_match.collect())
+
+
 def test_reports(s):
     rates = {r.flag: (r.n, r.total) for r in reports.safety_rates(s.safety).collect()}
     assert rates["anaphylaxis"] == (2, 3)
