@@ -147,3 +147,13 @@ def peer_top5_share(spark: SparkSession, source_dir: str, cfg: StudyConfig = DEF
 
 def peer_top5_lines(spark: SparkSession, source_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     return r.peer_top5_lines(Study(spark, source_dir).raw("peer_service"), cfg)
+
+
+def weight_based_dosing(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Study(spark, source_dir)
+    return r.weight_based_dosing(s.dosing, s.patients)
+
+
+def time_to_first_dose(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Study(spark, source_dir)
+    return r.time_to_first_dose(s.cohort, s.spans)

@@ -15,7 +15,7 @@ from cohortlens.config import (
     SAFETY_FLAGS,
     StudyConfig,
 )
-from cohortlens.functions import keyword_flag, recode_chain
+from cohortlens.functions import hours_between, keyword_flag, recode_chain
 from cohortlens.operators.aggregates import (
     baseline_table,
     describe_numeric,
@@ -308,3 +308,26 @@ def peer_top5_lines(service: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame
     # Few rows remain (at most one per service line and focal hospital).
     w = Window.orderBy(F.col("percent_cases").desc(), F.col("service_line").asc(), F.col("hospital").asc())
     return rows.select("service_line", "hospital", "percent_cases", F.row_number().over(w).alias("position"))
+
+
+# -- dosing by weight and timing ----------------------------------------------
+
+
+def weight_based_dosing(dosing: DataFrame, patients: DataFrame) -> DataFrame:
+    """Total and mean IV iron dose per kilogram of baseline weight, for spine
+    encounters with a known, positive weight."""
+    weights = patients.where(F.col("weight") > 0).select(KEY, "weight")
+    return dosing.join(weights, on=KEY, how="inner").select(
+        KEY,
+        "med",
+        "weight",
+        (F.col("total_iv_dose") / F.col("weight")).alias("total_mg_per_kg"),
+        (F.col("iv_mg_dose") / F.col("weight")).alias("dose_mg_per_kg"),
+    )
+
+
+def time_to_first_dose(cohort: DataFrame, spans: DataFrame) -> DataFrame:
+    """Hours from admission to the first IV iron dose per cohort encounter."""
+    return cohort.select(KEY, "facility", "admit_ts").join(spans.select(KEY, "iron_start"), on=KEY).select(
+        KEY, "facility", "admit_ts", "iron_start", hours_between("admit_ts", "iron_start").alias("hours_to_first_dose")
+    )
