@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT, StudyConfig
+from cohortlens.jobs.parallel import run_all
 from cohortlens.plans.runner import Study
 from cohortlens.sources import files
 from cohortlens.sources.sinks import write_csv, write_table
@@ -93,6 +94,7 @@ def build_study_tables(
     output_dir: str | None = None,
     cfg: StudyConfig = DEFAULT,
     resume: bool = False,
+    max_jobs: int = 4,
 ) -> DataFrame:
     """Build the study and return ``(table_name, rows)`` per written output.
 
@@ -124,11 +126,17 @@ def build_study_tables(
                            lambda target, s=stage: write_table(getattr(study, s), target))
         study.replace(stage, spark.read.parquet(p))
 
-    for name, attr in OUTPUTS:
-        paths[name] = reuse_or_write(name, f"{name}.parquet",
-                                     lambda target, a=attr: write_table(getattr(study, a), target))
-    paths[REVIEW_LIST] = reuse_or_write(REVIEW_LIST, f"{REVIEW_LIST}.csv",
-                                        lambda target: write_csv(study.review_list, target))
+    # Build every output plan first (plain Python), then write them as
+    # concurrent Spark jobs: the outputs only share the staged tables.
+    plans = {name: getattr(study, attr) for name, attr in OUTPUTS}
+    review = study.review_list
+    tasks = {
+        name: (lambda n=name: reuse_or_write(n, f"{n}.parquet", lambda target: write_table(plans[n], target)))
+        for name in plans
+    }
+    tasks[REVIEW_LIST] = lambda: reuse_or_write(REVIEW_LIST, f"{REVIEW_LIST}.csv",
+                                                lambda target: write_csv(review, target))
+    paths.update(run_all(tasks, max_jobs))
 
     files.write_json(spark, f"{base}/_MANIFEST.json", {"tables": paths, "actions": actions})
     return table_counts(spark, paths)

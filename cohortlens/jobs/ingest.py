@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions import norm_name
+from cohortlens.jobs.parallel import run_all
 from cohortlens.sources import files
 from cohortlens.sources.catalog import Catalog
 from cohortlens.sources.schemas import KEYS, NAME_COLUMNS, SCHEMAS
@@ -45,19 +46,21 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def ingest_extracts(spark: SparkSession, source_dir: str, output_dir: str | None = None,
-                    tables=EXTRACTS) -> DataFrame:
+                    tables=EXTRACTS, max_jobs: int = 4) -> DataFrame:
     """Ingest every extract; return per table rows read, written and quarantined."""
     output_dir = output_dir or files.default_output(spark, "ingest", source_dir)
     base = f"{output_dir}/versions/{files.new_version_name()}"
     cat = Catalog(spark, source_dir)
-    read_counts = []
-    for name in tables:
-        raw = cat.table(name)
-        checked = validate(conform(raw, name), name)
+
+    def ingest_one(name: str):
+        checked = validate(conform(cat.table(name), name), name)
         status = F.when(F.col("reject_reason").isNull(), "kept").otherwise("quarantined")
         write_table(checked.withColumn("ingest_status", status), f"{base}/{name}.parquet",
                     partition_by=["ingest_status"])
-        read_counts.append(raw.select(F.lit(name).alias("table_name")).groupBy("table_name").count())
+
+    run_all({name: (lambda n=name: ingest_one(n)) for name in tables}, max_jobs)
+    read_counts = [cat.table(name).select(F.lit(name).alias("table_name")).groupBy("table_name").count()
+                   for name in tables]
     files.write_json(spark, f"{base}/_MANIFEST.json",
                      {"conformed": {t: f"{base}/{t}.parquet/ingest_status=kept" for t in tables},
                       "quarantine": {t: f"{base}/{t}.parquet/ingest_status=quarantined" for t in tables}})

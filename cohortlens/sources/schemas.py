@@ -71,13 +71,14 @@ KEYS: dict[str, tuple[str, str | None]] = {
     "peer_service": ("hospital", None),
 }
 
-# Name columns that compare trimmed and lower-cased.
+# Event, drug, lab, measure, blood product and ventilator event names: the
+# columns that ingest stores trimmed and lower-cased.
 NAME_COLUMNS: dict[str, tuple[str, ...]] = {
     "meds": ("med",),
-    "med_classes": ("med_class", "med_name"),
+    "med_classes": ("med_name",),
     "vitals": ("vital",),
     "labs": ("lab",),
-    "body_measures": ("measure", "measure_units"),
+    "body_measures": ("measure",),
     "blood": ("blood_prod",),
     "vent": ("vent_event",),
 }

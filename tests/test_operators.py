@@ -209,3 +209,20 @@ def test_runs_and_episodes_equal_brute_force(spark, bucket_hours):
     stays = spark.createDataFrame(list(close.items()), "k string, close timestamp_ntz")
     eps = pair_episodes(ev, stays, ["k"], "ts", "seq", "kind", "close", bucket=bucket)
     assert sorted(tuple(r) for r in eps.collect()) == _episodes_brute(events, close)
+
+
+def test_lab_quantiles_within_rank_error(spark, sf001):
+    from cohortlens.jobs.reports import lab_quantiles_approx
+    from cohortlens.jobs.derivations import clean_lab_results
+
+    values = {}
+    for r in clean_lab_results(spark, sf001).where("lab_result is not null").collect():
+        values.setdefault(r.lab, []).append(r.lab_result)
+    for r in lab_quantiles_approx(spark, sf001).collect():
+        xs = sorted(values[r.lab])
+        n = len(xs)
+        assert (r.n, r.min, r.max) == (n, xs[0], xs[-1])
+        for p, q in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
+            exact_rank = p * (n - 1)
+            ranks = [i for i, x in enumerate(xs) if x == q]
+            assert ranks and min(abs(i - exact_rank) for i in ranks) <= 0.01 * n + 1
