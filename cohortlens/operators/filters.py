@@ -28,3 +28,9 @@ def select_numeric(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
 def map_columns(df: DataFrame, columns: Iterable[str], fn: Callable[[Column], Column]) -> DataFrame:
     """Apply one column function to each named column."""
     return df.withColumns({c: fn(F.col(c)) for c in columns})
+
+
+def round_columns(df: DataFrame, digits: int, columns: Iterable[str] | None = None) -> DataFrame:
+    """Round double columns half-to-even, as the last step before display."""
+    names = columns or [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    return df.withColumns({c: F.bround(F.col(c), digits) for c in names})
