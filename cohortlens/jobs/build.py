@@ -175,3 +175,14 @@ def review_list(spark: SparkSession, source_dir: str, output_dir: str | None = N
     target = f"{output_dir}/versions/{files.new_version_name()}/review_list.csv"
     write_csv(study.review_list, target)
     return study.review_list
+
+
+def published_study(spark: SparkSession, source_dir: str, output_dir: str, cfg: StudyConfig = DEFAULT) -> Study:
+    """A :class:`Study` whose analysis tables are read from the published
+    build, so report queries read six small tables instead of recomputing the
+    study from the raw extracts."""
+    tables = current_tables(spark, output_dir)
+    study = Study(spark, source_dir, cfg)
+    for name, attr in OUTPUTS:
+        study.replace(attr, spark.read.parquet(tables[name]))
+    return study

@@ -147,3 +147,14 @@ def test_read_sheet_range(spark, tmp_path):
                           ["string", "double", "bigint"])
     got = sorted((r.hospital, r.percent, r.cases, r.sheet_row) for r in df.collect())
     assert got == [("1 A, North", 2.5, 10, 4), ("2 B", None, 7, 6), ("3 C", None, 1, 7), ("4 D", 1.0, 3, 4)]
+
+
+def test_reports_from_published_build(spark, sf001, tmp_path):
+    from cohortlens.plans import reports
+
+    out = str(tmp_path / "study")
+    build.build_study_tables(spark, sf001, out)
+    published = build.published_study(spark, sf001, out)
+    fresh = build.Study(spark, sf001)
+    assert rows(reports.safety_rates(published.safety)) == rows(reports.safety_rates(fresh.safety))
+    assert rows(reports.deficiency_rates(published.labs)) == rows(reports.deficiency_rates(fresh.labs))
