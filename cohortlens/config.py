@@ -145,6 +145,11 @@ class StudyConfig:
     # second partition key, so one long stay is spread over many tasks.
     time_bucket: timedelta = timedelta(days=1)
 
+    # True when the tables come from ingest, whose name columns are already
+    # trimmed and lower-cased: names are then compared as stored, so filters
+    # on them reach the Parquet scan.
+    conformed_names: bool = False
+
     @property
     def antihistamine_spec(self) -> tuple[tuple[str, ...], tuple[str, ...]]:
         return self.antihistamine_names, self.antihistamine_classes

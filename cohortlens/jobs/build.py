@@ -33,6 +33,7 @@ from cohortlens.config import DEFAULT, StudyConfig
 from cohortlens.jobs.parallel import run_all
 from cohortlens.plans.runner import Study
 from cohortlens.sources import files
+from cohortlens.sources.catalog import Catalog
 from cohortlens.sources.sinks import write_csv, write_table
 
 STAGES = ("cohort", "doses", "spans")
@@ -95,9 +96,13 @@ def build_study_tables(
     cfg: StudyConfig = DEFAULT,
     resume: bool = False,
     max_jobs: int = 4,
+    catalog: Catalog | None = None,
 ) -> DataFrame:
     """Build the study and return ``(table_name, rows)`` per written output.
 
+    ``catalog`` reads the inputs from elsewhere than ``source_dir``, for
+    instance ingest's conformed tables (with ``cfg.conformed_names``).
+
     ``rows`` are counted from the written tables, so the result also checks
     what a reader of the published version gets.
     """
@@ -120,7 +125,7 @@ def build_study_tables(
         actions[name] = "written"
         return f"{base}/{path_name}"
 
-    study = Study(spark, source_dir, cfg)
+    study = Study(spark, source_dir, cfg, catalog=catalog)
     for stage in STAGES:
         p = reuse_or_write(f"_stage/{stage}", f"_stage/{stage}",
                            lambda target, s=stage: write_table(getattr(study, s), target))

@@ -88,11 +88,11 @@ class Study:
     # -- baselines
     @cached_property
     def weight(self) -> DataFrame:
-        return d.baseline_weight(self.raw("body_measures"), self.spans)
+        return d.baseline_weight(self.raw("body_measures"), self.spans, self.cfg)
 
     @cached_property
     def clean_labs(self) -> DataFrame:
-        return d.clean_lab_results(self.raw("labs"))
+        return d.clean_lab_results(self.raw("labs"), self.cfg)
 
     @cached_property
     def admit_labs(self) -> DataFrame:

@@ -35,6 +35,12 @@ from cohortlens.operators.windows import rolling_change
 KEY = "encounter_id"
 
 
+def name_col(column: str, cfg: StudyConfig = DEFAULT):
+    """A name column for comparison: as stored when the tables are conformed,
+    else trimmed and lower-cased here."""
+    return F.col(column) if cfg.conformed_names else norm_name(column)
+
+
 def _names(df: DataFrame, names) -> DataFrame:
     """A one-column literal table of drug names (fixed size, from the config)."""
     spark = df.sparkSession
@@ -44,26 +50,26 @@ def _names(df: DataFrame, names) -> DataFrame:
 # -- code sets ---------------------------------------------------------------
 
 
-def class_members(med_classes: DataFrame, classes) -> DataFrame:
+def class_members(med_classes: DataFrame, classes, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Distinct drug names (trimmed, lower case) in any of the given classes."""
     wanted = [c.strip().lower() for c in classes]
     return (
         med_classes.where(norm_name("med_class").isin(wanted))
-        .select(norm_name("med_name").alias("med_name"))
+        .select(name_col("med_name", cfg).alias("med_name"))
         .where(F.col("med_name").isNotNull())
         .distinct()
     )
 
 
-def drug_set(med_classes: DataFrame, names, classes) -> DataFrame:
+def drug_set(med_classes: DataFrame, names, classes, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Named drugs plus the members of the given classes, each once."""
-    return _names(med_classes, names).unionByName(class_members(med_classes, classes)).distinct()
+    return _names(med_classes, names).unionByName(class_members(med_classes, classes, cfg)).distinct()
 
 
-def restrict_to_drugs(meds: DataFrame, drugs: DataFrame) -> DataFrame:
+def restrict_to_drugs(meds: DataFrame, drugs: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Medication rows whose normalised name is in a drug table (a semi join
     against a small dimension, broadcast by the planner's size check)."""
-    return meds.withColumn("med", norm_name("med")).join(
+    return meds.withColumn("med", name_col("med", cfg)).join(
         drugs.withColumnRenamed("med_name", "med"), on="med", how="left_semi"
     )
 
@@ -72,7 +78,7 @@ def restrict_to_drugs(meds: DataFrame, drugs: DataFrame) -> DataFrame:
 
 
 def index_drug_rows(meds: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    return meds.where(norm_name("med").isin(list(cfg.index_drugs)))
+    return meds.where(name_col("med", cfg).isin(list(cfg.index_drugs)))
 
 
 def select_cohort(patients: DataFrame, meds: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -97,7 +103,7 @@ def restrict_to_cohort(table: DataFrame, cohort: DataFrame) -> DataFrame:
 def index_doses(meds: DataFrame, cohort: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Every administration of an index drug to a cohort encounter, copies kept."""
     return restrict_to_cohort(index_drug_rows(meds, cfg), cohort).select(
-        KEY, "med_ts", norm_name("med").alias("med"), "med_dose", "seq"
+        KEY, "med_ts", name_col("med", cfg).alias("med"), "med_dose", "seq"
     )
 
 
@@ -139,11 +145,11 @@ def oral_supplement_flags(
     checked.  The oral rows are first reduced to their earliest and latest time
     per encounter, so only one row per encounter meets the span.
     """
-    oral = class_members(med_classes, cfg.oral_classes).where(
+    oral = class_members(med_classes, cfg.oral_classes, cfg).where(
         ~F.col("med_name").isin(list(cfg.index_drugs))
     )
     times = (
-        restrict_to_cohort(restrict_to_drugs(meds, oral), cohort)
+        restrict_to_cohort(restrict_to_drugs(meds, oral, cfg), cohort)
         .groupBy(KEY)
         .agg(F.min("med_ts").alias("first_oral"), F.max("med_ts").alias("last_oral"))
     )
@@ -167,7 +173,7 @@ def first_rescue_doses(
     later ones."""
     names, classes = cfg.rescue_spec
     rows = restrict_to_cohort(
-        restrict_to_drugs(meds.where(F.col("event_tag").isNull()), drug_set(med_classes, names, classes)),
+        restrict_to_drugs(meds.where(F.col("event_tag").isNull()), drug_set(med_classes, names, classes, cfg), cfg),
         cohort,
     )
     first = rows.where(F.col("med_ts").isNotNull()).groupBy(KEY, "med").agg(
@@ -193,7 +199,7 @@ def rash_signal(
     One row per (rescue row, dose row) pair, so repeated dose rows repeat."""
     names, classes = cfg.antihistamine_spec
     antihistamines = rescue.join(
-        drug_set(med_classes, names, classes).withColumnRenamed("med_name", "med"), on="med", how="left_semi"
+        drug_set(med_classes, names, classes, cfg).withColumnRenamed("med_name", "med"), on="med", how="left_semi"
     )
     return _rescue_after_dose(antihistamines, doses, cfg.rash_window, cfg)
 
@@ -214,8 +220,8 @@ def pressor_runs(meds: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     ``pressor_max_gap``.  All encounters, not only the cohort.
     """
     records = meds.where(
-        norm_name("med").isin(list(cfg.pressors)) & F.col("event_tag").isNotNull() & F.col("med_ts").isNotNull()
-    ).select(KEY, norm_name("med").alias("med"), "med_ts", "rate", "seq")
+        name_col("med", cfg).isin(list(cfg.pressors)) & F.col("event_tag").isNotNull() & F.col("med_ts").isNotNull()
+    ).select(KEY, name_col("med", cfg).alias("med"), "med_ts", "rate", "seq")
     runs = infusion_runs(records, [KEY, "med"], "med_ts", "seq", "rate", cfg.pressor_max_gap, cfg.time_bucket)
     return summarize_runs(runs, [KEY, "med"], "med_ts").select(
         KEY, "med", "run_start", "run_stop", "num_records"
@@ -236,7 +242,8 @@ def doses_on_pressor(doses: DataFrame, runs: DataFrame, cfg: StudyConfig = DEFAU
 def systolic_readings(vitals: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Systolic pressures above the artefact cut-off."""
     return vitals.where(
-        F.lower(F.col("vital")).contains("systolic") & (F.col("vital_result") > F.lit(cfg.sbp_artefact_max))
+        (F.col("vital") if cfg.conformed_names else F.lower(F.col("vital"))).contains("systolic")
+        & (F.col("vital_result") > F.lit(cfg.sbp_artefact_max))
     ).select(KEY, "vital_ts", "vital_result")
 
 
@@ -266,11 +273,11 @@ def sbp_drop_signal(sbp: DataFrame, on_pressor: DataFrame, cfg: StudyConfig = DE
 # -- baselines ---------------------------------------------------------------
 
 
-def baseline_weight(measures: DataFrame, spans: DataFrame) -> DataFrame:
+def baseline_weight(measures: DataFrame, spans: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Last weight in kg at or before ``t0``; of tied rows the smallest ``seq``.
     Other units are ignored, not converted."""
     weights = measures.where(
-        (norm_name("measure") == "weight") & (norm_name("measure_units") == "kg")
+        (name_col("measure", cfg) == "weight") & (norm_name("measure_units") == "kg")
     ).select(KEY, "measure_ts", "measure_result", "seq")
     picked = latest_at_or_before(
         weights, spans.select(KEY, "iron_start"), [KEY], "measure_ts", "iron_start",
@@ -279,7 +286,7 @@ def baseline_weight(measures: DataFrame, spans: DataFrame) -> DataFrame:
     return picked.withColumnRenamed("measure_result", "weight")
 
 
-def clean_lab_results(labs: DataFrame) -> DataFrame:
+def clean_lab_results(labs: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Text lab results as numbers with censoring flags, one row per lab row.
 
     A result that is wholly a decimal number after trimming is its value; a
@@ -290,7 +297,7 @@ def clean_lab_results(labs: DataFrame) -> DataFrame:
     return labs.select(
         KEY,
         "lab_ts",
-        norm_name("lab").alias("lab"),
+        name_col("lab", cfg).alias("lab"),
         clean_number(t).alias("lab_result"),
         F.coalesce(t.startswith("<"), F.lit(False)).alias("censored_low"),
         F.coalesce(t.startswith(">"), F.lit(False)).alias("censored_high"),
@@ -362,7 +369,7 @@ def hgb_drop(clean: DataFrame, cohort: DataFrame, spans: DataFrame, cfg: StudyCo
 def prior_transfusions(blood: DataFrame, spans: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Red-cell records in ``[t0 - transfusion_window, t0]``; encounters with
     none are absent."""
-    prbc = blood.where(norm_name("blood_prod") == cfg.transfusion_product).select(KEY, "blood_ts")
+    prbc = blood.where(name_col("blood_prod", cfg) == cfg.transfusion_product).select(KEY, "blood_ts")
     pairs = events_before(
         prbc, spans.select(KEY, "iron_start"), [KEY], "blood_ts", "iron_start",
         cfg.transfusion_window, cfg.time_bucket,
@@ -375,7 +382,7 @@ def prior_transfusions(blood: DataFrame, spans: DataFrame, cfg: StudyConfig = DE
 
 def ventilator_episodes(vent: DataFrame, patients: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Start/stop events paired into episodes, open ones closed at discharge."""
-    events = vent.select(KEY, "vent_ts", norm_name("vent_event").alias("vent_event"), "seq")
+    events = vent.select(KEY, "vent_ts", name_col("vent_event", cfg).alias("vent_event"), "seq")
     eps = pair_episodes(events, patients, [KEY], "vent_ts", "seq", "vent_event", "discharge_ts",
                         bucket=cfg.time_bucket)
     return eps.select(KEY, F.col("episode_start").alias("vent_start"), F.col("episode_stop").alias("vent_stop"))

@@ -11,23 +11,34 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.sources.schemas import SCHEMAS
 
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+RAW_LAYOUT = "{root}/{name}.parquet"
+# Where ingest puts the rows it kept (see ``cohortlens.jobs.ingest``).
+CONFORMED_LAYOUT = "{root}/{name}.parquet/ingest_status=kept"
+
+
+def table_path(root: str, name: str, layout: str = RAW_LAYOUT) -> str:
+    return layout.format(root=root.rstrip("/"), name=name)
 
 
 class Catalog:
-    """Lazy access to the study's extracts stored under one folder."""
+    """Lazy access to the study's tables stored under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str, declared: bool = True):
+    def __init__(self, spark: SparkSession, root: str, declared: bool = True, layout: str = RAW_LAYOUT):
         self.spark = spark
         self.root = root
         self.declared = declared
+        self.layout = layout
+
+    @classmethod
+    def conformed(cls, spark: SparkSession, ingest_version_dir: str) -> Catalog:
+        """The conformed tables of one ingest version."""
+        return cls(spark, ingest_version_dir, layout=CONFORMED_LAYOUT)
 
     def table(self, name: str) -> DataFrame:
         reader = self.spark.read
         if self.declared and name in SCHEMAS:
             reader = reader.schema(SCHEMAS[name])
-        return reader.parquet(table_path(self.root, name))
+        return reader.parquet(table_path(self.root, name, self.layout))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

@@ -158,3 +158,21 @@ def test_reports_from_published_build(spark, sf001, tmp_path):
     fresh = build.Study(spark, sf001)
     assert rows(reports.safety_rates(published.safety)) == rows(reports.safety_rates(fresh.safety))
     assert rows(reports.deficiency_rates(published.labs)) == rows(reports.deficiency_rates(fresh.labs))
+
+
+def test_study_on_conformed_tables(spark, odd, tmp_path):
+    from dataclasses import replace
+
+    from cohortlens.config import DEFAULT
+    from cohortlens.plans.runner import Study
+
+    out = str(tmp_path / "ingest")
+    ingest.ingest_extracts(spark, odd, out)
+    version = files.list_dirs(spark, f"{out}/versions")[0]
+    cfg = replace(DEFAULT, conformed_names=True)
+    conformed = Study(spark, odd, cfg, catalog=Catalog.conformed(spark, f"{out}/versions/{version}"))
+    raw = Study(spark, odd)
+    for name in ("dosing", "patients", "labs", "therapy", "safety", "indications", "pressor_runs", "vent_episodes"):
+        assert rows(getattr(conformed, name)) == rows(getattr(raw, name)), name
+    plan = conformed.doses._jdf.queryExecution().executedPlan().toString()
+    assert "In(med, [" in plan
