@@ -157,3 +157,8 @@ def weight_based_dosing(spark: SparkSession, source_dir: str) -> DataFrame:
 def time_to_first_dose(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Study(spark, source_dir)
     return r.time_to_first_dose(s.cohort, s.spans)
+
+
+def safety_signal_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = Study(spark, source_dir)
+    return r.safety_signal_details(s.rash, s.rescue, s.sbp_drop, s.intubation)

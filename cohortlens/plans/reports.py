@@ -331,3 +331,20 @@ def time_to_first_dose(cohort: DataFrame, spans: DataFrame) -> DataFrame:
     return cohort.select(KEY, "facility", "admit_ts").join(spans.select(KEY, "iron_start"), on=KEY).select(
         KEY, "facility", "admit_ts", "iron_start", hours_between("admit_ts", "iron_start").alias("hours_to_first_dose")
     )
+
+
+def safety_signal_details(rash: DataFrame, rescue: DataFrame, sbp_drop: DataFrame, intubation: DataFrame) -> DataFrame:
+    """Every safety signal row in one long table for chart review: which
+    signal, after which dose, the drug given, the pressures, and the hours from
+    the dose to the event."""
+    null_s, null_d = F.lit(None).cast("string"), F.lit(None).cast("double")
+
+    def drug_rows(df: DataFrame, signal: str) -> DataFrame:
+        return df.select(KEY, F.lit(signal).alias("signal"), "dose_ts", F.col("med").alias("drug"),
+                         null_d.alias("sbp_before"), null_d.alias("sbp_after"), "hours")
+
+    pressure = sbp_drop.select(KEY, F.lit("sbp_drop").alias("signal"), "dose_ts", null_s.alias("drug"),
+                               "sbp_before", "sbp_after", null_d.alias("hours"))
+    vent = intubation.select(KEY, F.lit("intubation").alias("signal"), "dose_ts", null_s.alias("drug"),
+                             null_d.alias("sbp_before"), null_d.alias("sbp_after"), "hours")
+    return drug_rows(rash, "rash").unionByName(drug_rows(rescue, "rescue")).unionByName(pressure).unionByName(vent)
