@@ -128,4 +128,5 @@ def streaming_dose_summary(
     patients = Catalog(spark, source_dir).table("patients")
     query = run_dose_stream(spark, table_path(source_dir, "meds"), patients, output_dir, cfg, max_files_per_trigger)
     query.awaitTermination()
+    query.stop()
     return current_dosing(spark, output_dir)

@@ -176,3 +176,34 @@ def test_study_on_conformed_tables(spark, odd, tmp_path):
         assert rows(getattr(conformed, name)) == rows(getattr(raw, name)), name
     plan = conformed.doses._jdf.queryExecution().executedPlan().toString()
     assert "In(med, [" in plan
+
+
+def finish(query):
+    query.awaitTermination()
+    query.stop()
+
+
+def test_dose_stream_replayed_batch_counts_once(spark, sf001, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    table = pq.read_table(f"{sf001}/meds.parquet")
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), landing / "meds-0.parquet")
+    pq.write_table(table.slice(half), landing / "meds-1.parquet")
+    out = tmp_path / "stream"
+    patients = Catalog(spark, sf001).table("patients")
+    finish(run_dose_stream(spark, str(landing), patients, str(out), max_files_per_trigger=1))
+    # Forget that the last batch committed, as a crash after its write but
+    # before its commit would: the restart replays it and writes it again.
+    commits = sorted((out / "checkpoint" / "commits").glob("[0-9]*"), key=lambda p: int(p.name))
+    last = commits[-1]
+    last.unlink()
+    crc = last.with_name(f".{last.name}.crc")
+    if crc.exists():
+        crc.unlink()
+    finish(run_dose_stream(spark, str(landing), patients, str(out), max_files_per_trigger=1))
+    batches = [d.name.split("-")[0] for d in (out / "changes").iterdir() if d.is_dir()]
+    assert len(batches) > len(set(batches))
+    got = {(r.encounter_id, r.med): r.num_doses for r in current_dosing(spark, str(out)).collect()}
+    want = {(r.encounter_id, r.med): r.num_doses for r in derivations.dose_summary(spark, sf001).collect()}
+    assert got == want
