@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.operators.quantiles import exact_quantiles
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -97,30 +99,39 @@ def flag_summary(df: DataFrame, flags: list[str], with_position: bool = False) -
     return out.select(*[c for c in cols if with_position or c != "position"])
 
 
-STAT_COLUMNS = ["n", "mean", "sd", "min", "q1", "median", "q3", "max", "missing"]
-
-
 def describe_numeric(
     df: DataFrame,
     columns: list[str],
     variable: str = "variable",
-    approx: bool = False,
+    method: str = "distributed",
     accuracy: int = 10000,
 ) -> DataFrame:
     """Non-missing n, mean, sample sd, min, quartiles, median, max and missing
     count of each column, one row per column (also when the table is empty).
 
-    Quartiles interpolate linearly between order statistics (exact
-    ``percentile``); ``approx=True`` switches to ``percentile_approx`` for very
-    large tables.  All columns are summarised by one global aggregation whose
-    partial results are merged across tasks; the wide result is then turned
-    into one row per column.
+    Quartiles interpolate linearly between order statistics.  ``method``:
+
+    - ``"distributed"`` (default): exact, via :func:`exact_quantiles`, which
+      never holds a column's values in one task.  The columns are unpivoted to
+      ``(variable, value)`` and checkpointed once (to the session's checkpoint
+      folder), so the statistics and the quantile steps do not recompute the
+      input's plan;
+    - ``"exact"``: Spark's ``percentile`` in one global aggregation (one buffer
+      of distinct values per column; fine when distinct values are few);
+    - ``"approx"``: ``percentile_approx``, a fixed-size sketch.
     """
     probs = [0.25, 0.5, 0.75]
+    if method == "distributed":
+        return _describe_distributed(df, columns, variable, probs)
     aggs = []
     for i, c in enumerate(columns):
         v = F.col(c).cast("double")
-        q = F.percentile_approx(v, probs, accuracy) if approx else F.percentile(v, probs)
+        if method == "exact":
+            q = F.percentile(v, probs)
+        elif method == "approx":
+            q = F.percentile_approx(v, probs, accuracy)
+        else:
+            raise ValueError(f"unknown method {method!r}")
         aggs += [
             F.count(v).alias(f"n{i}"),
             F.avg(v).alias(f"mean{i}"),
@@ -149,6 +160,37 @@ def describe_numeric(
     return wide.select(F.inline(F.array(*rows)))
 
 
+def _describe_distributed(df: DataFrame, columns: list[str], variable: str, probs) -> DataFrame:
+    from cohortlens.sources.files import scratch_root
+
+    spark = df.sparkSession
+    scratch_root(spark)
+    long = df.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias(variable), F.col(c).cast("double").alias("value"))
+                           for c in columns]))
+    ).checkpoint()
+    v = F.col("value")
+    stats = long.groupBy(variable).agg(
+        F.count(v).alias("n"),
+        F.avg(v).alias("mean"),
+        F.stddev_samp(v).alias("sd"),
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
+        F.count_if(v.isNull()).alias("missing"),
+    )
+    q = exact_quantiles(long, [variable], "value", probs).select(
+        variable, F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
+    )
+    names = spark.createDataFrame([(c,) for c in columns], f"{variable} string")
+    zero = F.lit(0).cast("long")
+    return names.join(stats, on=variable, how="left").join(q, on=variable, how="left").select(
+        variable,
+        F.coalesce("n", zero).alias("n"),
+        "mean", "sd", "min", "q1", "median", "q3", "max",
+        F.coalesce("missing", zero).alias("missing"),
+    )
+
+
 def histogram(df: DataFrame, column: str, width: float) -> DataFrame:
     """Fixed-width bins centred on multiples of ``width``.
 

@@ -112,9 +112,9 @@ def iron_study_rate(labs: DataFrame) -> DataFrame:
     return frequency_table(labs, F.col("lab_baseline_iron").isNotNull(), "iron_study")
 
 
-def lab_statistics(labs: DataFrame, approx: bool = False) -> DataFrame:
+def lab_statistics(labs: DataFrame, method: str = "distributed") -> DataFrame:
     """Statistics of each admission and baseline lab column (14 of them)."""
-    stats = describe_numeric(labs, LAB_COLUMNS, approx=approx)
+    stats = describe_numeric(labs, LAB_COLUMNS, method=method)
     parts = F.regexp_extract(F.col("variable"), r"^lab_(admit|baseline)_(.+)$", 1)
     test = F.regexp_extract(F.col("variable"), r"^lab_(admit|baseline)_(.+)$", 2)
     return stats.select(parts.alias("timing"), test.alias("lab_test"), *[c for c in stats.columns if c != "variable"])

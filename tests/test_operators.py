@@ -226,3 +226,22 @@ def test_lab_quantiles_within_rank_error(spark, sf001):
             exact_rank = p * (n - 1)
             ranks = [i for i, x in enumerate(xs) if x == q]
             assert ranks and min(abs(i - exact_rank) for i in ranks) <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("buckets", [4, 64])
+def test_exact_quantiles_equal_percentile(spark, buckets):
+    from cohortlens.operators.quantiles import exact_quantiles
+
+    rng = random.Random(buckets)
+    rows = [(g, float(rng.choice([rng.randrange(0, 40), rng.randrange(0, 4000) / 10])))
+            for g in ("a", "b", "c") for _ in range(rng.randrange(1, 400))]
+    rows += [("a", None), ("d", 5.0), ("e", 1.0), ("e", 1.0), ("e", 2.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    probs = [0.25, 0.5, 0.75]
+    got = {r.g: (r.n, r.q0, r.q1, r.q2) for r in exact_quantiles(df, ["g"], "x", probs, buckets).collect()}
+    want = {r.g: (r.n, *r.q) for r in df.groupBy("g").agg(F.count("x").alias("n"),
+                                                           F.percentile("x", probs).alias("q")).collect()}
+    assert got.keys() == want.keys()
+    for g, w in want.items():
+        assert got[g][0] == w[0]
+        assert got[g][1:] == pytest.approx(w[1:], rel=1e-12, abs=1e-12)
