@@ -17,10 +17,15 @@ T0 = datetime(2016, 10, 1)
 
 @pytest.fixture()
 def uncoalesced(spark):
+    # A join that AQE turns into a broadcast join reads its big side with a
+    # local shuffle reader, whose partitions follow the map tasks rather than
+    # the keys; turned off so partition ids show the operator's own shuffle.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.adaptive.localShuffleReader.enabled", "false")
     spark.conf.set("spark.sql.shuffle.partitions", "16")
     yield spark
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.localShuffleReader.enabled", "true")
     spark.conf.set("spark.sql.shuffle.partitions", "4")
 
 
