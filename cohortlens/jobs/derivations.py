@@ -43,7 +43,7 @@ def dose_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def oral_supplement_flags(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Study(spark, source_dir).oral_flags
+    return Study(spark, source_dir, staged=True).oral_flags
 
 
 def first_rescue_doses(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,11 +51,11 @@ def first_rescue_doses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rash_signal(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Study(spark, source_dir).rash
+    return Study(spark, source_dir, staged=True).rash
 
 
 def rescue_signal(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Study(spark, source_dir).rescue
+    return Study(spark, source_dir, staged=True).rescue
 
 
 def pressor_runs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def sbp_around_dose(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sbp_drop_signal(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Study(spark, source_dir).sbp_drop
+    return Study(spark, source_dir, staged=True).sbp_drop
 
 
 def baseline_weight(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def baseline_weight(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hgb_drop(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Study(spark, source_dir).hgb
+    return Study(spark, source_dir, staged=True).hgb
 
 
 def rolling_lab_change(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,20 +112,20 @@ def merge_annotations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def patients_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Study(spark, source_dir).patients
+    return Study(spark, source_dir, staged=True).patients
 
 
 def labs_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Study(spark, source_dir).labs
+    return Study(spark, source_dir, staged=True).labs
 
 
 def therapy_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Study(spark, source_dir).therapy
+    return Study(spark, source_dir, staged=True).therapy
 
 
 def safety_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Study(spark, source_dir).safety
+    return Study(spark, source_dir, staged=True).safety
 
 
 def safety_table_match_grain(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Study(spark, source_dir).safety_match
+    return Study(spark, source_dir, staged=True).safety_match

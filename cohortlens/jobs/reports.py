@@ -22,80 +22,80 @@ def regrouped_indications(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def demographics_continuous(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.demographics_continuous(Study(spark, source_dir).patients)
+    return r.demographics_continuous(Study(spark, source_dir, staged=True).patients)
 
 
 def gender_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.gender_frequency(Study(spark, source_dir).patients)
+    return r.gender_frequency(Study(spark, source_dir, staged=True).patients)
 
 
 def race_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.race_frequency(Study(spark, source_dir).patients)
+    return r.race_frequency(Study(spark, source_dir, staged=True).patients)
 
 
 def disposition_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.disposition_frequency(Study(spark, source_dir).patients)
+    return r.disposition_frequency(Study(spark, source_dir, staged=True).patients)
 
 
 def disposition_grouped(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.disposition_grouped(Study(spark, source_dir).patients)
+    return r.disposition_grouped(Study(spark, source_dir, staged=True).patients)
 
 
 def demographics_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.demographics_baseline(Study(spark, source_dir).patients)
+    return r.demographics_baseline(Study(spark, source_dir, staged=True).patients)
 
 
 def iron_study_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.iron_study_rate(Study(spark, source_dir).labs)
+    return r.iron_study_rate(Study(spark, source_dir, staged=True).labs)
 
 
 def lab_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.lab_statistics(Study(spark, source_dir).labs)
+    return r.lab_statistics(Study(spark, source_dir, staged=True).labs)
 
 
 def deficiency_rates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.deficiency_rates(Study(spark, source_dir).labs)
+    return r.deficiency_rates(Study(spark, source_dir, staged=True).labs)
 
 
 def hgb_drop_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.hgb_drop_rate(Study(spark, source_dir).labs)
+    return r.hgb_drop_rate(Study(spark, source_dir, staged=True).labs)
 
 
 def hgb_drop_in_anemia(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = Study(spark, source_dir)
+    s = Study(spark, source_dir, staged=True)
     return r.hgb_drop_in_anemia(s.indications, s.labs)
 
 
 def indications_without_study(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = Study(spark, source_dir)
+    s = Study(spark, source_dir, staged=True)
     return r.indications_without_study(s.labs, s.indications)
 
 
 def anemia_without_study(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = Study(spark, source_dir)
+    s = Study(spark, source_dir, staged=True)
     return r.anemia_without_study(s.labs, s.indications)
 
 
 def transfusion_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.transfusion_rate(Study(spark, source_dir).therapy)
+    return r.transfusion_rate(Study(spark, source_dir, staged=True).therapy)
 
 
 def transfused_by_indication(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = Study(spark, source_dir)
+    s = Study(spark, source_dir, staged=True)
     return r.transfused_by_indication(s.therapy, s.indications)
 
 
 def transfusion_rate_by_indication(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = Study(spark, source_dir)
+    s = Study(spark, source_dir, staged=True)
     return r.transfusion_rate_by_indication(s.indications, s.therapy)
 
 
 def oral_supplement_rates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.oral_supplement_rates(Study(spark, source_dir).therapy)
+    return r.oral_supplement_rates(Study(spark, source_dir, staged=True).therapy)
 
 
 def product_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = Study(spark, source_dir)
+    s = Study(spark, source_dir, staged=True)
     return r.product_counts(s.dosing, s.patients)
 
 
@@ -104,7 +104,7 @@ def product_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dosing_statistics(spark: SparkSession, source_dir: str, product: str = "iron sucrose") -> DataFrame:
-    s = Study(spark, source_dir)
+    s = Study(spark, source_dir, staged=True)
     return r.dosing_statistics(s.dosing, s.patients, product)
 
 
@@ -121,11 +121,11 @@ def dose_count_histogram(spark: SparkSession, source_dir: str, product: str = "i
 
 
 def safety_rates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return r.safety_rates(Study(spark, source_dir).safety)
+    return r.safety_rates(Study(spark, source_dir, staged=True).safety)
 
 
 def safety_rates_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = Study(spark, source_dir)
+    s = Study(spark, source_dir, staged=True)
     return r.safety_rates_by_product(s.dosing, s.patients, s.safety)
 
 
@@ -150,15 +150,15 @@ def peer_top5_lines(spark: SparkSession, source_dir: str, cfg: StudyConfig = DEF
 
 
 def weight_based_dosing(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = Study(spark, source_dir)
+    s = Study(spark, source_dir, staged=True)
     return r.weight_based_dosing(s.dosing, s.patients)
 
 
 def time_to_first_dose(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = Study(spark, source_dir)
+    s = Study(spark, source_dir, staged=True)
     return r.time_to_first_dose(s.cohort, s.spans)
 
 
 def safety_signal_details(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = Study(spark, source_dir)
+    s = Study(spark, source_dir, staged=True)
     return r.safety_signal_details(s.rash, s.rescue, s.sbp_drop, s.intubation)

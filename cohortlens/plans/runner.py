@@ -4,6 +4,13 @@
 derived DataFrame once (as a lazy plan), so report queries and the full build
 share one definition of the cohort, the doses and every signal.  Building a
 property runs nothing; Spark executes when a result is written or collected.
+
+A query that combines several derivations meets the cohort, its index doses
+and their exposure spans many times, each with different column pruning, so
+Spark cannot reuse one exchange for them and would scan the medication extract
+once per use.  ``Study(..., staged=True)`` computes those three shared tables
+once, on first use, and cuts their lineage with a reliable checkpoint to the
+session's checkpoint folder; everything after reads the checkpointed rows.
 """
 
 from __future__ import annotations
@@ -15,16 +22,18 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.config import DEFAULT, StudyConfig
 from cohortlens.plans import study as d
 from cohortlens.sources.catalog import Catalog
+from cohortlens.sources.files import scratch_root
 
 
 class Study:
     """All derived tables of one study over one folder of extracts."""
 
     def __init__(self, spark: SparkSession, source_dir: str, cfg: StudyConfig = DEFAULT,
-                 catalog: Catalog | None = None):
+                 catalog: Catalog | None = None, staged: bool = False):
         self.spark = spark
         self.cfg = cfg
         self.catalog = catalog or Catalog(spark, source_dir)
+        self.staged = staged
 
     def raw(self, name: str) -> DataFrame:
         return self.catalog.table(name)
@@ -34,18 +43,25 @@ class Study:
         table; later derivations build on it instead of recomputing it."""
         self.__dict__[name] = df
 
+    def _shared(self, df: DataFrame) -> DataFrame:
+        """A table many derivations read: checkpointed once when staged."""
+        if not self.staged:
+            return df
+        scratch_root(self.spark)
+        return df.checkpoint(eager=True)
+
     # -- cohort and exposure
     @cached_property
     def cohort(self) -> DataFrame:
-        return d.select_cohort(self.raw("patients"), self.raw("meds"), self.cfg)
+        return self._shared(d.select_cohort(self.raw("patients"), self.raw("meds"), self.cfg))
 
     @cached_property
     def doses(self) -> DataFrame:
-        return d.index_doses(self.raw("meds"), self.cohort, self.cfg)
+        return self._shared(d.index_doses(self.raw("meds"), self.cohort, self.cfg))
 
     @cached_property
     def spans(self) -> DataFrame:
-        return d.exposure_span(self.doses)
+        return self._shared(d.exposure_span(self.doses))
 
     @cached_property
     def dosing(self) -> DataFrame:

@@ -37,3 +37,18 @@ def test_scans_are_pruned_and_filtered(spark, sf001):
     text = plan_text(derivations.select_cohort(spark, sf001))
     assert "PushedFilters: [IsNotNull(discharge_ts), GreaterThanOrEqual(discharge_ts" in text
     assert "ReadSchema: struct<encounter_id:string,med:string>" in text
+
+
+def test_staged_study_scans_medications_once_per_signal(spark, sf001):
+    """Staging the cohort, doses and spans gives the same safety table while
+    the medication extract is read far fewer times."""
+    from cohortlens.plans.runner import Study
+
+    plain = Study(spark, sf001).safety
+    staged = Study(spark, sf001, staged=True).safety
+
+    def med_scans(df):
+        return len(re.findall(r"FileScan parquet [^\n]*meds\.parquet", plan_text(df)))
+
+    assert med_scans(staged) * 2 <= med_scans(plain)
+    assert sorted(plain.collect()) == sorted(staged.collect())
