@@ -59,11 +59,11 @@ def rescue_signal(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def pressor_runs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Study(spark, source_dir).pressor_runs
+    return Study(spark, source_dir, staged=True).pressor_runs
 
 
 def doses_on_pressor(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Study(spark, source_dir).on_pressor
+    return Study(spark, source_dir, staged=True).on_pressor
 
 
 def sbp_around_dose(spark: SparkSession, source_dir: str) -> DataFrame:

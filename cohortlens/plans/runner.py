@@ -8,8 +8,9 @@ property runs nothing; Spark executes when a result is written or collected.
 A query that combines several derivations meets the cohort, its index doses
 and their exposure spans many times, each with different column pruning, so
 Spark cannot reuse one exchange for them and would scan the medication extract
-once per use.  ``Study(..., staged=True)`` computes those three shared tables
-once, on first use, and cuts their lineage with a reliable checkpoint to the
+once per use; the pressor-run operator likewise reads its infusion records
+several times.  ``Study(..., staged=True)`` computes those shared tables once,
+on first use, and cuts their lineage with a reliable checkpoint to the
 session's checkpoint folder; everything after reads the checkpointed rows.
 """
 
@@ -85,9 +86,13 @@ class Study:
         return d.rescue_signal(self.rescue_doses, self.doses, self.cfg)
 
     # -- pressure
+    @cached_property
+    def pressor_records(self) -> DataFrame:
+        return self._shared(d.pressor_records(self.raw("meds"), self.cfg))
+
     @cached_property
     def pressor_runs(self) -> DataFrame:
-        return d.pressor_runs(self.raw("meds"), self.cfg)
+        return d.pressor_runs(self.raw("meds"), self.cfg, records=self.pressor_records)
 
     @cached_property
     def on_pressor(self) -> DataFrame:

@@ -212,16 +212,24 @@ def rescue_signal(rescue: DataFrame, doses: DataFrame, cfg: StudyConfig = DEFAUL
 # -- pressure signal ---------------------------------------------------------
 
 
-def pressor_runs(meds: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+def pressor_records(meds: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Charted pressor infusion records (non-null event tag), all encounters."""
+    return meds.where(
+        name_col("med", cfg).isin(list(cfg.pressors)) & F.col("event_tag").isNotNull() & F.col("med_ts").isNotNull()
+    ).select(KEY, name_col("med", cfg).alias("med"), "med_ts", "rate", "seq")
+
+
+def pressor_runs(meds: DataFrame, cfg: StudyConfig = DEFAULT, records: DataFrame | None = None) -> DataFrame:
     """Charted pressor infusion records split into continuous runs.
 
     Only infusion records (non-null event tag) count.  A run starts at the
     first record, after a record with rate exactly 0, or after a gap over
-    ``pressor_max_gap``.  All encounters, not only the cohort.
+    ``pressor_max_gap``.  All encounters, not only the cohort.  ``records``
+    may pass :func:`pressor_records` already computed (the run operator reads
+    its input several times).
     """
-    records = meds.where(
-        name_col("med", cfg).isin(list(cfg.pressors)) & F.col("event_tag").isNotNull() & F.col("med_ts").isNotNull()
-    ).select(KEY, name_col("med", cfg).alias("med"), "med_ts", "rate", "seq")
+    if records is None:
+        records = pressor_records(meds, cfg)
     runs = infusion_runs(records, [KEY, "med"], "med_ts", "seq", "rate", cfg.pressor_max_gap, cfg.time_bucket)
     return summarize_runs(runs, [KEY, "med"], "med_ts").select(
         KEY, "med", "run_start", "run_stop", "num_records"
