@@ -154,6 +154,12 @@ def weight_based_dosing(spark: SparkSession, source_dir: str) -> DataFrame:
     return r.weight_based_dosing(s.dosing, s.patients)
 
 
+def dosing_by_weight_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Statistics of mg/kg dosing per IV iron product."""
+    s = Study(spark, source_dir, staged=True)
+    return r.dosing_by_weight_statistics(r.weight_based_dosing(s.dosing, s.patients))
+
+
 def time_to_first_dose(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Study(spark, source_dir, staged=True)
     return r.time_to_first_dose(s.cohort, s.spans)

@@ -191,6 +191,40 @@ def _describe_distributed(df: DataFrame, columns: list[str], variable: str, prob
     )
 
 
+def describe_by(df: DataFrame, by: list[str], columns: list[str], variable: str = "variable") -> DataFrame:
+    """:func:`describe_numeric` per group: one row per group and column with
+    non-missing n, mean, sample sd, min, exact quartiles, max and missing count.
+
+    The columns are unpivoted to ``(*by, variable, value)`` and checkpointed
+    once; statistics are one grouped aggregation and the quartiles come from
+    :func:`exact_quantiles`, so no group's values are held in one task.
+    """
+    from cohortlens.sources.files import scratch_root
+
+    scratch_root(df.sparkSession)
+    long = df.select(
+        *by,
+        F.inline(F.array(*[F.struct(F.lit(c).alias(variable), F.col(c).cast("double").alias("value"))
+                           for c in columns])),
+    ).checkpoint()
+    keys = [*by, variable]
+    v = F.col("value")
+    stats = long.groupBy(*keys).agg(
+        F.count(v).alias("n"),
+        F.avg(v).alias("mean"),
+        F.stddev_samp(v).alias("sd"),
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
+        F.count_if(v.isNull()).alias("missing"),
+    )
+    q = exact_quantiles(long, keys, "value", [0.25, 0.5, 0.75]).select(
+        *keys, F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
+    )
+    return stats.join(q, on=keys, how="left").select(
+        *keys, "n", "mean", "sd", "min", "q1", "median", "q3", "max", "missing"
+    )
+
+
 def histogram(df: DataFrame, column: str, width: float) -> DataFrame:
     """Fixed-width bins centred on multiples of ``width``.
 

@@ -18,6 +18,7 @@ from cohortlens.config import (
 from cohortlens.functions import hours_between, keyword_flag, recode_chain
 from cohortlens.operators.aggregates import (
     baseline_table,
+    describe_by,
     describe_numeric,
     flag_summary,
     frequency_table,
@@ -326,6 +327,12 @@ def weight_based_dosing(dosing: DataFrame, patients: DataFrame) -> DataFrame:
     )
 
 
+def dosing_by_weight_statistics(weight_dosing: DataFrame) -> DataFrame:
+    """Per IV iron product: statistics of total mg/kg and mean mg/kg per dose
+    (from :func:`weight_based_dosing`), to compare dosing with label limits."""
+    return describe_by(weight_dosing, ["med"], ["total_mg_per_kg", "dose_mg_per_kg"])
+
+
 def time_to_first_dose(cohort: DataFrame, spans: DataFrame) -> DataFrame:
     """Hours from admission to the first IV iron dose per cohort encounter."""
     return cohort.select(KEY, "facility", "admit_ts").join(spans.select(KEY, "iron_start"), on=KEY).select(

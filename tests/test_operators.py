@@ -245,3 +245,33 @@ def test_exact_quantiles_equal_percentile(spark, buckets):
     for g, w in want.items():
         assert got[g][0] == w[0]
         assert got[g][1:] == pytest.approx(w[1:], rel=1e-12, abs=1e-12)
+
+
+def _linear_quantile(xs, p):
+    xs = sorted(xs)
+    pos = p * (len(xs) - 1)
+    lo, hi = math.floor(pos), math.ceil(pos)
+    return xs[lo] + (pos - lo) * (xs[hi] - xs[lo])
+
+
+def test_describe_by_equals_brute_force(spark):
+    from cohortlens.operators.aggregates import describe_by
+
+    rng = random.Random(7)
+    rows = [("a", float(rng.randint(0, 40)), rng.choice([None, 1.5, 2.5])) for _ in range(500)]
+    rows += [("b", 3.0, None), ("b", 3.0, None), ("c", None, 9.0)]  # ties, all-null and one-value groups
+    df = spark.createDataFrame(rows, "g string, x double, y double")
+    got = {(r.g, r.variable): r for r in describe_by(df, ["g"], ["x", "y"]).collect()}
+    assert len(got) == 6
+    for g in "abc":
+        for c, i in (("x", 1), ("y", 2)):
+            vals = [r[i] for r in rows if r[0] == g and r[i] is not None]
+            out = got[(g, c)]
+            assert out.n == len(vals) and out.missing == sum(1 for r in rows if r[0] == g) - len(vals)
+            if not vals:
+                assert out.mean is None and out.median is None
+                continue
+            assert out.min == min(vals) and out.max == max(vals)
+            assert math.isclose(out.mean, sum(vals) / len(vals))
+            for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+                assert math.isclose(getattr(out, name), _linear_quantile(vals, p))
