@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.config import DEFAULT, StudyConfig
+from cohortlens.jobs.publish import publish_table, published_or_default
 from cohortlens.operators.aggregates import key_batches
 from cohortlens.plans import study as d
 from cohortlens.plans.runner import Study
@@ -38,8 +39,11 @@ def exposure_span(spark: SparkSession, source_dir: str) -> DataFrame:
     return Study(spark, source_dir).spans
 
 
-def dose_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Study(spark, source_dir).dosing
+def dose_summary(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the dosing table (per encounter and product: total, count and
+    mean dose) as a new published version and return it."""
+    out = published_or_default(spark, output_dir, "dosing", source_dir)
+    return publish_table(spark, Study(spark, source_dir).dosing, out, "dosing")
 
 
 def oral_supplement_flags(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -107,24 +111,36 @@ def intubation_signal(spark: SparkSession, source_dir: str) -> DataFrame:
     return Study(spark, source_dir).intubation
 
 
-def merge_annotations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Study(spark, source_dir).indications
+def merge_annotations(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the indications table (decoded review lines linked to
+    encounters) as a new published version and return it."""
+    out = published_or_default(spark, output_dir, "indications", source_dir)
+    return publish_table(spark, Study(spark, source_dir).indications, out, "indications")
 
 
-def patients_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Study(spark, source_dir, staged=True).patients
+def patients_table(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the patients table (the study spine) as a new published version
+    and return it."""
+    out = published_or_default(spark, output_dir, "patients", source_dir)
+    return publish_table(spark, Study(spark, source_dir, staged=True).patients, out, "patients")
 
 
-def labs_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Study(spark, source_dir, staged=True).labs
+def labs_table(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the labs table as a new published version and return it."""
+    out = published_or_default(spark, output_dir, "labs", source_dir)
+    return publish_table(spark, Study(spark, source_dir, staged=True).labs, out, "labs")
 
 
-def therapy_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Study(spark, source_dir, staged=True).therapy
+def therapy_table(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the therapy table as a new published version and return it."""
+    out = published_or_default(spark, output_dir, "therapy", source_dir)
+    return publish_table(spark, Study(spark, source_dir, staged=True).therapy, out, "therapy")
 
 
-def safety_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Study(spark, source_dir, staged=True).safety
+def safety_table(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the safety table as a new published version and return it."""
+    out = published_or_default(spark, output_dir, "safety", source_dir)
+    return publish_table(spark, Study(spark, source_dir, staged=True).safety, out, "safety")
 
 
 def safety_table_match_grain(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from cohortlens.jobs import build, derivations, ingest
+from cohortlens.plans.runner import Study
 from cohortlens.sources import files
 from cohortlens.sources.sheets import parse_range, read_sheet_range
 from cohortlens.streaming.dosing import current_dosing, run_dose_stream, streaming_dose_summary
@@ -23,14 +24,25 @@ def test_build_then_rerun_publishes_a_new_version(spark, sf001, tmp_path):
     out = str(tmp_path / "study")
     first = dict(build.build_study_tables(spark, sf001, out).collect())
     assert set(first) == {"patients", "labs", "therapy", "dosing", "safety", "indications", "review_list"}
-    assert first["patients"] == derivations.patients_table(spark, sf001).count()
+    assert first["patients"] == Study(spark, sf001).patients.count()
     v1 = build.published_version(spark, out)
     second = dict(build.build_study_tables(spark, sf001, out).collect())
     assert second == first
     assert build.published_version(spark, out) > v1
     tables = build.current_tables(spark, out)
     safety = spark.read.parquet(tables["safety"])
-    assert rows(safety) == rows(derivations.safety_table(spark, sf001))
+    assert rows(safety) == rows(Study(spark, sf001).safety)
+
+
+def test_table_jobs_publish_a_new_version_per_run(spark, sf001, tmp_path):
+    out = str(tmp_path / "safety")
+    first = derivations.safety_table(spark, sf001, out)
+    v1 = build.published_version(spark, out)
+    second = derivations.safety_table(spark, sf001, out)
+    assert build.published_version(spark, out) > v1
+    assert len(files.list_dirs(spark, f"{out}/versions")) == 2
+    assert rows(first) == rows(second) == rows(Study(spark, sf001).safety)
+    assert rows(spark.read.parquet(build.current_tables(spark, out)["safety"])) == rows(first)
 
 
 def test_restart_keeps_finished_tables(spark, sf001, tmp_path):
@@ -48,9 +60,9 @@ def test_restart_keeps_finished_tables(spark, sf001, tmp_path):
     assert manifest["actions"]["labs"] == "written"
     assert manifest["actions"]["safety"] == "kept"
     assert manifest["tables"]["safety"].startswith(str(base))
-    assert counts["labs"] == derivations.labs_table(spark, sf001).count()
+    assert counts["labs"] == Study(spark, sf001).labs.count()
     labs = spark.read.parquet(manifest["tables"]["labs"])
-    assert rows(labs) == rows(derivations.labs_table(spark, sf001))
+    assert rows(labs) == rows(Study(spark, sf001).labs)
 
 
 def test_review_list_csv_keeps_leading_zeros(spark, sf001, tmp_path):
@@ -112,7 +124,7 @@ def test_dose_stream_survives_restart(spark, sf001, tmp_path):
         pq.write_table(chunks[i], landing / f"meds-{i}.parquet")
     run_dose_stream(spark, str(landing), patients, out, max_files_per_trigger=2).awaitTermination()
     got = current_dosing(spark, out)
-    want = derivations.dose_summary(spark, sf001)
+    want = Study(spark, sf001).dosing
     g = {(r.encounter_id, r.med): r for r in got.collect()}
     w = {(r.encounter_id, r.med): r for r in want.collect()}
     assert g.keys() == w.keys()
@@ -125,7 +137,7 @@ def test_dose_stream_survives_restart(spark, sf001, tmp_path):
 
 def test_dose_stream_from_table_folder(spark, sf001, tmp_path):
     got = streaming_dose_summary(spark, sf001, str(tmp_path / "s"))
-    assert got.count() == derivations.dose_summary(spark, sf001).count()
+    assert got.count() == Study(spark, sf001).dosing.count()
 
 
 def test_parse_range():
@@ -205,5 +217,5 @@ def test_dose_stream_replayed_batch_counts_once(spark, sf001, tmp_path):
     batches = [d.name.split("-")[0] for d in (out / "changes").iterdir() if d.is_dir()]
     assert len(batches) > len(set(batches))
     got = {(r.encounter_id, r.med): r.num_doses for r in current_dosing(spark, str(out)).collect()}
-    want = {(r.encounter_id, r.med): r.num_doses for r in derivations.dose_summary(spark, sf001).collect()}
+    want = {(r.encounter_id, r.med): r.num_doses for r in Study(spark, sf001).dosing.collect()}
     assert got == want

@@ -19,13 +19,23 @@ JOBS.update({n: getattr(reports, n) for n in dir(reports) if not n.startswith("_
              and callable(getattr(reports, n)) and getattr(reports, n).__module__ == reports.__name__})
 
 
+# Jobs that write their table return it read back; their plan is the study's.
+WRITTEN = {"dose_summary": "dosing", "merge_annotations": "indications", "patients_table": "patients",
+           "labs_table": "labs", "therapy_table": "therapy", "safety_table": "safety"}
+
+
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_plan_shape(spark, sf001, name):
-    text = plan_text(JOBS[name](spark, sf001))
+    if name in WRITTEN:
+        from cohortlens.plans.runner import Study
+
+        text = plan_text(getattr(Study(spark, sf001), WRITTEN[name]))
+    else:
+        text = plan_text(JOBS[name](spark, sf001))
     for node in BANNED:
         assert node not in text, f"{name} plans {node}"
     if name not in GLOBAL_WINDOW_OK:
