@@ -20,12 +20,19 @@ def uncoalesced(spark):
     # A join that AQE turns into a broadcast join reads its big side with a
     # local shuffle reader, whose partitions follow the map tasks rather than
     # the keys; turned off so partition ids show the operator's own shuffle.
+    # The rows here are few enough that AQE may broadcast the row side of an
+    # edge fix-up join and stream the small per-bucket side instead; with a
+    # table of real size the rows are never broadcast, so broadcasting is off.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     spark.conf.set("spark.sql.adaptive.localShuffleReader.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.shuffle.partitions", "16")
     yield spark
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.localShuffleReader.enabled", "true")
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.shuffle.partitions", "4")
 
 
