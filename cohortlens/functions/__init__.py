@@ -16,6 +16,7 @@ from cohortlens.functions.time import (
     epoch_micros,
     hours_between,
     ntz,
+    order_key,
     parse_mdy,
     shift_time,
     time_bucket,
@@ -31,6 +32,7 @@ __all__ = [
     "label_flag",
     "norm_name",
     "ntz",
+    "order_key",
     "parse_mdy",
     "ratio",
     "recode_chain",

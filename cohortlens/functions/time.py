@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +32,24 @@ def epoch_micros(c: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", ntz(_EPOCH), _col(c))
 
 
+# Room for every long tie-breaker shifted to be positive, plus 0 for a null.
+_TIE_SHIFT = Decimal(2**63 + 1)
+_TIE_ROOM = Decimal(2**65)
+
+
+def order_key(ts: Column | str, tie: Column | str) -> Column:
+    """One ``decimal(38,0)`` that orders like ``struct(ts, tie)`` for a
+    timestamp and a long tie-breaker; a null tie sorts first, as in a struct,
+    and a null time gives a null key.
+
+    ``min_by`` / ``max_by`` ordered by a struct can only run as sort-based
+    aggregation; ordered by this number they run as hash aggregation.
+    Microseconds of any year 1-9999 times 2**65 stay below 10**38.
+    """
+    shifted = F.coalesce(_col(tie).cast("decimal(38,0)") + F.lit(_TIE_SHIFT), F.lit(Decimal(0)))
+    return epoch_micros(ts).cast("decimal(38,0)") * F.lit(_TIE_ROOM) + shifted
+
+
 def micros(delta: timedelta) -> int:
     return delta // timedelta(microseconds=1)
 

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.time import epoch_micros, micros, shift_time, time_bucket
+from cohortlens.functions.time import epoch_micros, micros, order_key, shift_time, time_bucket
 
 _BUCKET = "_time_bucket"
 DEFAULT_BUCKET = timedelta(days=1)
@@ -127,11 +127,12 @@ def pick_row(
 ) -> DataFrame:
     """Per key (and category), the value of the earliest or latest row.
 
-    Uses ``min_by`` / ``max_by`` over ``struct(ts, tie)`` so that the winner
-    is found by a partial aggregation, with no window or sort.
+    ``tie`` is a long column.  Uses ``min_by`` / ``max_by`` over one number
+    that orders like ``(ts, tie)``, so the winner is found by a partial hash
+    aggregation, with no window or sort.
     """
     pick = F.min_by if earliest else F.max_by
-    order = F.struct(F.col(ts), tie)
+    order = order_key(ts, tie)
     df = df.where(F.col(ts).isNotNull())
     if by is None:
         return df.groupBy(*keys).agg(pick(F.col(value), order).alias(value))

@@ -15,7 +15,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.time import time_bucket
+from cohortlens.functions.time import order_key, time_bucket
 
 BUCKET = "_time_bucket"
 
@@ -52,10 +52,19 @@ def neighbors(
     order = F.struct(F.col(ts), *_ties(tie))
     d = d.withColumn("_lag", F.lag(vals).over(w)).withColumn("_lead", F.lead(vals).over(w))
     wb = Window.partitionBy(*keys).orderBy(BUCKET)
-    edges = (
-        d.groupBy(*keys, BUCKET)
-        .agg(F.max_by(vals, order).alias("_last"), F.min_by(vals, order).alias("_first"))
-        .select(*keys, BUCKET, F.lag("_last").over(wb).alias("_before"), F.lead("_first").over(wb).alias("_after"))
+    if isinstance(tie, str) or len(tie) == 1:
+        # One tie column: pick each column by a scalar order key, which keeps
+        # the per-bucket summary a hash aggregation.
+        key = order_key(ts, _ties(tie)[0])
+        picks = [F.struct(*[f(F.col(c), key).alias(c) for c in columns]).alias(n)
+                 for f, n in ((F.max_by, "_last"), (F.min_by, "_first"))]
+        summary = d.groupBy(*keys, BUCKET).agg(*picks)
+    else:
+        summary = d.groupBy(*keys, BUCKET).agg(
+            F.max_by(vals, order).alias("_last"), F.min_by(vals, order).alias("_first")
+        )
+    edges = summary.select(
+        *keys, BUCKET, F.lag("_last").over(wb).alias("_before"), F.lead("_first").over(wb).alias("_after")
     )
     j = d.join(edges, on=[*keys, BUCKET], how="inner")
     prev = F.coalesce(F.col("_lag"), F.col("_before"))

@@ -17,6 +17,7 @@ from cohortlens.functions import (
     hours_between,
     norm_name,
     ntz,
+    order_key,
     ratio,
     recode_chain,
 )
@@ -176,11 +177,9 @@ def first_rescue_doses(
         restrict_to_drugs(meds.where(F.col("event_tag").isNull()), drug_set(med_classes, names, classes, cfg), cfg),
         cohort,
     )
-    first = rows.where(F.col("med_ts").isNotNull()).groupBy(KEY, "med").agg(
-        F.min_by(F.struct("med_ts", "med_dose"), F.struct("med_ts", "seq")).alias("_first")
-    )
-    return first.select(
-        KEY, "med", F.col("_first.med_ts").alias("rescue_ts"), F.col("_first.med_dose").alias("med_dose")
+    first = order_key("med_ts", "seq")
+    return rows.where(F.col("med_ts").isNotNull()).groupBy(KEY, "med").agg(
+        F.min("med_ts").alias("rescue_ts"), F.min_by("med_dose", first).alias("med_dose")
     )
 
 

@@ -9,11 +9,11 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.functions import clean_number, recode_chain
+from cohortlens.functions import clean_number, order_key, recode_chain
 from cohortlens.config import INDICATION_CODES
 from cohortlens.operators.aggregates import describe_numeric, frequency_table, histogram, key_batches
 from cohortlens.operators.episodes import infusion_runs, pair_episodes, summarize_runs
-from cohortlens.operators.joins import events_during, events_in_window
+from cohortlens.operators.joins import events_during, events_in_window, pick_row
 from cohortlens.operators.windows import rolling_change, top_n_with_ties
 
 T0 = datetime(2016, 10, 1)
@@ -275,3 +275,37 @@ def test_describe_by_equals_brute_force(spark):
             assert math.isclose(out.mean, sum(vals) / len(vals))
             for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
                 assert math.isclose(getattr(out, name), _linear_quantile(vals, p))
+
+
+def test_order_key_sorts_like_a_struct(spark):
+    rng = random.Random(7)
+    times = [datetime(1, 1, 1), datetime(1969, 12, 31, 23, 59, 59, 999999), T0, datetime(9999, 12, 31, 23, 59)]
+    times += [T0 + timedelta(microseconds=rng.randrange(10**12)) for _ in range(40)]
+    ties = [None, -(2**63), -1, 0, 1, 2**63 - 1] + [rng.randrange(-(2**40), 2**40) for _ in range(10)]
+    rows = [(i, rng.choice(times), rng.choice(ties)) for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, ts timestamp_ntz, tie long")
+    by_struct = [r.id for r in df.orderBy(F.struct("ts", "tie"), "id").collect()]
+    by_key = [r.id for r in df.orderBy(order_key("ts", "tie"), "id").collect()]
+    assert by_key == by_struct
+
+
+def test_pick_row_equals_brute_force(spark):
+    rng = random.Random(11)
+    rows = [
+        (f"k{rng.randrange(6)}", rng.choice(["a", "b"]), T0 + timedelta(hours=rng.randrange(30)),
+         rng.choice([None, 1.0, 2.5, 7.0, float(i)]), i)
+        for i in range(300)
+    ]
+    df = spark.createDataFrame(rows, "k string, cat string, ts timestamp_ntz, v double, seq long")
+    for earliest, sign in ((True, 1), (False, 1), (False, -1)):
+        tie = F.col("seq") * F.lit(sign)
+        got = {(r.k, r.a, r.b) for r in pick_row(df, ["k"], "ts", "v", tie, "cat", ["a", "b"], earliest).collect()}
+        want = set()
+        for k in sorted({r[0] for r in rows}):
+            picked = []
+            for cat in ("a", "b"):
+                group = [r for r in rows if r[0] == k and r[1] == cat]
+                ordered = sorted(group, key=lambda r: (r[2], sign * r[4]))
+                picked.append((ordered[0] if earliest else ordered[-1])[3] if group else None)
+            want.add((k, *picked))
+        assert got == want
