@@ -126,7 +126,7 @@ def safety_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def safety_rates_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Study(spark, source_dir, staged=True)
-    return r.safety_rates_by_product(s.dosing, s.patients, s.safety)
+    return r.safety_rates_by_product(s.dosing, s.safety)
 
 
 def lab_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -226,10 +226,13 @@ def safety_rates(safety: DataFrame) -> DataFrame:
     return flag_summary(safety, list(SAFETY_FLAGS), with_position=True)
 
 
-def safety_rates_by_product(dosing: DataFrame, patients: DataFrame, safety: DataFrame) -> DataFrame:
-    """Safety flag counts among spine encounters given each product."""
-    pairs = dosing.select(KEY, "med").join(patients.select(KEY), on=KEY, how="left_semi")
-    joined = pairs.join(safety, on=KEY, how="inner")
+def safety_rates_by_product(dosing: DataFrame, safety: DataFrame) -> DataFrame:
+    """Safety flag counts among spine encounters given each product.
+
+    The safety table has one row per spine encounter, so joining it keeps
+    exactly the spine's encounters; the spine is not planned a second time.
+    """
+    joined = dosing.select(KEY, "med").join(safety, on=KEY, how="inner")
     names = (("rash_med", "rash"), ("rescue_med", "rescue"), ("sbp_drop", "sbp_drop"),
              ("intubated", "intubated"), ("anaphylaxis", "anaphylaxis"))
     return joined.groupBy("med").agg(
