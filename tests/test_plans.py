@@ -62,3 +62,12 @@ def test_staged_study_scans_medications_once_per_signal(spark, sf001):
 
     assert med_scans(staged) * 2 <= med_scans(plain)
     assert sorted(plain.collect()) == sorted(staged.collect())
+
+
+@pytest.mark.parametrize("name", ["baseline_labs", "baseline_weight", "admission_labs", "first_rescue_doses"])
+def test_row_picks_are_hash_aggregated(spark, sf001, name):
+    """First/last-row picks order by one numeric key, so no aggregation in
+    these queries falls back to sorting its input."""
+    text = plan_text(JOBS[name](spark, sf001))
+    assert "SortAggregate" not in text, f"{name} plans a sort-based aggregation"
+    assert "HashAggregate" in text
