@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.time import shift_time
+from cohortlens.functions.time import shift_time, time_bucket
 from cohortlens.operators.sequences import BUCKET, neighbors, running_sum
 
 DEFAULT_BUCKET = timedelta(days=1)
@@ -31,23 +31,40 @@ def infusion_runs(
     Per key, records are ordered by ``ts`` then ``tie``.  A run starts at the
     first record, at a record that follows one with rate exactly 0, or at a
     record more than ``max_gap`` after the previous one.  A null rate is not
-    zero.  Adds ``run_id`` (1-based within the key).
+    zero.  Adds ``run_id`` (1-based within the key); records with a null
+    ``ts`` are dropped.
 
-    Exact copies share ``(ts, tie)``; a row id completes the order so that the
-    start flags and their running count see the copies in the same order (a
-    copy of a rate-0 record starts a run of its own).
+    Exact copies share ``(ts, tie)``.  They are collapsed to one row with a
+    count before ordering and expanded at the end: every copy after the first
+    follows its twin, so it starts a run of its own exactly when the rate is
+    0.  The order is then ``(ts, tie)`` alone, with no generated row id that
+    a recomputed task could number differently.
+
+    Rows are shuffled once on ``(keys, time bucket)``; collapsing copies, the
+    bucket-local windows and the per-bucket summaries all reuse that layout.
     """
-    order = [tie, "_row"]
-    df = df.withColumn("_row", F.monotonically_increasing_id())
-    near = neighbors(df, keys, ts, order, [ts, rate], bucket, following=False)
+    columns = df.columns
+    bucketed = df.where(F.col(ts).isNotNull()).withColumn(BUCKET, time_bucket(ts, bucket))
+    distinct = (
+        bucketed.repartition(*[F.col(k) for k in keys], F.col(BUCKET))
+        .groupBy(*columns, BUCKET)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    )
+    near = neighbors(distinct, keys, ts, tie, [ts, rate], bucket, following=False)
     prev_ts, prev_rate = F.col(f"prev_{ts}"), F.col(f"prev_{rate}")
-    starts = (
+    stopped = F.coalesce(F.col(rate) == F.lit(0.0), F.lit(False)).cast("long")
+    first_starts = (
         prev_ts.isNull()
         | F.coalesce(prev_rate == F.lit(0.0), F.lit(False))
         | (F.col(ts) > shift_time(prev_ts, max_gap))
-    )
-    flagged = near.withColumn("_starts", starts.cast("long")).drop(f"prev_{ts}", f"prev_{rate}")
-    return running_sum(flagged, keys, ts, order, "_starts", "run_id", bucket).drop("_starts", "_row", BUCKET)
+    ).cast("long")
+    flagged = near.withColumn("_starts", first_starts + (F.col("_copies") - 1) * stopped)
+    numbered = running_sum(flagged, keys, ts, tie, "_starts", "_through", bucket)
+    # The j-th of c copies (j = 1..c) ends (c - j) run starts before the last.
+    copy = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("_j")
+    expanded = numbered.select(*columns, "_copies", "_through", stopped.alias("_stopped"), copy)
+    run_id = F.col("_through") - (F.col("_copies") - F.col("_j")) * F.col("_stopped")
+    return expanded.select(*columns, run_id.alias("run_id"))
 
 
 def summarize_runs(runs: DataFrame, keys: list[str], ts: str) -> DataFrame:
