@@ -95,18 +95,26 @@ def pair_episodes(
     with no start before it is dropped, and each start pairs with the next
     stop, else with the stay's ``close`` time (null if unknown).
     """
-    typed = events.where(F.col(kind).isin(start_value, stop_value))
-    first_pass = neighbors(typed, keys, ts, tie, [kind], bucket, following=False)
+    # The kind travels as a boolean: fixed-width values keep the per-bucket
+    # summaries hash aggregations.  The time bucket is kept between the two
+    # passes, so the second reuses the first one's partitioning.
+    typed = events.where(F.col(kind).isin(start_value, stop_value)).select(
+        *keys, ts, *_tie_columns(tie), (F.col(kind) == F.lit(start_value)).alias("_is_start")
+    )
+    first_pass = neighbors(typed, keys, ts, tie, ["_is_start"], bucket, following=False)
     kept = first_pass.where(
-        F.col(f"prev_{kind}").isNull() | (F.col(f"prev_{kind}") != F.col(kind))
-    ).drop(f"prev_{kind}", BUCKET)
+        F.col("prev__is_start").isNull() | (F.col("prev__is_start") != F.col("_is_start"))
+    ).drop("prev__is_start")
     # Kinds now alternate, so each start's next event is its stop, if any; a
     # stop without a start can only come first and is never paired.
-    paired = neighbors(kept, keys, ts, tie, [kind, ts], bucket, previous=False).where(
-        F.col(kind) == start_value
-    )
+    paired = neighbors(kept, keys, ts, tie, ["_is_start", ts], bucket, previous=False).where(F.col("_is_start"))
+    stop_next = F.col("next__is_start") == F.lit(False)
     return paired.join(stays.select(*keys, close), on=keys, how="left").select(
         *keys,
         F.col(ts).alias("episode_start"),
-        F.when(F.col(f"next_{kind}") == stop_value, F.col(f"next_{ts}")).otherwise(F.col(close)).alias("episode_stop"),
+        F.when(stop_next, F.col(f"next_{ts}")).otherwise(F.col(close)).alias("episode_stop"),
     )
+
+
+def _tie_columns(tie) -> list[str]:
+    return [tie] if isinstance(tie, str) else list(tie)
