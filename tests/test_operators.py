@@ -151,6 +151,18 @@ def test_infusion_runs(spark):
                    (T0 + timedelta(hours=30), T0 + timedelta(hours=31), 2)]
 
 
+def test_infusion_runs_with_copies(spark):
+    recs = [("e", T0, 0.0, 1)] * 3 + [("e", T0 + timedelta(hours=1), 5.0, 2)] * 2 + [
+        ("e", T0 + timedelta(hours=2), 4.0, 3), ("e", None, 0.0, 4),
+    ]
+    df = spark.createDataFrame(recs, "k string, ts timestamp_ntz, rate double, seq long")
+    runs = infusion_runs(df, ["k"], "ts", "seq", "rate", timedelta(hours=24))
+    assert runs.columns == ["k", "ts", "rate", "seq", "run_id"]
+    got = sorted((r.seq, r.run_id) for r in runs.collect())
+    # Each copy of the stopped record opens a run; copies of a running record share one.
+    assert got == [(1, 1), (1, 2), (1, 3), (2, 4), (2, 4), (3, 4)]
+
+
 def test_pair_episodes(spark):
     def h(n):
         return T0 + timedelta(hours=n)
