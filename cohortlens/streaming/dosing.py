@@ -102,16 +102,19 @@ def current_dosing(spark: SparkSession, output_dir: str) -> DataFrame:
     ]
     schema = "encounter_id string, med string, num_doses long, num_known long, dose_sum double, batch_id long"
     changes = spark.read.schema(schema).parquet(*committed) if committed else spark.createDataFrame([], schema)
+    # A group has one row per batch (a replayed batch writes the same row), so
+    # picking each column by the latest batch gives one consistent row, and
+    # numeric picks keep this a hash aggregation.
     latest = changes.groupBy(KEY, "med").agg(
-        F.max_by(F.struct("num_doses", "num_known", "dose_sum"), F.col("batch_id")).alias("s")
+        *[F.max_by(c, F.col("batch_id")).alias(c) for c in ("num_doses", "num_known", "dose_sum")]
     )
-    total = F.when(F.col("s.num_known") == F.col("s.num_doses"), F.col("s.dose_sum"))
+    total = F.when(F.col("num_known") == F.col("num_doses"), F.col("dose_sum"))
     return latest.select(
         KEY,
         "med",
         total.alias("total_iv_dose"),
-        F.col("s.num_doses").alias("num_doses"),
-        (total / F.col("s.num_doses")).alias("iv_mg_dose"),
+        "num_doses",
+        (total / F.col("num_doses")).alias("iv_mg_dose"),
     )
 
 
