@@ -32,10 +32,12 @@ def clean_lab_results(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def index_doses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every administration of an index drug to a cohort encounter, copies kept."""
     return Study(spark, source_dir).doses
 
 
 def exposure_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last index dose time per encounter, across products."""
     return Study(spark, source_dir).spans
 
 
@@ -47,42 +49,56 @@ def dose_summary(spark: SparkSession, source_dir: str, output_dir: str | None =
 
 
 def oral_supplement_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Oral iron before the first IV dose (``<= t0``) and after the last (``> t1``)."""
     return Study(spark, source_dir, staged=True).oral_flags
 
 
 def first_rescue_doses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First single dose (no event tag) of each rescue drug per encounter, over the whole stay; ties
+    go to the smallest ``seq``. An earlier dose hides later ones."""
     return Study(spark, source_dir).rescue_doses
 
 
 def rash_signal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First antihistamine doses within ``rash_window`` after an index dose."""
     return Study(spark, source_dir, staged=True).rash
 
 
 def rescue_signal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First rescue-drug doses within ``rescue_window`` after an index dose."""
     return Study(spark, source_dir, staged=True).rescue
 
 
 def pressor_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Charted pressor infusion records split into continuous runs."""
     return Study(spark, source_dir, staged=True).pressor_runs
 
 
 def doses_on_pressor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct dose times strictly inside a pressor run of the same encounter."""
     return Study(spark, source_dir, staged=True).on_pressor
 
 
 def sbp_around_dose(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lowest systolic pressure before (``[t-12h, t]``) and after (``[t, t+6h]``) each distinct dose
+    time, from one range join over ``[t-12h, t+6h]``. A reading at the dose time counts on both
+    sides."""
     return Study(spark, source_dir).sbp
 
 
 def sbp_drop_signal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Doses followed by a fall in pressure, except that dose while on a pressor."""
     return Study(spark, source_dir, staged=True).sbp_drop
 
 
 def baseline_weight(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Last weight in kg at or before ``t0``; of tied rows the smallest ``seq``. Other units are
+    ignored, not converted."""
     return Study(spark, source_dir).weight
 
 
 def hgb_drop(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Haemoglobin drop of ``hgb_drop_threshold`` or more within ``hgb_lookback``."""
     return Study(spark, source_dir, staged=True).hgb
 
 
@@ -92,22 +108,29 @@ def rolling_lab_change(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def admission_labs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First result of each reported lab in the stay (even after ``t0``), wide, with transferrin
+    saturation; ties go to the smallest ``seq``."""
     return Study(spark, source_dir).admit_labs
 
 
 def baseline_labs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Last result of each reported lab at or before ``t0``, wide, with transferrin saturation; ties
+    go to the largest ``seq``."""
     return Study(spark, source_dir).baseline_labs
 
 
 def prior_transfusions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Red-cell records in ``[t0 - transfusion_window, t0]``; encounters with none are absent."""
     return Study(spark, source_dir).prbc
 
 
 def ventilator_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Start/stop events paired into episodes, open ones closed at discharge."""
     return Study(spark, source_dir).vent_episodes
 
 
 def intubation_signal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ventilator episodes starting within ``intubation_window`` after a dose."""
     return Study(spark, source_dir).intubation
 
 
@@ -144,4 +167,6 @@ def safety_table(spark: SparkSession, source_dir: str, output_dir: str | None =
 
 
 def safety_table_match_grain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The safety table repeated at the row grain of joining the four signal tables in turn (the
+    product of the signal counts, each at least 1)."""
     return Study(spark, source_dir, staged=True).safety_match
