@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.operators.episodes import infusion_runs
 from cohortlens.operators.joins import events_in_window
 from cohortlens.operators.sequences import neighbors
 from cohortlens.operators.windows import rolling_change
@@ -71,3 +72,11 @@ def test_range_join_spreads_hot_key(uncoalesced):
     anchors = df.where(F.col("seq") % 10 == 0).select("k", F.col("ts").alias("at"), F.col("seq").alias("aid"))
     pairs = events_in_window(df, anchors, ["k"], "ts", "at", timedelta(hours=12), timedelta(hours=6))
     assert hot_partitions(pairs, "aid") > 4
+
+
+def test_infusion_runs_spread_hot_key(uncoalesced):
+    rows = [(k, ts, v % 3, seq) for k, ts, v, seq in hot_rows()]
+    df = uncoalesced.createDataFrame(rows, "k string, ts timestamp_ntz, rate double, seq long")
+    out = infusion_runs(df, ["k"], "ts", "seq", "rate", timedelta(hours=24), timedelta(days=1))
+    assert hot_partitions(out, "run_id") > 4
+    assert out.count() == df.count()
