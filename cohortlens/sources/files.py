@@ -7,7 +7,6 @@ folders and mark them complete, and readers pick complete versions.
 from __future__ import annotations
 
 import json
-import tempfile
 import uuid
 from datetime import datetime, timezone
 
@@ -86,21 +85,16 @@ def new_version_name() -> str:
 def scratch_root(spark: SparkSession) -> str:
     """Shared folder for lineage cuts, stream checkpoints and job outputs.
 
-    Uses the cluster's ``spark.checkpoint.dir`` (or a folder already set on the
-    context), so outputs and stream checkpoints outlive the session.  Only a
-    local-mode session without one gets a fresh temporary folder, which is then
-    set as its checkpoint folder; on a cluster a missing setting is an error,
-    since a machine-local folder would not be visible to the executors.
+    It is the session's checkpoint folder (``spark.checkpoint.dir``, or one set on
+    the context).  A session without one gets a folder under its warehouse,
+    which lies on the file system that the session's tables are on.
     """
     sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="cohortlens-")
-    sc.setCheckpointDir(folder)
-    return (sc.getCheckpointDir() or folder).rstrip("/")
+    if not current:
+        sc.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_scratch")
+        current = sc.getCheckpointDir()
+    return current.rstrip("/")
 
 
 def default_output(spark: SparkSession, job: str, source_dir: str) -> str:
