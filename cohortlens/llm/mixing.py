@@ -38,15 +38,12 @@ def repetition_rates(docs: DataFrame, source_col: str = "source", text_col: str
     if weights is None:
         weight = F.pow("chars", F.lit(temperature))
     else:
-        given = F.coalesce(*[F.when(F.col("source") == k, F.lit(float(v))) for k, v in weights.items()], F.lit(0.0))
-        weight = given
+        weight = F.coalesce(*[F.when(F.col("source") == k, F.lit(float(v))) for k, v in weights.items()], F.lit(0.0))
     per = stage(per.withColumn("weight", F.when(F.col("chars") > 0, weight).otherwise(0.0)), "source-sizes")
-    sums = per.agg(F.sum("chars").alias("all_chars"), F.sum("weight").alias("all_weight"))
-    target = F.try_divide("weight", "all_weight")
-    return per.crossJoin(sums).select(
-        "source", "documents", F.col("chars").cast("long").alias("chars"), F.coalesce(target, F.lit(0.0)).alias("target"),
-        F.when(F.col("chars") > 0, F.coalesce(target, F.lit(0.0)) * F.col("all_chars") * epochs / F.col("chars"))
-        .otherwise(1.0).alias("rate"))
+    all_chars, all_weight = per.agg(F.sum("chars"), F.sum("weight")).first()
+    target = F.col("weight") / (all_weight or 1.0)
+    return per.select("source", "documents", F.col("chars").cast("long").alias("chars"), target.alias("target"),
+                      F.when(F.col("chars") > 0, target * (all_chars or 0.0) * epochs / F.col("chars")).otherwise(1.0).alias("rate"))
 
 
 def _uniform(*parts: Column) -> Column:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import exact_dedup, mixing, packing, simhash, toxicity
+from cohortlens.llm import embedding_dedup, exact_dedup, mixing, packing, quality, simhash, toxicity
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -57,3 +57,18 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents repeated so that sources reach their target weights, in random
     order; ``copy`` numbers a document's repetitions."""
     return mixing.mix_sources(_read(spark, folder, "documents"), copy_col="copy")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return embedding_dedup.embedding_components(_read(spark, folder, "embeddings"))
+
+
+def good_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document: ``held_out`` marks documents that training never saw;
+    ``predicted`` is 1 from a score of 0.5."""
+    docs = _read(spark, folder, "documents")
+    trusted = _read(spark, folder, "labels").where("quality = 1").select("doc_id")
+    weights = quality.train(docs, trusted, _remainder(3) != 1)
+    scored = docs.select("doc_id", quality.scorer(weights)("text").alias("score"))
+    return scored.select("doc_id", (_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
