@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import embedding_dedup, exact_dedup, mixing, packing, quality, simhash, toxicity
+from cohortlens.llm import embedding_dedup, exact_dedup, html_text, mixing, packing, quality, simhash, surrogates, toxicity
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -72,3 +72,17 @@ def good_documents(spark: SparkSession, folder: str) -> DataFrame:
     weights = quality.train(docs, trusted, _remainder(3) != 1)
     scored = docs.select("doc_id", quality.scorer(weights)("text").alias("score"))
     return scored.select("doc_id", (_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page and its length."""
+    pages = html_text.extract_main_text(_read(spark, folder, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with surrogates in place of personal data, and what was replaced.
+
+    The key is for trials.  Pass a secret one to the operator to publish texts."""
+    replaced = surrogates.replace_personal_data(_read(spark, folder, "documents"), key="trial")
+    return replaced.select("doc_id", "text", F.size("entities").alias("n_entities"), "entities")
