@@ -217,7 +217,8 @@ def layouts(texts: list[str], pages: int, seed: int = 0) -> list[str]:
     def page() -> str:
         before = [part(k) for k in ("header", "menu", "notice", "advert", "form", "sidebar") if rng.random() < 0.45]
         after = [part(k) for k in ("comments", "share", "sidebar", "advert", "form", "notice", "footer") if rng.random() < 0.45]
-        return f'<html data-main="1"><body>{"".join(before)}{article()}{"".join(after)}</body></html>'
+        whole = "".join([*before, article() if rng.random() < 0.88 else "", *after])
+        return f'<html data-main="1"><body>{whole}</body></html>' if rng.random() < 0.8 else whole
 
     return [page() for _ in range(pages)]
 

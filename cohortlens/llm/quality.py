@@ -40,7 +40,7 @@ class PuOptions:
 
     bits: int = 10
     train_rows: int = 6_000
-    epochs: int = 60
+    steps: int = 700
     batch: int = 500
     rate: float = 0.05
     decay: float = 1e-4
@@ -70,7 +70,7 @@ def _descend(good: np.ndarray, mixed: np.ndarray, prior: float | None, opt: PuOp
     Without: good documents against the mixed ones, as if those were all bad."""
     rng = np.random.default_rng(0)
     w, m, v = (np.zeros(good.shape[1]) for _ in range(3))
-    for t in range(1, opt.epochs * max(1, len(mixed) // opt.batch) + 1):
+    for t in range(1, opt.steps + 1):
         p, u = good[rng.integers(len(good), size=opt.batch)], mixed[rng.integers(len(mixed), size=opt.batch)]
         sp, su = p @ w, u @ w
         as_bad_p, as_bad_u = p.T @ _sigmoid(sp) / len(p), u.T @ _sigmoid(su) / len(u)
