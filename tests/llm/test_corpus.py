@@ -206,8 +206,8 @@ def test_main_text_leaves_out_what_surrounds_it():
     page = ('<html><head><title>T</title></head><body><nav><ul><li><a href="/">Home</a></li></ul></nav><article><h1>Head &amp; line</h1><p>One<br>two '
             '<b>three</b>.<p>Four,\n five.</p><script>no()</script></article><div class="comments"><p>Nice!</p></div><footer>&copy; us</footer></body></html>')
     assert html_text.main_texts([page, "", None, page.replace("article", "aside")], trees) == ["Head & line\nOne two three.\nFour, five.", "", "", ""]
-    kept = html_text.decode([-1, 0, 1, 1, 0], np.array([0, -0.5, 3.0, 2.0, -4.0]))
-    assert kept.tolist() == [True, True, True, True, False]
+    assert html_text.decode([-1, 0, 1, 1, 0], np.array([0, 1.0, 3.0, -2.0, -4.0])).tolist() == [True, True, True, False, False]
+    assert html_text.decode([-1, 0, 1, 1], np.array([0, -0.5, 3.0, 3.0])).tolist() == [True, False, False, False]  # nothing kept inside a dropped one
 
 
 def test_surrogates_keep_kind_format_and_identity(spark):
