@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ from cohortlens.config import DEFAULT, StudyConfig
 from cohortlens.jobs.parallel import run_all
 from cohortlens.plans.runner import Study
 from cohortlens.sources import files
-from cohortlens.sources.catalog import Catalog
+from cohortlens.sources.catalog import Catalog, table_path
 from cohortlens.sources.sinks import write_csv, write_table
 
 STAGES = ("cohort", "doses", "spans")
@@ -50,8 +51,23 @@ REVIEW_LIST = "review_list"
 REVIEW_SCHEMA = "fin string, iron_start timestamp_ntz, iron_stop timestamp_ntz"
 
 
-def _fingerprint(source_dir: str, cfg: StudyConfig) -> str:
-    return hashlib.sha1(json.dumps([source_dir, repr(cfg)]).encode("utf-8")).hexdigest()
+#: The extracts that the study reads.
+INPUTS = ("patients", "demographics", "meds", "med_classes", "vitals", "labs", "body_measures", "blood", "vent", "annotations")
+
+
+def _fingerprint(spark: SparkSession, catalog: Catalog, cfg: StudyConfig) -> str:
+    """Identifies a build's configuration and the very files it reads."""
+    inputs = {t: files.state(spark, table_path(catalog.root, t, catalog.layout)) for t in INPUTS}
+    return hashlib.sha1(json.dumps([inputs, repr(cfg)]).encode("utf-8")).hexdigest()
+
+
+def _chain(spark: SparkSession, output_dir: str, version: str | None) -> list[str]:
+    """A stopped version and those that it resumed itself, newest first."""
+    found = []
+    while version:
+        found.append(f"{output_dir}/versions/{version}")
+        version = files.read_json(spark, f"{found[-1]}/_BUILD.json").get("resumes")
+    return found
 
 
 def _versions(spark: SparkSession, output_dir: str) -> list[str]:
@@ -107,20 +123,27 @@ def build_study_tables(
     what a reader of the published version gets.
     """
     output_dir = output_dir or files.default_output(spark, "study", source_dir)
-    fingerprint = _fingerprint(source_dir, cfg)
+    catalog = catalog or Catalog(spark, source_dir)
+    fingerprint = _fingerprint(spark, catalog, cfg)
+    published = published_version(spark, output_dir) if resume else None
     previous = _stopped_version(spark, output_dir, fingerprint) if resume else None
+    if published and not previous:
+        about = f"{output_dir}/versions/{published}/_BUILD.json"
+        if files.exists(spark, about) and files.read_json(spark, about).get("fingerprint") == fingerprint:
+            return table_counts(spark, current_tables(spark, output_dir))  # nothing was stopped and nothing has changed
     version = files.new_version_name()
     base = f"{output_dir}/versions/{version}"
     files.write_json(spark, f"{base}/_BUILD.json",
                      {"fingerprint": fingerprint, "source_dir": source_dir, "resumes": previous})
-    old = f"{output_dir}/versions/{previous}" if previous else None
+    earlier = _chain(spark, output_dir, previous)
     paths: dict[str, str] = {}
     actions: dict[str, str] = {}
 
     def reuse_or_write(name: str, path_name: str, write) -> str:
-        if old and files.is_complete(spark, f"{old}/{path_name}"):
-            actions[name] = "kept"
-            return f"{old}/{path_name}"
+        for old in earlier:
+            if files.is_complete(spark, f"{old}/{path_name}"):
+                actions[name] = "kept"
+                return f"{old}/{path_name}"
         write(f"{base}/{path_name}")
         actions[name] = "written"
         return f"{base}/{path_name}"
@@ -154,22 +177,20 @@ def read_output(spark: SparkSession, name: str, path: str) -> DataFrame:
 
 
 def table_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """One row per table with its row count, from one union of counts."""
-    counts = [
-        read_output(spark, name, path).select(F.lit(name).alias("table_name"), F.lit(1).alias("_one"))
+    """One row per table with its row count, 0 for an empty one."""
+    return reduce(DataFrame.union, [
+        read_output(spark, name, path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
         for name, path in paths.items()
-    ]
-    union = counts[0]
-    for c in counts[1:]:
-        union = union.unionByName(c)
-    return union.groupBy("table_name").agg(F.count("_one").alias("rows"))
+    ])
 
 
 def restart_study_build(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, cfg: StudyConfig = DEFAULT
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, cfg: StudyConfig = DEFAULT,
+    catalog: Catalog | None = None,
 ) -> DataFrame:
-    """Resume a stopped build of the same inputs, keeping its finished tables."""
-    return build_study_tables(spark, source_dir, output_dir, cfg, resume=True)
+    """Resume a stopped build of the same inputs, keeping its finished tables.  If the
+    last build is complete and its inputs are unchanged, nothing is redone."""
+    return build_study_tables(spark, source_dir, output_dir, cfg, resume=True, catalog=catalog)
 
 
 def review_list(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,24 +1,27 @@
 """Ingest raw extracts: declared schemas, validation, quarantine and
 conformed tables.
 
-Each extract is read once with its declared schema.  Every row gets a reject
-reason (null when it is kept) and the table is written once, partitioned by
-``ingest_status`` (``kept`` or ``quarantined``), so one scan and one write
-produce both the conformed table and its quarantine.  Name columns are
-trimmed and lower-cased; nothing is deduplicated.
+Each extract is read with its declared schema.  Rows without a key or time go to
+a quarantine table that also says why; the others go to the conformed table,
+which has the declared columns and types only.  Both tables are always written,
+even without rows.  Name columns are trimmed and lower-cased; nothing is
+deduplicated.
 
 Outputs go to a new version folder; a manifest written last publishes it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cohortlens.functions import norm_name
 from cohortlens.jobs.parallel import run_all
 from cohortlens.sources import files
-from cohortlens.sources.catalog import Catalog
+from cohortlens.sources.catalog import CONFORMED_LAYOUT, Catalog, table_path
 from cohortlens.sources.schemas import KEYS, NAME_COLUMNS, SCHEMAS
 from cohortlens.sources.sinks import write_table
 
@@ -52,36 +55,26 @@ def ingest_extracts(spark: SparkSession, source_dir: str, output_dir: str | None
     base = f"{output_dir}/versions/{files.new_version_name()}"
     cat = Catalog(spark, source_dir)
 
+    kept = {t: table_path(base, t, CONFORMED_LAYOUT) for t in tables}
+    rejected = {t: f"{base}/{t}.parquet/ingest_status=quarantined" for t in tables}
+
     def ingest_one(name: str):
         checked = validate(conform(cat.table(name), name), name)
-        status = F.when(F.col("reject_reason").isNull(), "kept").otherwise("quarantined")
-        write_table(checked.withColumn("ingest_status", status), f"{base}/{name}.parquet",
-                    partition_by=["ingest_status"])
+        write_table(checked.where("reject_reason is null").drop("reject_reason"), kept[name])
+        write_table(checked.where("reject_reason is not null"), rejected[name])
 
     run_all({name: (lambda n=name: ingest_one(n)) for name in tables}, max_jobs)
-    read_counts = [cat.table(name).select(F.lit(name).alias("table_name")).groupBy("table_name").count()
-                   for name in tables]
-    files.write_json(spark, f"{base}/_MANIFEST.json",
-                     {"conformed": {t: f"{base}/{t}.parquet/ingest_status=kept" for t in tables},
-                      "quarantine": {t: f"{base}/{t}.parquet/ingest_status=quarantined" for t in tables}})
-    outcome = None
-    for name in tables:
-        part = spark.read.parquet(f"{base}/{name}.parquet").select(
-            F.lit(name).alias("table_name"), "ingest_status"
-        )
-        outcome = part if outcome is None else outcome.unionByName(part)
-    sums = outcome.groupBy("table_name").agg(
-        F.count_if(F.col("ingest_status") == "kept").alias("rows_written"),
-        F.count_if(F.col("ingest_status") == "quarantined").alias("rows_quarantined"),
-    )
-    reads = read_counts[0]
-    for r in read_counts[1:]:
-        reads = reads.unionByName(r)
-    return reads.withColumnRenamed("count", "rows_read").join(sums, "table_name", "left").select(
-        "table_name", "rows_read",
-        F.coalesce("rows_written", F.lit(0).cast("long")).alias("rows_written"),
-        F.coalesce("rows_quarantined", F.lit(0).cast("long")).alias("rows_quarantined"),
-    )
+    files.write_json(spark, f"{base}/_MANIFEST.json", {"conformed": kept, "quarantine": rejected})
+
+    def counted(df: DataFrame, name: str, column: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table_name"), F.lit(column).alias("part"), "n")
+
+    reason = StructField("reject_reason", StringType())
+    counts = [c for t in tables for c in (
+        counted(cat.table(t), t, "rows_read"), counted(spark.read.schema(SCHEMAS[t]).parquet(kept[t]), t, "rows_written"),
+        counted(spark.read.schema(StructType([*SCHEMAS[t].fields, reason])).parquet(rejected[t]), t, "rows_quarantined"))]
+    return reduce(DataFrame.union, counts).groupBy("table_name").agg(
+        *[F.sum(F.when(F.col("part") == c, F.col("n")).otherwise(0)).alias(c) for c in ("rows_read", "rows_written", "rows_quarantined")])
 
 
 def conformed_table(spark: SparkSession, version_dir: str, name: str) -> DataFrame:

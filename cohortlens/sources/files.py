@@ -34,6 +34,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def state(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, length and modification time of a file, or of the files in a folder."""
+    fs, p = _fs(spark, path)
+    return sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty if it does not exist)."""
     fs, p = _fs(spark, path)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -26,14 +26,26 @@ def _column_index(letters: str) -> int:
     return n - 1
 
 
-def parse_range(cell_range: str) -> tuple[int, int, int, int]:
+def parse_range(cell_range: str) -> tuple[int, int | None, int, int]:
     """``"C42:I66"`` -> (first row, last row, first column, last column),
-    rows 1-based and columns 0-based, all inclusive."""
-    m = re.fullmatch(r"([A-Za-z]+)(\d+):([A-Za-z]+)(\d+)", cell_range.strip())
+    rows 1-based and columns 0-based, all inclusive.  ``"C42:I"`` has no last
+    row and runs to the end of the sheet."""
+    m = re.fullmatch(r"([A-Za-z]+)(\d+):([A-Za-z]+)(\d*)", cell_range.strip())
     if not m:
         raise ValueError(f"not a cell range: {cell_range!r}")
     c1, r1, c2, r2 = m.groups()
-    return int(r1), int(r2), _column_index(c1), _column_index(c2)
+    return int(r1), int(r2) if r2 else None, _column_index(c1), _column_index(c2)
+
+
+#: Private characters that stand for the line breaks inside quoted cells.
+_HELD = "\ue000\ue001"
+
+
+def _hold_breaks(sheet: Column) -> Column:
+    """Replace line breaks inside quotes, so that a sheet can be cut into rows: what
+    lies between two quotes is every second part of the text split at quotes."""
+    parts = F.transform(F.split(sheet, '"', -1), lambda p, i: F.when(i % 2 == 1, F.translate(p, "\r\n", _HELD)).otherwise(p))
+    return F.array_join(parts, '"')
 
 
 def read_sheet_range(
@@ -61,15 +73,15 @@ def read_sheet_range(
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     text = reader.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("sheet"), "value")
-    lines = text.select("sheet", F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("pos", "line"))
+    lines = text.select("sheet", F.posexplode(F.split(_hold_breaks(F.col("value")), r"\r?\n")).alias("pos", "line"))
     start = first + (1 if header else 0)
-    body = lines.where((F.col("pos") + 1 >= start) & (F.col("pos") + 1 <= last))
+    body = lines.where((F.col("pos") + 1 >= start) & (F.lit(True) if last is None else F.col("pos") + 1 <= last))
     csv_schema = ", ".join(f"c{i} string" for i in range(c_hi + 1))
-    cells = body.select("sheet", (F.col("pos") + 1).alias("sheet_row"), F.from_csv("line", csv_schema).alias("r"))
+    cells = body.select("sheet", (F.col("pos") + 1).alias("sheet_row"), F.from_csv("line", csv_schema, {"escape": '"'}).alias("r"))
     cut = cells.select(
         "sheet",
         "sheet_row",
-        *[F.trim(F.col(f"r.c{c_lo + i}")).alias(f"_raw{i}") for i in range(width)],
+        *[F.trim(F.translate(F.col(f"r.c{c_lo + i}"), _HELD, "\r\n")).alias(f"_raw{i}") for i in range(width)],
     )
     if drop_blank:
         blank = None

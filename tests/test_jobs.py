@@ -219,3 +219,50 @@ def test_dose_stream_replayed_batch_counts_once(spark, sf001, tmp_path):
     got = {(r.encounter_id, r.med): r.num_doses for r in current_dosing(spark, str(out)).collect()}
     want = {(r.encounter_id, r.med): r.num_doses for r in Study(spark, sf001).dosing.collect()}
     assert got == want
+
+
+def test_restart_follows_two_stops_and_notices_new_inputs(spark, sf001, tmp_path):
+    src, out = tmp_path / "src", tmp_path / "study"
+    shutil.copytree(sf001, src)
+    none = spark.read.parquet(f"{sf001}/annotations.parquet").limit(0)
+    (src / "annotations.parquet").unlink()
+    none.write.parquet(str(src / "annotations.parquet"))
+    first = dict(build.build_study_tables(spark, str(src), str(out)).collect())
+    assert first["indications"] == 0 and len(first) == 7
+    for lost in ("labs", "safety"):  # stopped before one table was done, twice
+        base = out / "versions" / build.published_version(spark, str(out))
+        (base / "_MANIFEST.json").unlink()
+        if (base / f"{lost}.parquet").exists():
+            (base / f"{lost}.parquet" / "_SUCCESS").unlink()
+        assert dict(build.restart_study_build(spark, str(src), str(out)).collect()) == first
+    version = build.published_version(spark, str(out))
+    actions = files.read_json(spark, f"{out}/versions/{version}/_MANIFEST.json")["actions"]
+    assert set(actions.values()) == {"kept"}
+    assert dict(build.restart_study_build(spark, str(src), str(out)).collect()) == first
+    assert build.published_version(spark, str(out)) == version  # complete and unchanged
+    kept = spark.read.parquet(f"{sf001}/patients.parquet").orderBy("encounter_id").limit(300)
+    (src / "patients.parquet").unlink()
+    kept.write.parquet(str(src / "patients.parquet"))
+    again = dict(build.restart_study_build(spark, str(src), str(out)).collect())
+    assert again["patients"] == Study(spark, str(src)).patients.count() < first["patients"]
+
+
+def test_ingest_of_empty_good_and_bad_extracts(spark, tmp_path):
+    # Made-up lab rows: none at all, all good, all without a key.
+    for case, keys in (("none", []), ("good", ["e1", "e2"]), ("bad", [None, " "])):
+        labs = spark.createDataFrame([(k, "hgb", "9", 1) for k in keys], "encounter_id string, lab string, lab_result string, seq long")
+        labs.withColumn("lab_ts", F.lit("2016-10-01").cast("timestamp_ntz")).write.parquet(f"{tmp_path}/{case}/labs.parquet")
+        row = ingest.ingest_extracts(spark, f"{tmp_path}/{case}", f"{tmp_path}/{case}-out", tables=("labs",)).collect()
+        assert [tuple(r) for r in row] == [("labs", len(keys), len(keys) * (case == "good"), len(keys) * (case == "bad"))]
+        version = files.list_dirs(spark, f"{tmp_path}/{case}-out/versions")[0]
+        manifest = files.read_json(spark, f"{tmp_path}/{case}-out/versions/{version}/_MANIFEST.json")
+        assert "reject_reason" not in spark.read.parquet(manifest["conformed"]["labs"]).columns
+        assert "reject_reason" in spark.read.parquet(manifest["quarantine"]["labs"]).columns
+
+
+def test_sheet_cells_keep_line_breaks_and_open_ranges(spark, tmp_path):
+    # An invented review sheet with a comment of two lines.
+    (tmp_path / "s").mkdir()
+    (tmp_path / "s" / "a.csv").write_text('fin,comments\n001,"two\nlines, ""quoted"""\n002,plain\n')
+    got = read_sheet_range(spark, str(tmp_path / "s"), "A1:B", ["fin", "comments"], ["string", "string"]).collect()
+    assert sorted((r.fin, r.comments, r.sheet_row) for r in got) == [("001", 'two\nlines, "quoted"', 2), ("002", "plain", 3)]
