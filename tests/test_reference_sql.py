@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortlens.jobs import build, derivations, ingest, reports
+from cohortlens.jobs import build, derivations, followup, ingest, reports
 from cohortlens.plans.sql import available, reference_sql
 from cohortlens.streaming.dosing import streaming_dose_summary
 from compare import diff_rows, duck
@@ -15,6 +15,7 @@ WRITES = {
     "streaming_dose_summary": streaming_dose_summary,
     "build_study_tables": build.build_study_tables,
     "ingest_extracts": ingest.ingest_extracts,
+    "cohort_attrition": followup.cohort_attrition,
     "dose_summary": derivations.dose_summary,
     "merge_annotations": derivations.merge_annotations,
     "patients_table": derivations.patients_table,
@@ -27,7 +28,7 @@ WRITES = {
 def job(name):
     if name in WRITES:
         return WRITES[name]
-    return getattr(derivations, name, None) or getattr(reports, name)
+    return getattr(derivations, name, None) or getattr(followup, name, None) or getattr(reports, name)
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
