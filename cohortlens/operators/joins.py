@@ -139,22 +139,3 @@ def pick_row(
     return df.groupBy(*keys).agg(
         *[pick(F.col(value), F.when(F.col(by) == F.lit(v), order)).alias(v) for v in values]
     )
-
-
-def phase_flags(events: DataFrame, spans: DataFrame, keys: list[str], ts: str, start: str, stop: str):
-    """Mark events as before the span (``ts <= start``) or after it (``ts > stop``)."""
-    return events.join(spans, on=keys, how="left").select(
-        "*",
-        (F.col(ts) <= F.col(start)).alias("before_span"),
-        (F.col(ts) > F.col(stop)).alias("after_span"),
-    )
-
-
-def assemble(spine: DataFrame, features: list[DataFrame], keys: list[str]) -> DataFrame:
-    """Left-join feature tables (each unique on ``keys``) onto a spine."""
-    return reduce(lambda acc, f: acc.join(f, on=keys, how="left"), features, spine)
-
-
-def full_join_fill(left: DataFrame, right: DataFrame, keys: list[str], defaults: dict) -> DataFrame:
-    """Full outer join, then fill missing values of the given columns."""
-    return left.join(right, on=keys, how="full").fillna(defaults)

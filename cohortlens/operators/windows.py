@@ -50,12 +50,6 @@ def rolling_change(
     )
 
 
-def first_row_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """The first whole row per key under ``order`` (include a tie-breaker)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
 def top_n_with_ties(df: DataFrame, keys: list[str], column: str, n: int) -> DataFrame:
     """Per group, rows whose count of strictly greater values is below ``n``.
 
@@ -69,28 +63,3 @@ def top_n_with_ties(df: DataFrame, keys: list[str], column: str, n: int) -> Data
         .where(F.col("_rank") <= n)
         .drop("_rank")
     )
-
-
-def share_of_total(df: DataFrame, column: str, name: str = "percent") -> DataFrame:
-    """``column / sum(column) * 100`` over the whole table (a scalar subquery)."""
-    total = df.select(F.sum(F.col(column))).scalar()
-    return df.withColumn(name, F.try_divide(F.col(column).cast("double"), total.cast("double")) * 100.0)
-
-
-def levels_by_frequency(df: DataFrame, column: str, name: str = "level_order") -> DataFrame:
-    """Order the levels of a small, aggregated table by falling count, then label."""
-    w = Window.orderBy(F.col("n").desc(), F.col(column).asc_nulls_last())
-    return df.withColumn(name, F.row_number().over(w))
-
-
-def levels_by_appearance(df: DataFrame, column: str, order: str, name: str = "level_order") -> DataFrame:
-    """Order levels by their first occurrence under ``order``."""
-    first = df.groupBy(column).agg(F.min(order).alias("_first"))
-    w = Window.orderBy("_first", F.col(column).asc_nulls_last())
-    return first.withColumn(name, F.row_number().over(w)).drop("_first")
-
-
-def levels_reversed(levels: DataFrame, name: str = "level_order") -> DataFrame:
-    """Reverse a level order."""
-    w = Window.orderBy(F.col(name).desc())
-    return levels.withColumn(name, F.row_number().over(w))

@@ -51,6 +51,14 @@ class Study:
         scratch_root(self.spark)
         return df.checkpoint(eager=True)
 
+    def _per_encounter(self, summary) -> DataFrame:
+        """A summary of the index doses per encounter.  Unless the cohort's doses are
+        there already, all doses are reduced first and then meet the cohort, so a
+        long stay's many doses are never joined."""
+        if self.staged or "doses" in self.__dict__:
+            return summary(self.doses)
+        return d.restrict_to_cohort(summary(d.all_index_doses(self.raw("meds"), self.cfg)), self.cohort)
+
     # -- cohort and exposure
     @cached_property
     def cohort(self) -> DataFrame:
@@ -62,11 +70,11 @@ class Study:
 
     @cached_property
     def spans(self) -> DataFrame:
-        return self._shared(d.exposure_span(self.doses))
+        return self._shared(self._per_encounter(d.exposure_span))
 
     @cached_property
     def dosing(self) -> DataFrame:
-        return d.dose_summary(self.doses)
+        return self._per_encounter(d.dose_summary)
 
     # -- drug signals
     @cached_property

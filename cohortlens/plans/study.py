@@ -101,11 +101,14 @@ def restrict_to_cohort(table: DataFrame, cohort: DataFrame) -> DataFrame:
     return table.join(cohort.select(KEY), on=KEY, how="left_semi")
 
 
+def all_index_doses(meds: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Every administration of an index drug, to whatever encounter."""
+    return index_drug_rows(meds, cfg).select(KEY, "med_ts", name_col("med", cfg).alias("med"), "med_dose", "seq")
+
+
 def index_doses(meds: DataFrame, cohort: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Every administration of an index drug to a cohort encounter, copies kept."""
-    return restrict_to_cohort(index_drug_rows(meds, cfg), cohort).select(
-        KEY, "med_ts", name_col("med", cfg).alias("med"), "med_dose", "seq"
-    )
+    return restrict_to_cohort(all_index_doses(meds, cfg), cohort)
 
 
 def exposure_span(doses: DataFrame) -> DataFrame:
@@ -150,7 +153,7 @@ def oral_supplement_flags(
         ~F.col("med_name").isin(list(cfg.index_drugs))
     )
     times = (
-        restrict_to_cohort(restrict_to_drugs(meds, oral, cfg), cohort)
+        restrict_to_drugs(meds, oral, cfg)
         .groupBy(KEY)
         .agg(F.min("med_ts").alias("first_oral"), F.max("med_ts").alias("last_oral"))
     )
@@ -173,14 +176,12 @@ def first_rescue_doses(
     the whole stay; ties go to the smallest ``seq``.  An earlier dose hides
     later ones."""
     names, classes = cfg.rescue_spec
-    rows = restrict_to_cohort(
-        restrict_to_drugs(meds.where(F.col("event_tag").isNull()), drug_set(med_classes, names, classes, cfg), cfg),
-        cohort,
-    )
+    rows = restrict_to_drugs(meds.where(F.col("event_tag").isNull()), drug_set(med_classes, names, classes, cfg), cfg)
     first = order_key("med_ts", "seq")
-    return rows.where(F.col("med_ts").isNotNull()).groupBy(KEY, "med").agg(
+    firsts = rows.where(F.col("med_ts").isNotNull()).groupBy(KEY, "med").agg(
         F.min("med_ts").alias("rescue_ts"), F.min_by("med_dose", first).alias("med_dose")
     )
+    return restrict_to_cohort(firsts, cohort)
 
 
 def _rescue_after_dose(rescue: DataFrame, doses: DataFrame, within, cfg: StudyConfig) -> DataFrame:
@@ -326,10 +327,9 @@ def _wide_labs(picked: DataFrame, prefix: str, cfg: StudyConfig) -> DataFrame:
 def admission_labs(clean: DataFrame, cohort: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """First result of each reported lab in the stay (even after ``t0``), wide,
     with transferrin saturation; ties go to the smallest ``seq``."""
-    rows = restrict_to_cohort(_reported(clean, cfg), cohort)
     names = [name for name, _ in cfg.reported_labs]
-    picked = pick_row(rows, [KEY], "lab_ts", "lab_result", F.col("seq"), "lab", names, earliest=True)
-    return _wide_labs(picked, "lab_admit", cfg)
+    picked = pick_row(_reported(clean, cfg), [KEY], "lab_ts", "lab_result", F.col("seq"), "lab", names, earliest=True)
+    return _wide_labs(restrict_to_cohort(picked, cohort), "lab_admit", cfg)
 
 
 def baseline_labs(clean: DataFrame, spans: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:

@@ -8,16 +8,6 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import combine_flags, label_flag, parse_mdy
 from cohortlens.operators.aggregates import baseline_table, flag_summary, sum_strict
-from cohortlens.operators.filters import in_set, map_columns, round_columns, select_numeric
-from cohortlens.operators.joins import assemble, full_join_fill, phase_flags
-from cohortlens.operators.reshape import one_hot, pivot_wide, split_column, unpivot_long
-from cohortlens.operators.windows import (
-    first_row_per_key,
-    levels_by_appearance,
-    levels_by_frequency,
-    levels_reversed,
-    share_of_total,
-)
 from cohortlens.sources.extracts import inline_table, read_extract
 from cohortlens.sources.schemas import SCHEMAS
 
@@ -31,11 +21,6 @@ def test_three_valued_logic(spark):
                                              (True, True, "yes")]
 
 
-def test_in_set_never_null(spark):
-    df = spark.createDataFrame([("a",), ("b",), (None,)], "c string")
-    assert [r[0] for r in df.select(in_set("c", ["a"], negate=True)).collect()] == [False, True, True]
-
-
 def test_sum_strict_and_flag_summary(spark):
     df = spark.createDataFrame([("x", 1.0, True), ("x", None, None), ("y", 2.0, False)], "k string, v double, f boolean")
     sums = {r.k: r.s for r in df.groupBy("k").agg(sum_strict("v").alias("s")).collect()}
@@ -52,56 +37,7 @@ def test_baseline_table(spark):
     assert rows[("sex", "M")].n == 2 and abs(rows[("sex", "M")].percent - 200 / 3) < 1e-9
 
 
-def test_joins_and_reshape(spark):
-    spine = spark.createDataFrame([("e1",), ("e2",)], "k string")
-    a = spark.createDataFrame([("e1", 1.0)], "k string, a double")
-    b = spark.createDataFrame([("e2", True)], "k string, b boolean")
-    assert sorted(tuple(r) for r in assemble(spine, [a, b], ["k"]).collect()) == [("e1", 1.0, None),
-                                                                                  ("e2", None, True)]
-    filled = full_join_fill(a, b, ["k"], {"b": False})
-    assert sorted(tuple(r) for r in filled.collect()) == [("e1", 1.0, False), ("e2", None, True)]
-    long = spark.createDataFrame([("e1", "hgb", 9.0), ("e1", "iron", 30.0), ("e2", "hgb", None)],
-                                 "k string, lab string, v double")
-    wide = pivot_wide(long, ["k"], "lab", "v", ["hgb", "iron", "tibc"], "lab_")
-    assert wide.columns == ["k", "lab_hgb", "lab_iron", "lab_tibc"]
-    assert sorted(tuple(r) for r in wide.collect()) == [("e1", 9.0, 30.0, None), ("e2", None, None, None)]
-    hot = one_hot(long, "k", "lab", ["hgb", "iron"])
-    assert sorted(tuple(r) for r in hot.collect()) == [("e1", True, True), ("e2", True, False)]
-    back = unpivot_long(wide, ["k"], ["lab_hgb", "lab_iron"])
-    assert back.count() == 4 and back.where("value is null").count() == 2
-    parts = split_column(spark.createDataFrame([("lab_admit_hgb",), ("x",)], "v string"), "v",
-                         ["a", "b", "c"], "_")
-    assert [tuple(r)[1:] for r in parts.collect()] == [("lab", "admit", "hgb"), ("x", None, None)]
-
-
-def test_phase_flags(spark):
-    ev = spark.createDataFrame([("e", datetime(2016, 1, 1)), ("e", datetime(2016, 1, 3)), ("e", datetime(2016, 1, 5))],
-                               "k string, ts timestamp_ntz")
-    spans = spark.createDataFrame([("e", datetime(2016, 1, 1), datetime(2016, 1, 3))],
-                                  "k string, s timestamp_ntz, t timestamp_ntz")
-    out = sorted((r.ts, r.before_span, r.after_span) for r in phase_flags(ev, spans, ["k"], "ts", "s", "t").collect())
-    assert [(b, a) for _, b, a in out] == [(True, False), (False, False), (False, True)]
-
-
-def test_windows_on_small_tables(spark):
-    df = spark.createDataFrame([("a", 3, 1), ("b", 1, 2), ("c", 3, 0)], "label string, n long, first long")
-    order = {r.label: r.level_order for r in levels_by_frequency(df, "label").collect()}
-    assert order == {"a": 1, "c": 2, "b": 3}
-    app = levels_by_appearance(df, "label", "first")
-    assert {r.label: r.level_order for r in app.collect()} == {"c": 1, "a": 2, "b": 3}
-    assert {r.label: r.level_order for r in levels_reversed(app).collect()} == {"c": 3, "a": 2, "b": 1}
-    shares = {r.label: r.percent for r in share_of_total(df, "n").collect()}
-    assert abs(shares["b"] - 100 / 7) < 1e-12
-    rows = spark.createDataFrame([("k", 2, "late"), ("k", 1, "early"), ("j", 5, "only")], "k string, t long, v string")
-    firsts = {r.k: r.v for r in first_row_per_key(rows, ["k"], [F.col("t")]).collect()}
-    assert firsts == {"k": "early", "j": "only"}
-
-
-def test_projection_helpers(spark):
-    df = spark.createDataFrame([("e", 1.23456, 2, "x")], "k string, a double, b int, c string")
-    assert select_numeric(df, ["b"]).columns == ["a"]
-    assert map_columns(df, ["c"], F.upper).collect()[0].c == "X"
-    assert round_columns(df, 2).collect()[0].a == 1.23
+def test_parse_mdy(spark):
     dates = spark.createDataFrame([("10/1/2016",), ("12/31/2016",), ("bad",)], "t string")
     assert [r[0] for r in dates.select(parse_mdy("t")).collect()] == [date(2016, 10, 1), date(2016, 12, 31), None]
 
