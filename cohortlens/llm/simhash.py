@@ -96,11 +96,19 @@ def close_prints(prints: DataFrame, max_bits: int, shard_rows: int) -> DataFrame
     share = F.pmod(F.xxhash64("print"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, wanted / max(1, total)))
     sample = np.array([r[0] for r in prints.where(share).collect()], np.int64).view(np.uint64)
     tree = Tree.fit(np.sort(sample), depth, max_bits)
+    # A dense cluster cannot be split by distance.  Its shard is dealt as pairs of groups instead.
+    groups = np.maximum(1, np.round(tree.shares * total / (2 * size))).astype(np.int64)
+    most = int(groups.max())
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = batch.column(0).to_numpy()
             at, shard = tree.shards(x.view(np.uint64))
+            parts = groups[shard]
+            other = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)  # 0, 1 .. parts - 1 for each
+            at, shard, parts = (np.repeat(v, parts) for v in (at, shard, parts))
+            own = (x.view(np.uint64)[at] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64) % parts
+            shard = (shard * most + np.minimum(own, other)) * most + np.maximum(own, other)
             yield pa.RecordBatch.from_arrays([pa.array(shard), pa.array(x[at])], names=["shard", "print"])
 
     def join(shard: pd.DataFrame) -> pd.DataFrame:
@@ -139,6 +147,7 @@ class Tree:
     bounds: np.ndarray
     depth: int
     radius: int
+    shares: np.ndarray  # of the sample, by node; 0 but for shards too dense to split by distance
 
     @classmethod
     def fit(cls, sample: np.ndarray, depth: int, radius: int) -> Tree:
@@ -157,7 +166,11 @@ class Tree:
                 continue
             bounds[node] = bound
             parts[2 * node + 1], parts[2 * node + 2] = part[distances <= bound], part[distances > bound]
-        return cls(points, bounds, depth, radius)
+        shares = np.zeros(2 * nodes + 1)
+        for node, part in parts.items():
+            if part.size >= 8 and _boundary(_distance(part, part[part.size // 2]), radius) is None:
+                shares[node] = part.size / sample.size
+        return cls(points, bounds, depth, radius, shares)
 
     def shards(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions in ``x`` and the shard that each goes to, one or more per position."""
