@@ -9,7 +9,7 @@ study is a different config, not different code.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 # The five intravenous iron products that define the index exposure.
 INDEX_DRUGS = (
@@ -101,6 +101,11 @@ class StudyConfig:
     # is midnight, so later times on the last day are out.
     discharge_start: datetime = datetime(2016, 10, 1)
     discharge_end: datetime = datetime(2016, 12, 31)
+    # True takes discharges at any time of the last day.
+    whole_end_day: bool = False
+    # Only these facilities, and only admissions on these dates (both included).
+    facilities: tuple[str, ...] | None = None
+    admitted: tuple[date, date] | None = None
 
     index_drugs: tuple[str, ...] = INDEX_DRUGS
     oral_classes: tuple[str, ...] = ("iron products",)
@@ -108,6 +113,8 @@ class StudyConfig:
     antihistamine_classes: tuple[str, ...] = ("H2 antagonists",)
     rescue_names: tuple[str, ...] = ("epinephrine",)
     rescue_classes: tuple[str, ...] = ("glucocorticoids",)
+    # False follows every single dose of a rescue drug, not just the first of the stay.
+    first_rescue_only: bool = True
     pressors: tuple[str, ...] = PRESSORS
 
     rash_window: timedelta = timedelta(hours=24)

@@ -3,7 +3,7 @@
 Every build writes a new *version* folder under the output folder:
 
     <output>/versions/<version>/_BUILD.json        what was asked for
-    <output>/versions/<version>/_stage/<name>      cohort, doses and spans
+    <output>/versions/<version>/_stage/<name>      what several tables are derived from
     <output>/versions/<version>/<table>.parquet    the analysis tables
     <output>/versions/<version>/review_list.csv    the chart-review export
     <output>/versions/<version>/_MANIFEST.json     written last: the tables
@@ -15,7 +15,8 @@ version without a manifest; :func:`build_study_tables` with ``resume=True``
 reuses the tables of that version that were committed (their folder holds
 ``_SUCCESS``), writes the rest into a new version and publishes it.
 
-The shared intermediate tables (cohort, index doses, exposure spans) are
+The shared intermediate tables (cohort, index doses, exposure spans, pressor
+records) are
 written and read back before the outputs are built.  That cuts the lineage
 (the outputs no longer recompute them, and a lost executor only repeats the
 step it was in) and lets a resumed build start from them.
@@ -37,7 +38,7 @@ from cohortlens.sources import files
 from cohortlens.sources.catalog import Catalog, table_path
 from cohortlens.sources.sinks import write_csv, write_table
 
-STAGES = ("cohort", "doses", "spans")
+STAGES = ("cohort", "doses", "spans", "pressor_records")
 # Output table -> Study attribute that defines it.
 OUTPUTS = (
     ("patients", "patients"),
@@ -82,12 +83,17 @@ def published_version(spark: SparkSession, output_dir: str) -> str | None:
     return None
 
 
-def current_tables(spark: SparkSession, output_dir: str) -> dict[str, str]:
-    """Table name -> path of the published build."""
+def current_manifest(spark: SparkSession, output_dir: str) -> dict:
+    """What the published build says of itself: paths of its tables and stages."""
     v = published_version(spark, output_dir)
     if v is None:
         raise FileNotFoundError(f"no published build under {output_dir}")
-    return files.read_json(spark, f"{output_dir}/versions/{v}/_MANIFEST.json")["tables"]
+    return files.read_json(spark, f"{output_dir}/versions/{v}/_MANIFEST.json")
+
+
+def current_tables(spark: SparkSession, output_dir: str) -> dict[str, str]:
+    """Table name -> path of the published build."""
+    return current_manifest(spark, output_dir)["tables"]
 
 
 def _stopped_version(spark: SparkSession, output_dir: str, fingerprint: str) -> str | None:
@@ -149,9 +155,10 @@ def build_study_tables(
         return f"{base}/{path_name}"
 
     study = Study(spark, source_dir, cfg, catalog=catalog)
+    stages: dict[str, str] = {}
     for stage in STAGES:
-        p = reuse_or_write(f"_stage/{stage}", f"_stage/{stage}",
-                           lambda target, s=stage: write_table(getattr(study, s), target))
+        p = stages[stage] = reuse_or_write(f"_stage/{stage}", f"_stage/{stage}",
+                                           lambda target, s=stage: write_table(getattr(study, s), target))
         study.replace(stage, spark.read.parquet(p))
 
     # Build every output plan first (plain Python), then write them as
@@ -166,7 +173,7 @@ def build_study_tables(
                                                 lambda target: write_csv(review, target))
     paths.update(run_all(tasks, max_jobs))
 
-    files.write_json(spark, f"{base}/_MANIFEST.json", {"tables": paths, "actions": actions})
+    files.write_json(spark, f"{base}/_MANIFEST.json", {"tables": paths, "stages": stages, "actions": actions})
     return table_counts(spark, paths)
 
 

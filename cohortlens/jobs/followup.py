@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.config import DEFAULT, StudyConfig
 from cohortlens.jobs.publish import publish_table, published_or_default
 from cohortlens.plans import followup, reports
+from cohortlens.plans import study as d
 from cohortlens.plans.runner import Study
 
 
@@ -52,3 +55,27 @@ def committee_figures(spark: SparkSession, source_dir: str, display_names: dict[
     return followup.committee_figures(
         reports.peer_utilization(study.raw("peer_totals")), reports.peer_duration(study.raw("peer_totals")),
         reports.peer_top5_lines(study.raw("peer_service")), reports.regrouped_indications(study.indications), display_names)
+
+
+def safety_sensitivity(spark: SparkSession, source_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Safety rates with and without discharges later on the study's last day, and after
+    the first or after every dose of a rescue drug."""
+    study = Study(spark, source_dir, replace(cfg, whole_end_day=True), staged=True)
+    every = d.first_rescue_doses(study.raw("meds"), study.raw("med_classes"), study.cohort, replace(study.cfg, first_rescue_only=False))
+    usual = study.cohort.select(d.KEY, d.discharged_in_study(cfg).alias("usual"))
+    return followup.safety_sensitivity(usual.join(study.raw("demographics"), d.KEY, "left_semi"), {
+        "rash_med": study.rash, "rescue_med": study.rescue, "sbp_drop": study.sbp_drop, "intubated": study.intubation,
+        "rash_med_every": d.rash_signal(every, study.doses, study.raw("med_classes"), study.cfg),
+        "rescue_med_every": d.rescue_signal(every, study.doses, study.cfg)})
+
+
+def signals_before_and_after(spark: SparkSession, source_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Encounters with reaction signs just before and just after the first IV iron dose."""
+    study = Study(spark, source_dir, cfg, staged=True)
+    rescue = d.single_rescue_doses(study.raw("meds"), study.raw("med_classes"), cfg)
+    low = d.systolic_readings(study.raw("vitals"), cfg).where(F.col("vital_result") < cfg.sbp_after_below)
+    return followup.signals_before_and_after(study.cohort.join(study.spans, d.KEY), {
+        "antihistamine": (d.antihistamine_doses(rescue, study.raw("med_classes"), cfg), "med_ts", cfg.rash_window),
+        "rescue": (rescue, "med_ts", cfg.rescue_window),
+        "low_pressure": (low, "vital_ts", cfg.rescue_window),
+        "ventilation": (study.vent_episodes, "vent_start", cfg.intubation_window)}, cfg)

@@ -49,11 +49,12 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def ingest_extracts(spark: SparkSession, source_dir: str, output_dir: str | None = None,
-                    tables=EXTRACTS, max_jobs: int = 4) -> DataFrame:
-    """Ingest every extract; return per table rows read, written and quarantined."""
+                    tables=EXTRACTS, max_jobs: int = 4, catalog: Catalog | None = None) -> DataFrame:
+    """Ingest every extract; return per table rows read, written and quarantined.
+    ``catalog`` reads them from elsewhere, for instance from delivered CSV files."""
     output_dir = output_dir or files.default_output(spark, "ingest", source_dir)
     base = f"{output_dir}/versions/{files.new_version_name()}"
-    cat = Catalog(spark, source_dir)
+    cat = catalog or Catalog(spark, source_dir)
 
     kept = {t: table_path(base, t, CONFORMED_LAYOUT) for t in tables}
     rejected = {t: f"{base}/{t}.parquet/ingest_status=quarantined" for t in tables}

@@ -151,9 +151,9 @@ def dose_count_histogram(spark: SparkSession, source_dir: str, product: str = "i
     return r.dose_histogram(Study(spark, source_dir).dosing, "num_doses", 1.0, product)
 
 
-def safety_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+def safety_rates(spark: SparkSession, source_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Count and percent per safety flag, in report order."""
-    return r.safety_rates(Study(spark, source_dir, staged=True).safety)
+    return r.safety_rates(Study(spark, source_dir, cfg, staged=True).safety)
 
 
 def safety_rates_by_product(spark: SparkSession, source_dir: str) -> DataFrame:

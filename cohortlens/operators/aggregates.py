@@ -310,3 +310,34 @@ def baseline_table(df: DataFrame, continuous: list[str], categorical: list[str])
         null_d.alias("sd"),
     )
     return head.unionByName(cat)
+
+
+def row_changes(before: DataFrame, after: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """One row on how a table changed: ``rows_before``, ``rows_after``, and ``rows_added``
+    and ``rows_removed``, the rows that only one state has.
+
+    Of a row that is more frequent in one state the surplus counts.  Nulls are equal.
+    Rows that differ only in doubles, by no more than ``tolerance`` of their size, are equal:
+    a sum may come out differently when it is taken again.  That holds for tables whose
+    other columns identify a row.
+    """
+    doubles = [f.name for f in before.schema.fields if f.dataType.typeName() == "double"]
+    others = [c for c in before.columns if c not in doubles]
+    states = before.select("*", F.lit(1).alias("_b"), F.lit(0).alias("_a")).union(after.select(*before.columns, F.lit(0), F.lit(1)))
+    rows = states.groupBy(*before.columns).agg(F.sum("_b").alias("_b"), F.sum("_a").alias("_a"))
+
+    more = lambda x, y: F.greatest(x - y, F.lit(0))
+    b, a = F.col("_b"), F.col("_a")
+    near = F.lit(True)
+    for c in doubles:
+        changed = F.when(a != b, F.col(c))
+        low, high = F.min(changed), F.max(changed)
+        near = near & F.coalesce((low == high) | (high - low <= F.greatest(F.abs(low), F.abs(high)) * tolerance), F.lit(True))
+    alike = rows.groupBy(*others, *[F.col(c).isNull().alias(f"_null_{c}") for c in doubles]).agg(
+        F.sum("_b").alias("_b"), F.sum("_a").alias("_a"), F.sum(more(a, b)).alias("_added"), F.sum(more(b, a)).alias("_removed"),
+        (near if doubles else F.first(near)).alias("_near"))
+    total = lambda c, name: F.coalesce(F.sum(c), F.lit(0)).alias(name)
+    return alike.agg(
+        total("_b", "rows_before"), total("_a", "rows_after"),
+        total(F.when(F.col("_near"), more(a, b)).otherwise(F.col("_added")), "rows_added"),
+        total(F.when(F.col("_near"), more(b, a)).otherwise(F.col("_removed")), "rows_removed"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.time import epoch_micros, micros, order_key, shift_time, time_bucket
 
 _BUCKET = "_time_bucket"
+_SHARE = "_key_share"
 DEFAULT_BUCKET = timedelta(days=1)
 
 
@@ -88,6 +89,18 @@ def events_during(
     return ev.join(iv, on=[*keys, _BUCKET], how="inner").where(cond).drop(_BUCKET)
 
 
+def join_spread(rows: DataFrame, lookup: DataFrame, keys: list[str], by: str, how: str = "inner", shares: int = 16) -> DataFrame:
+    """Join a table of many rows per key with one of few.
+
+    The rows of a key are dealt to ``shares`` by their value of ``by``, and the
+    lookup is repeated for each share, so that one key with very many rows is
+    joined in several tasks whatever follows the join.
+    """
+    dealt = rows.withColumn(_SHARE, F.pmod(F.hash(by), F.lit(shares)))
+    repeated = lookup.withColumn(_SHARE, F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    return dealt.join(repeated, on=[*keys, _SHARE], how=how).drop(_SHARE)
+
+
 def latest_at_or_before(
     events: DataFrame,
     anchors: DataFrame,
@@ -108,10 +121,11 @@ def latest_at_or_before(
     of the winning row is kept.  With ``by`` and ``values`` the lookup is done
     per category in one aggregation and returned wide, one column per value.
 
-    The anchors hold one row per key, so the join is a lookup; the aggregation
-    is partial (map-side) and needs no sort.
+    The anchors hold one row per key, so the join is a lookup, spread over
+    several tasks for a key with many events; the aggregation is partial
+    (map-side) and needs no sort.
     """
-    joined = events.join(anchors, on=keys, how="inner").where(F.col(event_ts) <= F.col(anchor_ts))
+    joined = join_spread(events, anchors, keys, event_ts).where(F.col(event_ts) <= F.col(anchor_ts))
     return pick_row(joined, keys, event_ts, value, tie, by, values, earliest)
 
 

@@ -3,15 +3,17 @@ left out and why, and what the chart review still lacks."""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.config import DEFAULT, StudyConfig
-from cohortlens.functions import hours_between, order_key, recode_chain
+from cohortlens.config import DEFAULT, SAFETY_FLAGS, StudyConfig
+from cohortlens.functions import hours_between, order_key, ratio, recode_chain, shift_time
 from cohortlens.operators.aggregates import percent, sum_strict
-from cohortlens.plans.study import KEY, index_drug_rows, name_col
+from cohortlens.operators.joins import events_in_window, join_spread
+from cohortlens.plans.study import KEY, admitted_within, at_facility, discharged_in_study, index_drug_rows, name_col
 
 FACILITIES = ("main campus", "north campus", "heart hospital", "rehab center")
 
@@ -39,14 +41,14 @@ def doses_per_hospital_day(doses: DataFrame, cohort: DataFrame) -> DataFrame:
 def hgb_response(clean: DataFrame, doses: DataFrame, spans: DataFrame, blood: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Last haemoglobin up to the first IV iron dose against the last one after it, with
     the iron given until then and whether red cells were given in between."""
-    results = clean.where((F.col("lab") == "hgb") & F.col("lab_result").isNotNull()).join(spans.select(KEY, "iron_start"), KEY)
+    results = join_spread(clean.where((F.col("lab") == "hgb") & F.col("lab_result").isNotNull()), spans.select(KEY, "iron_start"), [KEY], "lab_ts")
     early, late = F.col("lab_ts") <= F.col("iron_start"), F.col("lab_ts") > F.col("iron_start")
     at = order_key("lab_ts", "seq")
     pairs = results.groupBy(KEY).agg(
         F.max_by("lab_result", F.when(early, at)).alias("hgb_before"), F.max_by("lab_result", F.when(late, at)).alias("hgb_after"),
         F.max(F.when(early, F.col("lab_ts"))).alias("_from"), F.max(F.when(late, F.col("lab_ts"))).alias("_to"),
     ).where("_from is not null and _to is not null")
-    iron = doses.join(pairs.select(KEY, "_to"), KEY).where("med_ts <= _to").groupBy(KEY).agg(sum_strict("med_dose").alias("iron_mg"))
+    iron = join_spread(doses, pairs.select(KEY, "_to"), [KEY], "med_ts").where("med_ts <= _to").groupBy(KEY).agg(sum_strict("med_dose").alias("iron_mg"))
     cells = (blood.where(name_col("blood_prod", cfg) == "prbc").join(pairs.select(KEY, "_from", "_to"), KEY)
              .where("blood_ts > _from and blood_ts <= _to").select(KEY, F.lit(True).alias("_cells")).distinct())
     return pairs.join(iron, KEY, "left").join(cells, KEY, "left").select(
@@ -59,10 +61,10 @@ def criteria(patients: DataFrame, meds: DataFrame, demographics: DataFrame, cfg:
     """All admissions with one boolean column per study criterion, and the names of these
     columns in the order in which they apply."""
     tests = {
-        "facility": F.lower(F.trim("facility")).isin([f.strip().lower() for f in facilities]),
-        "admission": F.to_date("admit_ts").between(*map(F.lit, admitted)),
+        "facility": at_facility(facilities),
+        "admission": admitted_within(admitted),
         "index_drug": F.col("_treated"),
-        "discharge": F.col("discharge_ts").between(F.lit(cfg.discharge_start).cast("timestamp_ntz"), F.lit(cfg.discharge_end).cast("timestamp_ntz")),
+        "discharge": discharged_in_study(cfg),
         "demographics": F.col("_described"),
     }
     known = (patients.join(index_drug_rows(meds, cfg).select(KEY).distinct().withColumn("_treated", F.lit(True)), KEY, "left")
@@ -119,3 +121,59 @@ def committee_figures(utilization: DataFrame, duration: DataFrame, lines: DataFr
             .union(bars(lines, "service_lines", [F.col("position").desc()], F.col("service_line"), "percent_cases", no, none))
             .union(bars(indications, "indications", [F.col("new_indication").isNull(), F.col("percent").desc(), F.col("new_indication")],
                         F.col("new_indication"), "percent", F.col("no_indication"), none)))
+
+
+def safety_sensitivity(spine: DataFrame, signals: dict[str, DataFrame]) -> DataFrame:
+    """Safety rates under both readings of two study rules, and how far each is from the
+    study's own rates.
+
+    ``spine`` holds the study patients of the longer discharge window, with ``usual``
+    telling which of them the shorter one has too.  ``signals`` names the signal rows:
+    ``sbp_drop``, ``intubated``, and ``rash_med`` and ``rescue_med`` after the first dose of
+    each rescue drug; with the suffix ``_every``, after any dose.  An encounter's signals
+    do not depend on the window, so each is found once for all combinations.
+    """
+    rows = [df.select(KEY, F.lit(name).alias("signal")) for name, df in signals.items()]
+    found = reduce(DataFrame.union, rows).groupBy(KEY).agg(*[F.bool_or(F.col("signal") == name).alias(name) for name in signals])
+    flags = spine.join(found, KEY, "left").select("usual", *[F.coalesce(name, F.lit(False)).alias(name) for name in signals])
+
+    counts, lines = [], []
+    for whole_day in (False, True):
+        counted = F.lit(True) if whole_day else F.col("usual")
+        counts.append(F.count_if(counted).alias(f"total_{whole_day}"))
+        for every in (False, True):
+            drugs = {f: F.col(f"{f}_every" if every else f) for f in ("rash_med", "rescue_med")}
+            shown = drugs | {f: F.col(f) for f in ("sbp_drop", "intubated")}
+            shown["anaphylaxis"] = shown["rescue_med"] | shown["sbp_drop"] | shown["intubated"]
+            for flag in SAFETY_FLAGS:
+                n, total = f"{flag}_{whole_day}_{every}", f"total_{whole_day}"
+                counts.append(F.count_if(counted & shown[flag]).alias(n))
+                share, usual = percent(F.col(n), F.col(total)), percent(F.col(f"{flag}_False_False"), F.col("total_False"))
+                lines.append(F.struct(
+                    F.lit(whole_day).alias("whole_end_day"), F.lit(every).alias("every_rescue_dose"), F.lit(flag).alias("flag"),
+                    F.col(n).alias("n"), F.col(total).alias("total"), share.alias("percent"), (share - usual).alias("difference")))
+    return flags.agg(*counts).select(F.inline(F.array(*lines)))
+
+
+def signals_before_and_after(stays: DataFrame, events: dict[str, tuple[DataFrame, str, timedelta]], cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Reaction signs just after an encounter's first IV iron dose against those just before.
+
+    ``stays`` has ``admit_ts``, ``discharge_ts`` and ``iron_start`` per encounter.  ``events``
+    gives each signal's rows, their time column and the width of both windows; the dose
+    time itself belongs to the later one.  Only encounters in house for both windows count.
+    """
+    start, no = F.col("iron_start"), F.lit(False)
+    sides = []
+    for signal, (rows, ts, width) in events.items():
+        whole = stays.where((F.col("admit_ts") <= shift_time("iron_start", -width)) & (F.col("discharge_ts") >= shift_time("iron_start", width)))
+        pairs = events_in_window(rows.select(KEY, ts), whole.select(KEY, "iron_start"), [KEY], ts, "iron_start", width, width, cfg.time_bucket)
+        name = F.lit(signal).alias("signal")
+        sides += [whole.select(name, KEY, no.alias("before"), no.alias("after")), pairs.select(name, KEY, F.col(ts) < start, F.col(ts) >= start)]
+    per = reduce(DataFrame.union, sides).groupBy("signal", KEY).agg(F.bool_or("before").alias("before"), F.bool_or("after").alias("after"))
+
+    before, after = F.col("before"), F.col("after")
+    parts = {"encounters": F.lit(True), "before_only": before & ~after, "after_only": after & ~before, "both_sides": before & after, "neither": ~before & ~after}
+    counts = per.agg(*[F.count_if((F.col("signal") == s) & test).alias(f"{s}_{part}") for s in events for part, test in parts.items()])
+    lines = [F.struct(F.lit(s).alias("signal"), *[F.col(f"{s}_{part}").alias(part) for part in parts],
+                      ratio(f"{s}_after_only", f"{s}_before_only").alias("ratio")) for s in events]
+    return counts.select(F.inline(F.array(*lines)))

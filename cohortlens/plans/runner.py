@@ -177,6 +177,11 @@ class Study:
     def safety(self) -> DataFrame:
         return d.safety_table(self.patients, self.signal_counts)
 
+    @cached_property
+    def analysis(self) -> DataFrame:
+        self.replace("patients", self._shared(self.patients))  # the other three are built on it
+        return d.analysis_table(self.patients, self.labs, self.therapy, self.safety)
+
     @cached_property
     def safety_match(self) -> DataFrame:
         return d.safety_table(self.patients, self.signal_counts, grain="match")

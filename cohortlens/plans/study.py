@@ -8,7 +8,9 @@ its last.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime, time, timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT, StudyConfig
@@ -28,6 +30,7 @@ from cohortlens.operators.joins import (
     events_before,
     events_during,
     events_in_window,
+    join_spread,
     latest_at_or_before,
     pick_row,
 )
@@ -82,15 +85,37 @@ def index_drug_rows(meds: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     return meds.where(name_col("med", cfg).isin(list(cfg.index_drugs)))
 
 
-def select_cohort(patients: DataFrame, meds: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Encounters discharged in the study window that received an index drug.
+def discharged_in_study(cfg: StudyConfig = DEFAULT) -> Column:
+    """Whether ``discharge_ts`` lies in the study window, which is closed at both ends.
+    Its end is midnight, so later times on the last day are out unless
+    ``whole_end_day`` is set."""
+    at = F.col("discharge_ts")
+    if cfg.whole_end_day:
+        return (at >= ntz(cfg.discharge_start)) & (at < ntz(datetime.combine(cfg.discharge_end, time()) + timedelta(days=1)))
+    return at.between(ntz(cfg.discharge_start), ntz(cfg.discharge_end))
+
+
+def at_facility(facilities) -> Column:
+    return norm_name("facility").isin([f.strip().lower() for f in facilities])
+
 
-    The window is closed at both ends; its end is midnight, so later times on
-    the last day are out.  A null discharge time is out.
+def admitted_within(dates) -> Column:
+    return F.to_date("admit_ts").between(*map(F.lit, dates))
+
+
+def select_cohort(patients: DataFrame, meds: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Encounters discharged in the study window that received an index drug, at the
+    configured facilities and admission dates if there are any.  A null discharge
+    time is out.
     """
     treated = index_drug_rows(meds, cfg).select(KEY).distinct()
+    wanted = discharged_in_study(cfg)
+    if cfg.facilities is not None:
+        wanted = wanted & at_facility(cfg.facilities)
+    if cfg.admitted is not None:
+        wanted = wanted & admitted_within(cfg.admitted)
     return (
-        patients.where(F.col("discharge_ts").between(ntz(cfg.discharge_start), ntz(cfg.discharge_end)))
+        patients.where(wanted)
         .join(treated, on=KEY, how="left_semi")
         .select(KEY, "fin", "admit_ts", "discharge_ts", "facility")
     )
@@ -108,7 +133,7 @@ def all_index_doses(meds: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
 
 def index_doses(meds: DataFrame, cohort: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Every administration of an index drug to a cohort encounter, copies kept."""
-    return restrict_to_cohort(all_index_doses(meds, cfg), cohort)
+    return join_spread(all_index_doses(meds, cfg), cohort.select(KEY), [KEY], "med_ts", "left_semi")
 
 
 def exposure_span(doses: DataFrame) -> DataFrame:
@@ -169,16 +194,31 @@ def oral_supplement_flags(
     )
 
 
+def single_rescue_doses(meds: DataFrame, med_classes: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Every single dose (no event tag) of a rescue drug, to whatever encounter."""
+    names, classes = cfg.rescue_spec
+    single = meds.where(F.col("event_tag").isNull() & F.col("med_ts").isNotNull())
+    return restrict_to_drugs(single, drug_set(med_classes, names, classes, cfg), cfg)
+
+
+def antihistamine_doses(doses: DataFrame, med_classes: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Those of some doses whose drug (``med``) is an antihistamine."""
+    names, classes = cfg.antihistamine_spec
+    return restrict_to_drugs(doses, drug_set(med_classes, names, classes, cfg), cfg)
+
+
 def first_rescue_doses(
     meds: DataFrame, med_classes: DataFrame, cohort: DataFrame, cfg: StudyConfig = DEFAULT
 ) -> DataFrame:
     """First single dose (no event tag) of each rescue drug per encounter, over
     the whole stay; ties go to the smallest ``seq``.  An earlier dose hides
-    later ones."""
-    names, classes = cfg.rescue_spec
-    rows = restrict_to_drugs(meds.where(F.col("event_tag").isNull()), drug_set(med_classes, names, classes, cfg), cfg)
+    later ones, unless ``first_rescue_only`` is off: then every dose is returned."""
+    rows = single_rescue_doses(meds, med_classes, cfg)
+    if not cfg.first_rescue_only:
+        every = rows.select(KEY, "med", F.col("med_ts").alias("rescue_ts"), "med_dose")
+        return join_spread(every, cohort.select(KEY), [KEY], "rescue_ts", "left_semi")
     first = order_key("med_ts", "seq")
-    firsts = rows.where(F.col("med_ts").isNotNull()).groupBy(KEY, "med").agg(
+    firsts = rows.groupBy(KEY, "med").agg(
         F.min("med_ts").alias("rescue_ts"), F.min_by("med_dose", first).alias("med_dose")
     )
     return restrict_to_cohort(firsts, cohort)
@@ -197,11 +237,7 @@ def rash_signal(
     """First antihistamine doses within ``rash_window`` after an index dose.
 
     One row per (rescue row, dose row) pair, so repeated dose rows repeat."""
-    names, classes = cfg.antihistamine_spec
-    antihistamines = rescue.join(
-        drug_set(med_classes, names, classes, cfg).withColumnRenamed("med_name", "med"), on="med", how="left_semi"
-    )
-    return _rescue_after_dose(antihistamines, doses, cfg.rash_window, cfg)
+    return _rescue_after_dose(antihistamine_doses(rescue, med_classes, cfg), doses, cfg.rash_window, cfg)
 
 
 def rescue_signal(rescue: DataFrame, doses: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -528,3 +564,8 @@ def safety_table(
         .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size)))
         .select(*cols)
     )
+
+
+def analysis_table(patients: DataFrame, labs: DataFrame, therapy: DataFrame, safety: DataFrame) -> DataFrame:
+    """The four analysis tables side by side, one row per study patient."""
+    return patients.join(labs, KEY).join(therapy, KEY).join(safety, KEY)

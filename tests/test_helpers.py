@@ -52,8 +52,8 @@ def test_read_extract_and_inline(spark, tmp_path):
     )
     (folder / "other.csv").write_text("x\n1\n")
     df = read_extract(spark, str(folder), "labs_*.csv", SCHEMAS["labs"],
-                      {"Encounter": "encounter_id", "Collected": "lab_ts", "Test": "lab", "Result": "lab_result",
-                       "Seq": "seq"})
+                      {"encounter_id": "Encounter", "lab_ts": "Collected", "lab": "Test", "lab_result": "Result",
+                       "seq": "Seq"})
     rows = sorted(tuple(r) for r in df.collect())
     assert rows == [("000123", datetime(2016, 10, 1, 8), "HGB ", "9.1", 7), ("000124", None, "iron", "n/a", 8)]
     t = inline_table(spark, name=["epinephrine", "dopamine"], type="med", group="cont")

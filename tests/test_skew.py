@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.operators.episodes import infusion_runs
-from cohortlens.operators.joins import events_in_window
+from cohortlens.operators.joins import events_in_window, join_spread, latest_at_or_before
 from cohortlens.operators.sequences import neighbors
 from cohortlens.operators.windows import rolling_change
 
@@ -80,3 +80,24 @@ def test_infusion_runs_spread_hot_key(uncoalesced):
     out = infusion_runs(df, ["k"], "ts", "seq", "rate", timedelta(hours=24), timedelta(days=1))
     assert hot_partitions(out, "run_id") > 4
     assert out.count() == df.count()
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi"])
+def test_lookup_join_spreads_hot_key(uncoalesced, how):
+    df = uncoalesced.createDataFrame(hot_rows(), "k string, ts timestamp_ntz, v double, seq long")
+    some = df.where("k in ('hot', 'k1', 'k2')")
+    out = join_spread(df, some.select("k").distinct(), ["k"], "ts", how)
+    assert hot_partitions(out, "v") > 4
+    assert sorted(map(tuple, out.select(*df.columns).collect())) == sorted(map(tuple, some.collect()))
+
+
+def test_latest_row_of_a_hot_key(uncoalesced):
+    df = uncoalesced.createDataFrame(hot_rows(), "k string, ts timestamp_ntz, v double, seq long")
+    at = T0 + timedelta(days=20)
+    anchors = df.select("k").distinct().withColumn("at", F.lit(at).cast("timestamp_ntz"))
+    got = dict(latest_at_or_before(df, anchors, ["k"], "ts", "at", "v", F.col("seq")).collect())
+    latest = {}
+    for k, ts, v, seq in hot_rows():
+        if ts <= at:
+            latest[k] = max(latest.get(k, (ts, seq, v)), (ts, seq, v))
+    assert got == {k: row[2] for k, row in latest.items()}
