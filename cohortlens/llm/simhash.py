@@ -27,6 +27,9 @@ SEED = 42
 #: Parts of a shard up to this size are compared outright.
 LEAF = 256
 
+#: Sampled fingerprints that stand for a full shard.
+SAMPLE = 64
+
 #: Shingles hashed at once, which bounds the memory that a long text takes.
 CHUNK = 1 << 17
 
@@ -53,7 +56,7 @@ def fingerprint(text: str | None, words: int = 3) -> int:
 
 
 def simhash_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3,
-                       max_bits: int = 2, shard_rows: int = 2048) -> DataFrame:
+                       max_bits: int = 2, shard_rows: int = 8192) -> DataFrame:
     """One row per row of ``docs``: ``id_col``, ``fingerprint`` (16 hex digits) and
     ``component_id``, the smallest id reachable through fingerprints that differ
     in at most ``max_bits`` bits.
@@ -91,11 +94,10 @@ def close_prints(prints: DataFrame, max_bits: int, shard_rows: int) -> DataFrame
     at ``max_bits`` bits or fewer would: each shard returns a spanning forest."""
     total = prints.count()
     size = max(shard_rows, int(total**0.5))
-    depth = max(0, int(np.ceil(np.log2(max(1, total) / size))))
-    wanted = 32 << depth  # sampled fingerprints: 32 for each shard
+    wanted = SAMPLE * -(-total // size)
     share = F.pmod(F.xxhash64("print"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, wanted / max(1, total)))
     sample = np.array([r[0] for r in prints.where(share).collect()], np.int64).view(np.uint64)
-    tree = Tree.fit(np.sort(sample), depth, max_bits)
+    tree = Tree.fit(np.sort(sample), SAMPLE, max_bits)
     # A dense cluster cannot be split by distance.  Its shard is dealt as pairs of groups instead.
     groups = np.maximum(1, np.round(tree.shares * total / (2 * size))).astype(np.int64)
     most = int(groups.max())
@@ -127,60 +129,61 @@ def _distance(x: np.ndarray, y) -> np.ndarray:
 
 def _boundary(distances: np.ndarray, radius: int) -> int | None:
     """The distance at which to split: few fingerprints near it for an even split.
-    None if most would go to both sides, so that splitting gains nothing."""
+    None if most would go to both sides, or nearly all to one, so that splitting
+    gains nothing."""
     counts = np.bincount(distances, minlength=65) / distances.size
     inner = np.cumsum(counts)
     both = inner - np.r_[np.zeros(radius), inner[:-radius]] if radius else np.zeros(65)
     share = np.clip(inner, 1e-9, 1 - 1e-9)
     gain = -(share * np.log(share) + (1 - share) * np.log(1 - share))
-    cost = np.where((inner >= 0.1) & (inner <= 0.9) & (both < 0.5), np.log1p(both) / gain, np.inf)
+    cost = np.where((inner - both >= 0.1) & (inner <= 0.9) & (both < 0.5), np.log1p(both) / gain, np.inf)
     best = int(np.argmin(cost))
     return best if np.isfinite(cost[best]) else None
 
 
 @dataclass
 class Tree:
-    """Vantage points of a complete binary tree, by level; node i has the children
-    2i+1 (distance at most the node's boundary) and 2i+2 (the rest)."""
+    """Vantage points by node.  A node has the children ``near`` (distance at most its
+    boundary) and ``near + 1`` (the rest), or is a shard if ``near`` is -1."""
 
     points: np.ndarray
     bounds: np.ndarray
-    depth: int
+    near: np.ndarray
     radius: int
     shares: np.ndarray  # of the sample, by node; 0 but for shards too dense to split by distance
 
     @classmethod
-    def fit(cls, sample: np.ndarray, depth: int, radius: int) -> Tree:
-        nodes = (1 << depth) - 1
-        points, bounds = np.zeros(nodes, np.uint64), np.full(nodes, 64)
-        parts = {0: sample}
-        for node in range(nodes):
-            part = parts.pop(node, sample[:0])
-            if part.size < 8:
+    def fit(cls, sample: np.ndarray, most: int, radius: int) -> Tree:
+        """Split wherever more than ``most`` sampled fingerprints fall, counting those
+        that go to both sides, so that crowded regions get deeper branches."""
+        nodes, parts = [], [sample]
+        while len(nodes) < len(parts):
+            part, parts[len(nodes)] = parts[len(nodes)], sample[:0]
+            if part.size <= most:
+                nodes.append((0, 0, -1, 0.0))
                 continue
-            points[node] = part[part.size // 2]
-            distances = _distance(part, points[node])
+            point = part[part.size // 2]
+            distances = _distance(part, point)
             bound = _boundary(distances, radius)
             if bound is None:
-                parts[2 * node + 1] = part
+                nodes.append((0, 0, -1, part.size / sample.size))
                 continue
-            bounds[node] = bound
-            parts[2 * node + 1], parts[2 * node + 2] = part[distances <= bound], part[distances > bound]
-        shares = np.zeros(2 * nodes + 1)
-        for node, part in parts.items():
-            if part.size >= 8 and _boundary(_distance(part, part[part.size // 2]), radius) is None:
-                shares[node] = part.size / sample.size
-        return cls(points, bounds, depth, radius, shares)
+            nodes.append((point, bound, len(parts), 0.0))
+            parts += [part[distances <= bound], part[distances.astype(int) > bound - radius]]
+        points, bounds, near, shares = zip(*nodes)
+        return cls(np.array(points, np.uint64), np.array(bounds), np.array(near), radius, np.array(shares))
 
     def shards(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions in ``x`` and the shard that each goes to, one or more per position."""
-        at, node = np.arange(x.size), np.zeros(x.size, np.int64)
-        for _ in range(self.depth):
+        at, node, done = np.arange(x.size), np.zeros(x.size, np.int64), []
+        while at.size:
+            leaf = self.near[node] < 0
+            done.append((at[leaf], node[leaf]))
+            at, node = at[~leaf], node[~leaf]
             distance = _distance(x[at], self.points[node]).astype(np.int64)
             near, far = distance <= self.bounds[node], distance > self.bounds[node] - self.radius
-            far &= self.bounds[node] < 64
-            at, node = np.r_[at[near], at[far]], np.r_[2 * node[near] + 1, 2 * node[far] + 2]
-        return at, node
+            at, node = np.r_[at[near], at[far]], np.r_[self.near[node[near]], self.near[node[far]] + 1]
+        return tuple(np.concatenate(d) for d in zip(*done)) if done else (at, node)
 
 
 def close_pairs(x: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
