@@ -101,12 +101,16 @@ def test_vantage_point_search_finds_every_close_pair():
     assert all(together[i] & together[j] for i, j in want)
 
 
-def test_a_crowded_region_is_split_into_more_shards():
+def test_a_crowded_region_is_split_or_marked():
     rng = np.random.default_rng(3)
     flips = np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 64, (20_000, 6)).astype(np.uint64), axis=1)
     x = np.unique(np.r_[rng.integers(0, 1 << 63, 10_000).astype(np.uint64), np.uint64(12345) ^ flips])  # two thirds near one point
-    at, shard = simhash.Tree.fit(np.sort(rng.choice(x, 1000, replace=False)), 64, 2).shards(x)
-    assert set(at) == set(range(x.size)) and np.bincount(shard).max() < x.size / 8
+    tree = simhash.Tree.fit(np.sort(rng.choice(x, 1000, replace=False)), 64, 2)
+    at, shard = tree.shards(x)
+    rows = np.bincount(shard, minlength=tree.shares.size)
+    assert set(at) == set(range(x.size)) and np.count_nonzero(rows) > 8
+    # What distance cannot split is marked, and then dealt as pairs of groups.
+    assert rows[tree.shares == 0].max() < x.size / 8
 
 
 def test_embedding_components_equal_brute_force(spark):
