@@ -39,19 +39,24 @@ def embedding_components(vectors: DataFrame, id_col: str = "vec_id", vector_col:
 
     Null, empty and zero vectors, and those with a null or non-finite component,
     link with nothing, nor do vectors of different lengths.  Equal vectors are
-    compared once and counted as often as they occur.  Other columns are not read.
+    compared once and counted as often as they occur.  Rows with a null id link and
+    count like others and are kept, but never name a component unless all members
+    lack an id.  Other columns are not read.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
     usable = F.expr("size(v) > 0 and not exists(v, x -> x is null or isnan(x) or abs(x) = double('infinity')) and exists(v, x -> x != 0)")
-    classes = stage(rows.where(usable).groupBy("v").agg(F.min("id").alias("rep"), F.count("*").alias("n")), "vector-classes")
-    found = classes.sparkSession.createDataFrame([], "rep long, links long, root long")
+    distinct = rows.where(usable).groupBy("v").agg(F.min("id").alias("rep"), F.count("*").alias("n"))
+    classes = stage(distinct.withColumn("node", F.monotonically_increasing_id()), "vector-classes")
+    found = classes.sparkSession.createDataFrame([], "node long, links long, root long")
     for size, _ in classes.groupBy(F.size("v")).count().collect():  # vector lengths: one, as a rule
         found = found.union(_links(classes.where(F.size("v") == size), min_cosine, block_rows))
     found = stage(found, "vector-links")
-    roots = connected_components(found, "rep", "root")
-    counts = found.groupBy("rep").agg(F.sum("links").alias("links"))
-    named = stage(classes.join(counts, "rep", "left").join(roots, classes.rep == roots.node, "left").select(
-        "v", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"), F.coalesce("root", "rep").alias("component_id")), "vector-components")
+    roots = connected_components(found, "node", "root")
+    counts = found.groupBy("node").agg(F.sum("links").alias("links"))
+    grouped = classes.join(counts, "node", "left").join(roots, "node", "left").select(
+        "v", "rep", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"), F.coalesce("root", "node").alias("root"))
+    smallest = grouped.groupBy("root").agg(F.min("rep").alias("component_id"))
+    named = stage(grouped.join(smallest, "root").select("v", "n_links", "component_id"), "vector-components")
     component = F.coalesce("component_id", "id")
     return rows.join(named, "v", "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
@@ -65,11 +70,11 @@ def _unit(vectors) -> np.ndarray:
 
 
 def _links(classes: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
-    """``(rep, links, root)`` from every pair of blocks that may hold links: how many rows
+    """``(node, links, root)`` from every pair of blocks that may hold links: how many rows
     the class links to there, and a member that it hangs together with."""
     reach = float(np.sqrt(max(0.0, 2 - 2 * min_cosine))) + 1e-9
     total = classes.count()
-    drawn = F.pmod(F.xxhash64("rep"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, SAMPLE / max(1, total)))
+    drawn = F.pmod(F.xxhash64("v"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, SAMPLE / max(1, total)))
     sample = [r[0] for r in classes.where(drawn).select("v").collect()] or [classes.first()[0]]
     x = _unit(sample)
     axes = np.linalg.svd(x.T @ x)[0][:, :DIMENSIONS]
@@ -82,7 +87,7 @@ def _links(classes: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
         return pd.Series(list(cells(_unit(vectors)))) if len(vectors) else pd.Series([], dtype=object)
 
     # The cube of side 2 has few cells, however many vectors there are.
-    placed = stage(classes.withColumn("cell", cell("v")), "vector-cells")
+    placed = stage(classes.select("node", "n", "v", cell("v").alias("cell"), F.xxhash64("v", F.lit(1)).alias("share")), "vector-cells")
     order = sorted((tuple(c), n) for c, n in placed.groupBy("cell").count().collect())
     blocks: list[tuple[tuple[int, ...], int, int]] = []  # cell, part of it, parts
     size = max(block_rows, int(total**0.5))
@@ -106,41 +111,41 @@ def _links(classes: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
             gap = np.maximum(0, np.maximum(low_i - high_j, low_j - high_i) - 1) * reach
             if np.sqrt((gap**2).sum()) <= reach:
                 for b in {i, j}:
-                    pairs[b].append(pair * 2 + (b == j))
+                    pairs[b].append(pair * 3 + (2 if i == j else int(b == j)))  # side 2: joined with itself
                 pair += 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            reps = batch.column("rep").to_pylist()
-            to = [pairs[own[rep % len(own)]] for own, rep in zip((block_of[tuple(c)] for c in batch.column("cell").to_pylist()), reps)]
+            shares = batch.column("share").to_pylist()
+            to = [pairs[own[share % len(own)]] for own, share in zip((block_of[tuple(c)] for c in batch.column("cell").to_pylist()), shares)]
             at = pa.array(np.repeat(np.arange(len(to)), [len(t) for t in to]))
             key = np.array([p for t in to for p in t], np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(key // 2), pa.array(key % 2), *(batch.column(c).take(at) for c in ("rep", "n", "v"))],
-                                             names=["pair", "side", "rep", "n", "v"])
+            yield pa.RecordBatch.from_arrays([pa.array(key // 3), pa.array(key % 3), *(batch.column(c).take(at) for c in ("node", "n", "v"))],
+                                             names=["pair", "side", "node", "n", "v"])
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         x = _unit(rows.v)
         order = np.lexsort((*cells(x).T[::-1], rows.side))
-        x, reps, n = x[order], rows.rep.to_numpy()[order], rows.n.to_numpy()[order]
-        second = int((rows.side == 0).sum())
+        x, nodes, n = x[order], rows.node.to_numpy()[order], rows.n.to_numpy()[order]
+        second = None if (rows.side == 2).all() else int((rows.side == 0).sum())
         links, root = join_intervals(x, x @ axes, n, second, min_cosine, reach)
         linked = np.flatnonzero(links)
-        return pd.DataFrame({"rep": reps[linked], "links": links[linked], "root": reps[root[linked]]})
+        return pd.DataFrame({"node": nodes[linked], "links": links[linked], "root": nodes[root[linked]]})
 
-    dealt = placed.mapInArrow(deal, "pair long, side long, rep long, n long, v array<double>")
-    return dealt.groupBy("pair").applyInPandas(join, "rep long, links long, root long")
+    dealt = placed.mapInArrow(deal, "pair long, side long, node long, n long, v array<double>")
+    return dealt.groupBy("pair").applyInPandas(join, "node long, links long, root long")
 
 
-def join_intervals(x: np.ndarray, led: np.ndarray, n: np.ndarray, second: int, min_cosine: float, reach: float) -> tuple[np.ndarray, np.ndarray]:
+def join_intervals(x: np.ndarray, led: np.ndarray, n: np.ndarray, second: int | None, min_cosine: float, reach: float) -> tuple[np.ndarray, np.ndarray]:
     """Join unit vectors ``x``, sorted in grid order within the interval before ``second`` and
-    the one from there.  With nothing before ``second`` the interval is joined with itself.
+    the one from there; either may be empty.  Without ``second`` all of ``x`` is joined with itself.
 
     Returns how many rows each vector links to (a vector counts ``n`` times) and the
     first vector it hangs together with.  ``led`` holds the leading dimensions.
     """
     links, root = np.zeros(len(x), np.int64), np.arange(len(x))
     small = x.astype(np.float32)
-    todo = [(0, second, second, len(x))] if second else [(0, len(x), 0, len(x))]
+    todo = [(0, second, second, len(x))] if second is not None else [(0, len(x), 0, len(x))]
     while todo:
         a, b, c, d = todo.pop()
         if a == b or c == d:

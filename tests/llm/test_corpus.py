@@ -134,6 +134,17 @@ def test_embedding_components_equal_brute_force(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == want and all(r.kept == (r.vec_id == r.component_id) for r in got)
 
 
+def test_a_crowded_cell_counts_every_link_once_whatever_the_ids(spark):
+    rng = np.random.default_rng(5)
+    vectors = (np.ones(8) + rng.normal(scale=0.01, size=(400, 8))).tolist()  # all of them link
+    ids = [None, *(420 * i + 1 for i in range(1, 399)), 421]  # one remainder for any number of parts; one id twice
+    table = spark.createDataFrame(list(zip(ids, vectors)), "vec_id long, embedding array<double>")
+    got = embedding_dedup.embedding_components(table, block_rows=64).collect()
+    assert len(got) == 400 and {(r.n_links, r.component_id) for r in got} == {(399, 421)}
+    alone = spark.createDataFrame([(None, [1.0, 0.0]), (3, [0.0, 1.0])], "vec_id long, embedding array<double>")
+    assert {tuple(r) for r in embedding_dedup.embedding_components(alone).collect()} == {(None, 0, None, True), (3, 0, 3, True)}
+
+
 def test_toxicity_and_quality_rank_held_out_texts():
     rng = random.Random(3)
     word = lambda: "".join(rng.choice(["ba", "ne", "ti", "or"]) for _ in range(3))
