@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import embedding_dedup, exact_dedup, html_text, mixing, packing, quality, simhash, surrogates, toxicity
+from cohortlens.llm.staging import stage
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -83,6 +84,10 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with surrogates in place of personal data, and what was replaced.
 
-    The key is for trials.  Pass a secret one to the operator to publish texts."""
-    replaced = surrogates.replace_personal_data(_read(spark, folder, "documents"), key="trial")
+    The key is for trials.  Pass a secret one to the operator to publish texts.
+    Raises ValueError if a surrogate stands for two entities."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    replaced = stage(surrogates.replace_personal_data(docs, key="trial"), "replaced-texts")
+    if shared := surrogates.surrogate_collisions(replaced).take(1):
+        raise ValueError(f"a surrogate of kind {shared[0].kind} stands for {shared[0].entities} entities")
     return replaced.select("doc_id", "text", F.size("entities").alias("n_entities"), "entities")

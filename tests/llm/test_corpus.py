@@ -252,6 +252,26 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert surrogates.surrogate_collisions(done).count() == 0
 
 
+def test_names_and_phones_are_found_without_a_title_or_country_code():
+    # Invented people and numbers.
+    found = lambda text: [text[a:b] for a, b, *_ in surrogates.find(text)]
+    assert found("Robert Miller met Olga Petrova's son and Anna Maria de la Cruz.") == ["Robert Miller", "Olga Petrova", "Anna Maria de la Cruz"]
+    assert found("Regards,\nXanthe Brown") == ["Xanthe Brown"]
+    assert found("06 12 34 56 78, 030 12345678, (02) 9374 4000 or tel. 612 345 678") == ["6 12 34 56 78", "30 12345678", "(02) 9374 4000", "612 345 678"]
+    assert found("On 01.02.2003 10:30 it cost 1 000 000 000, see 12 (2019) 123-145 and 0.123456789") == []
+
+
+def test_a_title_shows_in_the_surrogate_and_no_two_names_share_one():
+    key = b"k" * 32
+    (a, b, kind, shows), = surrogates.find("Mrs Xanthe Brown")
+    new = surrogates.surrogate(kind, "Xanthe Brown", key, shows)
+    assert new.split()[0].lower() in surrogates.SHOWS_FEMALE and new.endswith(surrogates.surrogate(kind, "Xanthe Brown", key))
+    # All names of the format of Eva: listed ones stay listed, and none meets another.
+    words = [x + c + y for x in "aeiou" for c in "bcdfghjklmnpqrstvwxyz" for y in "aeiou"]
+    made = {w: surrogates.surrogate("name", f"{w.title()} Brown", key).split()[0].lower() for w in words}
+    assert len(set(made.values())) == len(words) and all((made[w] in surrogates._LISTED) == (w in surrogates._LISTED) for w in words)
+
+
 def test_empty_tables_and_the_pipeline(spark, docs, tmp_path):
     empty = docs.limit(0)
     assert exact_dedup.exact_duplicates(empty).count() == simhash.simhash_components(empty).count() == 0
