@@ -25,6 +25,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike "
                    "strong sub sup time tt u var wbr br".split())
 HIDDEN = frozenset("script style noscript template head title button select option textarea svg math iframe object canvas audio video".split())
+IN_HEAD = frozenset("title base link meta style script noscript template".split())
 CLOSES_ITSELF = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}}
 
 #: Hash buckets for the words of an element.
@@ -37,7 +38,8 @@ class Page(HTMLParser):
     """The block elements of a page and its text in blocks.
 
     ``parent``, ``words`` and ``label`` are lists by element; ``blocks`` holds
-    ``[element, text, link characters]`` in page order.  Element 0 is the page.
+    ``[element, text, link characters]`` in page order.  Element 0 is the page; text
+    outside any block element counts as a paragraph of its own.
     """
 
     def __init__(self, html: str | None):
@@ -53,7 +55,13 @@ class Page(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.blocks.append([self.open[-1][1], text, self.linked])
+            element = self.open[-1][1]
+            if not element:
+                self.parent.append(0)
+                self.words.append(["<p>"])
+                self.label.append(self.label[0])
+                element = len(self.parent) - 1
+            self.blocks.append([element, text, self.linked])
         self.text, self.linked = [], 0
 
     def pop(self, to: int) -> None:
@@ -72,6 +80,8 @@ class Page(HTMLParser):
                 return None
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body" or self.open[-1][0] == "head" and tag not in IN_HEAD:  # the end tag of a head may be left out
+            self.close_open({"head"}, set())
         if tag == "br":
             self.text.append(" ")
         elif tag not in INLINE:
@@ -102,6 +112,8 @@ class Page(HTMLParser):
                 return self.pop(at)
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self.close_open({"head"}, set())
         if not self.hidden:
             self.text.append(data)
             self.linked += len(data) if self.links else 0
@@ -242,13 +254,13 @@ def main_texts(pages: list[str | None], trees: boosting.Trees) -> list[str]:
     for page in parsed:
         kept = decode(page.parent, odds[at: at + len(page.parent)])
         at += len(page.parent)
-        found.append("\n".join(text for element, text, _ in page.blocks if element and kept[element]))
+        found.append("\n".join(text for element, text, _ in page.blocks if kept[element]))
     return found
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text", sample_pages: int = 200) -> DataFrame:
     """``pages`` with the main text of each in ``text_col``; null and empty pages give an
-    empty text.  Text outside any element is not kept.
+    empty text.
 
     The words of at most about ``sample_pages`` pages fill the training layouts.
     """

@@ -233,6 +233,14 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert html_text.decode([-1, 0, 1, 1], np.array([0, -0.5, 3.0, 3.0])).tolist() == [True, False, False, False]  # nothing kept inside a dropped one
 
 
+def test_pages_without_head_end_or_block_elements_keep_their_text():
+    trees = html_text.train(["Some words, in a sentence. And one more.", "Short text", "A longer text, with commas, and more than one sentence. " * 4])
+    article = "<article><p>One, two and three.</p></article>"
+    pages = [f"<html><head><title>T</title><body>{article}</body></html>", f"<head><meta charset='utf-8'><title>T</title>{article}",
+             "Hello <b>world</b>", "A plain page, with a sentence or two. And nothing else."]
+    assert html_text.main_texts(pages, trees) == ["One, two and three."] * 2 + ["Hello world", pages[3]]
+
+
 def test_surrogates_keep_kind_format_and_identity(spark):
     # Invented personal data.
     texts = ["Mail Ann.Lee@mail.example.com or ann.lee@mail.example.com, card 4111 1111 1111 1111.", "Host 10.0.0.7, call +1 (212) 555-0100. Card 4111111111111111",
