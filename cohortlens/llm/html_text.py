@@ -258,14 +258,17 @@ def main_texts(pages: list[str | None], trees: boosting.Trees) -> list[str]:
     return found
 
 
-def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text", sample_pages: int = 200) -> DataFrame:
+def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text", sample_pages: int = 200,
+                      id_col: str | None = None) -> DataFrame:
     """``pages`` with the main text of each in ``text_col``; null and empty pages give an
     empty text.
 
-    The words of at most about ``sample_pages`` pages fill the training layouts.
+    The words of about ``sample_pages`` pages that are not empty fill the training
+    layouts.  With ``id_col``, copies of a page are drawn independently.
     """
-    total = pages.count()
-    drawn = pages.where(F.pmod(F.xxhash64(html_col), F.lit(1 << 30)) < int((1 << 30) * min(1.0, sample_pages / max(1, total))))
+    filled = pages.where(F.col(html_col).rlike(r"\S"))
+    total = filled.count()
+    drawn = filled.where(F.pmod(F.xxhash64(*[id_col] * (id_col is not None), html_col), F.lit(1 << 30)) < int((1 << 30) * min(1.0, sample_pages / max(1, total))))
     sample = [r[0] for r in drawn.select(F.substring(html_col, 1, 20_000)).limit(2 * sample_pages).collect()]
     trees = train([text for html in sample for _, text, _ in Page(html).blocks])
 

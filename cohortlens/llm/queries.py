@@ -77,7 +77,7 @@ def good_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page and its length."""
-    pages = html_text.extract_main_text(_read(spark, folder, "pages"))
+    pages = html_text.extract_main_text(_read(spark, folder, "pages"), id_col="page_id")
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 

@@ -241,6 +241,15 @@ def test_pages_without_head_end_or_block_elements_keep_their_text():
     assert html_text.main_texts(pages, trees) == ["One, two and three."] * 2 + ["Hello world", pages[3]]
 
 
+def test_training_draws_pages_with_text_and_copies_one_by_one(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(html_text, "train", seen.extend)
+    html = F.when(F.col("id") % 3 == 0, None).when(F.col("id") % 3 == 1, "<p>copy</p>").otherwise(F.concat(F.lit("<p>page "), "id", F.lit("</p>")))
+    pages = spark.range(9000).select(F.col("id").alias("page_id"), html.alias("html"))
+    html_text.extract_main_text(pages, id_col="page_id")
+    assert 120 < len(seen) < 300 and 0.3 < seen.count("copy") / len(seen) < 0.7
+
+
 def test_surrogates_keep_kind_format_and_identity(spark):
     # Invented personal data.
     texts = ["Mail Ann.Lee@mail.example.com or ann.lee@mail.example.com, card 4111 1111 1111 1111.", "Host 10.0.0.7, call +1 (212) 555-0100. Card 4111111111111111",
