@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import embedding_dedup, exact_dedup, html_text, mixing, packing, quality, simhash, surrogates, toxicity
+from cohortlens.llm import (collocations, embedding_dedup, exact_dedup, html_text, mixing, packing, quality, sharding, simhash, surrogates, toxicity,
+                            whitening)
 from cohortlens.llm.staging import stage
 
 
@@ -91,3 +92,20 @@ def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFra
     if shared := surrogates.surrogate_collisions(replaced).take(1):
         raise ValueError(f"a surrogate of kind {shared[0].kind} stands for {shared[0].entities} entities")
     return replaced.select("doc_id", "text", F.size("entities").alias("n_entities"), "entities")
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and place of every document, in eight shards of near-equal size."""
+    placed = sharding.shard_by_size(_read(spark, folder, "documents"), shards=8)
+    return placed.select("doc_id", sharding.row_size("text").alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+                         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the eight leading components, each with variance 1."""
+    return whitening.whiten(_read(spark, folder, "embeddings"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words are found together most."""
+    return collocations.collocations(_read(spark, folder, "documents"))
