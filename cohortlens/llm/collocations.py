@@ -33,6 +33,9 @@ BREAK = re.compile(rb"[%b]" % BREAKS)
 #: Bytes of text that are looked at together.
 CHUNK = 4 << 20
 
+#: Documents whose occurrences are joined and counted at once.
+DOCUMENTS = 2000
+
 #: log2 of the bitmap's bits: 16 MB.
 BITMAP = 27
 
@@ -116,6 +119,12 @@ def _longer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mix(mix(left, 0x5BD1) + right, 0x1B87)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(0, len(batch), DOCUMENTS):
+            yield batch.slice(i, DOCUMENTS)
+
+
 def _joined(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Pairs of occurrences at neighbouring places of a document: the first pair of each
     document, the places, and the two phrases."""
@@ -129,7 +138,7 @@ def _joined(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
 
 def _count_longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _slices(batches):
         _, _, left, right = _joined(batch)
         _, first, n = np.unique(_longer(left, right), return_index=True, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(left[first].view(np.int64)), pa.array(right[first].view(np.int64)), pa.array(n)], ["left", "right", "n"])
@@ -137,7 +146,7 @@ def _count_longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _locate_longer(frequent: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             starts, at, left, right = _joined(batch)
             yield _kept(starts, at, _longer(left, right), frequent)
     return run
