@@ -1,10 +1,9 @@
 -- Anemia split of other among encounters without baseline iron studies.
 WITH
 fins AS (
-    SELECT fin, min(encounter_id) AS encounter_id
+    SELECT fin, encounter_id
     FROM patients
     WHERE fin IS NOT NULL
-    GROUP BY fin
 ),
 ind AS (
     SELECT f.encounter_id,

@@ -303,10 +303,9 @@ safety AS (
     FROM signal_counts
 ),
 fins AS (
-    SELECT fin, min(encounter_id) AS encounter_id
+    SELECT fin, encounter_id
     FROM patients
     WHERE fin IS NOT NULL
-    GROUP BY fin
 ),
 ind AS (
     SELECT f.encounter_id,

@@ -449,22 +449,17 @@ def review_list(cohort: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def merge_annotations(annotations: DataFrame, patients: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Decode review-sheet indication codes and link lines to encounters by
-    account number.  One row per sheet line; an account number that matches
-    no encounter gives a null ``encounter_id``.  If several encounters share an
-    account number, the smallest encounter id is used, so lines never repeat.
+    """Decode review-sheet indication codes and link lines to encounters by account
+    number.  Encounters may share one: a line then appears once for each of them.  A
+    line whose account number matches no encounter has a null ``encounter_id``.
     """
-    by_fin = (
-        patients.where(F.col("fin").isNotNull())
-        .groupBy("fin")
-        .agg(F.min(KEY).alias(KEY))
-    )
+    accounts = patients.where(F.col("fin").isNotNull()).select("fin", KEY)
     lines = annotations.select(
         F.trim(F.col("fin")).alias("fin"),
         recode_chain(F.trim(F.col("indication")), cfg.indication_codes).alias("indication"),
         "comments",
     )
-    return lines.join(by_fin, on="fin", how="left").select(KEY, "indication", "comments")
+    return lines.join(accounts, on="fin", how="left").select(KEY, "indication", "comments")
 
 
 def patients_table(demographics: DataFrame, cohort: DataFrame, weight: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ stream, the review export and the sheet reader."""
 from __future__ import annotations
 
 import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -223,9 +224,11 @@ def test_dose_stream_replayed_batch_counts_once(spark, sf001, tmp_path):
 
 def test_restart_follows_two_stops_and_notices_new_inputs(spark, sf001, tmp_path):
     src, out = tmp_path / "src", tmp_path / "study"
-    shutil.copytree(sf001, src)
+    src.mkdir()
+    for table in Path(sf001).glob("*.parquet"):  # contents only: the originals may be read-only
+        if table.stem != "annotations":
+            shutil.copyfile(table, src / table.name)
     none = spark.read.parquet(f"{sf001}/annotations.parquet").limit(0)
-    (src / "annotations.parquet").unlink()
     none.write.parquet(str(src / "annotations.parquet"))
     first = dict(build.build_study_tables(spark, str(src), str(out)).collect())
     assert first["indications"] == 0 and len(first) == 7

@@ -102,10 +102,27 @@ def test_reports(s):
     assert products["iron sucrose"] == 2
 
 
-def test_annotations_decode_and_link(s):
+def test_annotations_decode_and_link_to_every_encounter_of_an_account(s):
     rows = sorted((r.encounter_id or "", r.indication) for r in s.indications.collect())
-    assert rows == [("", "7"), ("e1", "esrd,bleed"), ("e2", "other"), ("e3", "other"), ("e3", "other")]
-    freq = {r.indication: (r.n, r.total) for r in reports.indication_frequency(s.indications).collect()}
-    assert freq == {"ESRD,Bleed": (1, 3), "Other": (2, 3)}
-    split = {r.group: r.n for r in reports.other_anemia_split(s.indications).collect()}
-    assert split == {"Anemia": 1, "Non-Anemia": 1}
+    assert rows == [("", "7"), ("e1", "esrd,bleed"), ("e2", "other"), ("e3", "other"), ("e3", "other"), ("e9", "other"), ("e9", "other")]
+
+
+def rows_of(df):
+    return {tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect()}
+
+
+def test_indication_reports(s):
+    lines, labs, therapy = s.indications, s.labs, s.therapy
+    assert rows_of(reports.indication_frequency(lines)) == {("ESRD,Bleed", 1, 4, 25.0), ("Other", 3, 4, 75.0)}
+    assert rows_of(reports.other_anemia_split(lines)) == {("Anemia", 1, 3, 33.333333), ("Non-Anemia", 2, 3, 66.666667)}
+    assert rows_of(reports.regrouped_indications(lines)) == {
+        ("ESRD,bleed", 1, 4, 25.0, False), ("Bleed/Anemia", 1, 4, 25.0, False), ("Other", 2, 4, 50.0, False)}
+    assert rows_of(reports.hgb_drop_in_anemia(lines, labs)) == {(False, 1)}
+    assert rows_of(reports.indications_without_study(labs, lines)) == {("other", 3)}
+    assert rows_of(reports.anemia_without_study(labs, lines)) == {("Anemia", 1, 2, 50.0), ("Non-Anemia", 1, 2, 50.0)}
+    assert rows_of(reports.transfused_by_indication(therapy, lines)) == {("esrd,bleed", 1)}
+    assert rows_of(reports.transfusion_rate_by_indication(lines, therapy)) == {("ESRD,Bleed", 1, 1, 100.0), ("Other", 0, 5, 0.0), ("7", 0, 1, 0.0)}
+
+
+def test_safety_rates_by_product(s):
+    assert rows_of(reports.safety_rates_by_product(s.dosing, s.safety)) == {("iron sucrose", 2, 1, 1, 1, 1, 2), ("iron dextran", 1, 0, 0, 0, 0, 0)}

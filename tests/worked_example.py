@@ -1,5 +1,6 @@
 """A small hand-made study (made up for the tests) whose events sit exactly on
-the window edges: three cohort encounters e1-e3 and one outside, e9."""
+the window edges: three cohort encounters e1-e3 and one outside, e9, which shares e3's
+account number."""
 
 from __future__ import annotations
 
@@ -101,7 +102,7 @@ def frames(spark):
         ("e1", "F1", ts("2016-10-01 00:00:00"), DISCHARGE, "A"),
         ("e2", "F2", ts("2016-10-01 00:00:00"), DISCHARGE, "A"),
         ("e3", "F3", ts("2016-10-01 00:00:00"), DISCHARGE, "B"),
-        ("e9", "F9", ts("2016-10-01 00:00:00"), ts("2017-01-05 00:00:00"), "B"),
+        ("e9", "F3", ts("2016-10-01 00:00:00"), ts("2017-01-05 00:00:00"), "B"),
     ]
     demographics = [
         ("e1", 70.0, 5.0, "Female", "White", "Home or Self Care", "Inpatient", "A"),
