@@ -72,10 +72,6 @@ def safety_sensitivity(spark: SparkSession, source_dir: str, cfg: StudyConfig =
 def signals_before_and_after(spark: SparkSession, source_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Encounters with reaction signs just before and just after the first IV iron dose."""
     study = Study(spark, source_dir, cfg, staged=True)
-    rescue = d.single_rescue_doses(study.raw("meds"), study.raw("med_classes"), cfg)
-    low = d.systolic_readings(study.raw("vitals"), cfg).where(F.col("vital_result") < cfg.sbp_after_below)
-    return followup.signals_before_and_after(study.cohort.join(study.spans, d.KEY), {
-        "antihistamine": (d.antihistamine_doses(rescue, study.raw("med_classes"), cfg), "med_ts", cfg.rash_window),
-        "rescue": (rescue, "med_ts", cfg.rescue_window),
-        "low_pressure": (low, "vital_ts", cfg.rescue_window),
-        "ventilation": (study.vent_episodes, "vent_start", cfg.intubation_window)}, cfg)
+    widths = {"antihistamine": cfg.rash_window, "rescue": cfg.rescue_window, "low_pressure": cfg.rescue_window, "ventilation": cfg.intubation_window}
+    signs = {name: (*found, widths[name]) for name, found in study.reaction_signs.items()}
+    return followup.signals_before_and_after(study.cohort.join(study.spans, d.KEY), signs, cfg)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.config import DEFAULT, StudyConfig
 from cohortlens.plans import study as d
 from cohortlens.sources.catalog import Catalog
-from cohortlens.sources.files import scratch_root
+from cohortlens.sources.files import checkpointed
 
 
 class Study:
@@ -46,10 +46,7 @@ class Study:
 
     def _shared(self, df: DataFrame) -> DataFrame:
         """A table many derivations read: checkpointed once when staged."""
-        if not self.staged:
-            return df
-        scratch_root(self.spark)
-        return df.checkpoint(eager=True)
+        return checkpointed(df) if self.staged else df
 
     def _per_encounter(self, summary) -> DataFrame:
         """A summary of the index doses per encounter.  Unless the cohort's doses are
@@ -148,6 +145,18 @@ class Study:
     def intubation(self) -> DataFrame:
         return d.intubation_signal(self.vent_episodes, self.doses, self.cfg)
 
+    @cached_property
+    def reaction_signs(self) -> dict[str, tuple[DataFrame, str]]:
+        """Rows and time column of every event that may be a sign of a reaction, whatever
+        the encounter and however often it occurs."""
+        rescue = d.single_rescue_doses(self.raw("meds"), self.raw("med_classes"), self.cfg)
+        return {
+            "antihistamine": (d.antihistamine_doses(rescue, self.raw("med_classes"), self.cfg), "med_ts"),
+            "rescue": (rescue, "med_ts"),
+            "low_pressure": (d.low_pressures(self.raw("vitals"), self.cfg), "vital_ts"),
+            "ventilation": (self.vent_episodes, "vent_start"),
+        }
+
     # -- outputs
     @cached_property
     def review_list(self) -> DataFrame:

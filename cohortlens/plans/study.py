@@ -291,6 +291,11 @@ def systolic_readings(vitals: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFram
     ).select(KEY, "vital_ts", "vital_result")
 
 
+def low_pressures(vitals: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Systolic readings below the pressure that counts as a fall."""
+    return systolic_readings(vitals, cfg).where(F.col("vital_result") < F.lit(cfg.sbp_after_below))
+
+
 def sbp_around_dose(vitals: DataFrame, doses: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Lowest systolic pressure before (``[t-12h, t]``) and after (``[t, t+6h]``)
     each distinct dose time, from one range join over ``[t-12h, t+6h]``.  A

@@ -10,7 +10,7 @@ import json
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -103,6 +103,12 @@ def scratch_root(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read back from the shared folder by whatever follows."""
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def default_output(spark: SparkSession, job: str, source_dir: str) -> str:
     """Output folder of a job when the caller gives none: under the shared
     scratch root, keyed by the job and a digest of its source folder."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortlens.jobs import build, derivations, followup, ingest, reports
+from cohortlens.jobs import build, derivations, followup, ingest, outcomes, reports
 from cohortlens.plans.sql import available, reference_sql
 from cohortlens.streaming.dosing import streaming_dose_summary
 from compare import diff_rows, duck
@@ -28,7 +28,7 @@ WRITES = {
 def job(name):
     if name in WRITES:
         return WRITES[name]
-    return getattr(derivations, name, None) or getattr(followup, name, None) or getattr(reports, name)
+    return next(getattr(jobs, name) for jobs in (derivations, followup, outcomes, reports) if hasattr(jobs, name))
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
