@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT, StudyConfig
 from cohortlens.jobs.publish import publish_table, published_or_default
-from cohortlens.plans import followup, reports
+from cohortlens.plans import committee, followup, reports
 from cohortlens.plans import study as d
 from cohortlens.plans.runner import Study
+from cohortlens.sources.files import checkpointed
 
 
 def product_switches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,6 +58,19 @@ def committee_figures(spark: SparkSession, source_dir: str, display_names: dict[
         reports.peer_top5_lines(study.raw("peer_service")), reports.regrouped_indications(study.indications), display_names)
 
 
+def committee_tables(spark: SparkSession, source_dir: str, display_names: dict[str, str] | None = None) -> DataFrame:
+    """Tables of the committee report, lines sorted and figures rounded as printed."""
+    study = Study(spark, source_dir, staged=True)
+    for name in ("patients", "labs", "therapy"):  # several tables each are made from these
+        study.replace(name, checkpointed(getattr(study, name)))
+    return committee.committee_tables({
+        "demographics_baseline": reports.demographics_baseline(study.patients), "demographics_continuous": reports.demographics_continuous(study.patients),
+        "deficiency_rates": reports.deficiency_rates(study.labs),
+        "transfusion_rate_by_indication": reports.transfusion_rate_by_indication(study.indications, study.therapy),
+        "product_share": reports.product_share(study.dosing), "dosing_statistics": reports.dosing_statistics(study.dosing, study.patients),
+        "oral_supplement_rates": reports.oral_supplement_rates(study.therapy), "safety_rates": reports.safety_rates(study.safety)}, display_names)
+
+
 def safety_sensitivity(spark: SparkSession, source_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Safety rates with and without discharges later on the study's last day, and after
     the first or after every dose of a rescue drug."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cohortlens.plans import followup
+from cohortlens.plans import committee, followup
 
 
 def test_review_reconciliation_states(spark):
@@ -25,3 +25,13 @@ def test_committee_figures_run_from_the_axis(spark):
     assert got == {("utilization", 1): ("Ours", True, 5.0), ("utilization", 2): ("A", False, 5.0), ("duration", 1): ("A", False, 2.0),
                    ("service_lines", 1): ("y", False, None), ("service_lines", 2): ("x", False, None), ("indications", 1): ("ESRD", False, None),
                    ("indications", 2): ("None", True, None), ("indications", 3): (None, False, None)}
+
+
+def test_printed_tables_are_sorted_and_rounded_half_even(spark):
+    rates = "flag string, n long, total long, percent double"
+    low = spark.createDataFrame([("b", 1, 8, 12.505), ("a", 1, 8, 12.505), ("c", 0, 0, None), ("d", 2, 8, 25.0)], rates)
+    flags = spark.createDataFrame([("intubated", 3, 1, 8, 2.675), ("rash_med", 1, 1, 8, 0.125)], "flag string, position int, n long, total long, percent double")
+    got = [tuple(r) for r in committee.committee_tables({"deficiency_rates": low, "safety_rates": flags}, {"a": "Ferritin"}).collect()]
+    assert got[::3] == [("deficiency_rates", i, label, "n", n) for i, label, n in ((1, "d", 2.0), (2, "Ferritin", 1.0), (3, "b", 1.0), (4, "c", 0.0))] + [
+        ("safety_rates", 1, "rash_med", "n", 1.0), ("safety_rates", 2, "intubated", "n", 1.0)]
+    assert [r[4] for r in got[2::3]] == [25.0, 12.5, 12.5, None, 0.12, 2.68]

@@ -6,6 +6,7 @@ from __future__ import annotations
 import shutil
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from cohortlens.jobs import build, derivations, ingest
 from cohortlens.plans.runner import Study
 from cohortlens.sources import files
 from cohortlens.sources.sheets import parse_range, read_sheet_range
+from cohortlens.streaming.alerts import alerts, current_alerts, run_alert_stream, watched_doses
 from cohortlens.streaming.dosing import current_dosing, run_dose_stream, streaming_dose_summary
 from cohortlens.sources.catalog import Catalog
 
@@ -222,6 +224,22 @@ def test_dose_stream_replayed_batch_counts_once(spark, sf001, tmp_path):
     assert got == want
 
 
+def test_alerts_do_not_depend_on_order_of_arrival_or_restarts(spark, sf001, tmp_path):
+    table = pq.read_table(f"{sf001}/meds.parquet")
+    shuffled = table.take(np.random.default_rng(1).permutation(table.num_rows))
+    landing, out = tmp_path / "landing", str(tmp_path / "alerts")
+    landing.mkdir()
+    classes = Catalog(spark, sf001).table("med_classes")
+    third = table.num_rows // 3
+    for i, part in enumerate((shuffled.slice(0, third), shuffled.slice(third, third), shuffled.slice(2 * third), shuffled.slice(0, 500))):
+        pq.write_table(part, landing / f"meds-{i}.parquet")  # the last file repeats rows
+        if i in (0, 3):  # stopped after the first file, then resumed
+            finish(run_alert_stream(spark, str(landing), classes, out, max_files_per_trigger=2))
+    want = alerts(*[watched_doses(Catalog(spark, sf001).table("meds"), classes).where(f) for f in ("not is_iron", "is_iron")])
+    got = sorted(tuple(r)[:5] for r in current_alerts(spark, out).collect())
+    assert got == sorted(map(tuple, want.collect())) and len(got) > 20
+
+
 def test_restart_follows_two_stops_and_notices_new_inputs(spark, sf001, tmp_path):
     src, out = tmp_path / "src", tmp_path / "study"
     src.mkdir()

@@ -7,12 +7,14 @@ import pytest
 
 from cohortlens.jobs import build, derivations, followup, ingest, outcomes, reports
 from cohortlens.plans.sql import available, reference_sql
+from cohortlens.streaming.alerts import live_reaction_alerts
 from cohortlens.streaming.dosing import streaming_dose_summary
 from compare import diff_rows, duck
 
 WRITES = {
     "review_list": build.review_list,
     "streaming_dose_summary": streaming_dose_summary,
+    "live_reaction_alerts": live_reaction_alerts,
     "build_study_tables": build.build_study_tables,
     "ingest_extracts": ingest.ingest_extracts,
     "cohort_attrition": followup.cohort_attrition,
