@@ -1,16 +1,15 @@
-"""Column expressions: text, time and three-valued logic helpers.
+"""Column expressions: text, time and ratio helpers.
 
 Everything here maps a :class:`~pyspark.sql.Column` to a ``Column`` built from
 ``pyspark.sql.functions``, so it stays inside whole-stage code generation.
 """
 
-from cohortlens.functions.logic import combine_flags, fill_missing, label_flag, ratio
+from cohortlens.functions.logic import ratio
 from cohortlens.functions.text import (
     clean_number,
     keyword_flag,
     norm_name,
     recode_chain,
-    text_matches,
 )
 from cohortlens.functions.time import (
     epoch_micros,
@@ -24,12 +23,9 @@ from cohortlens.functions.time import (
 
 __all__ = [
     "clean_number",
-    "combine_flags",
     "epoch_micros",
-    "fill_missing",
     "hours_between",
     "keyword_flag",
-    "label_flag",
     "norm_name",
     "ntz",
     "order_key",
@@ -37,6 +33,5 @@ __all__ = [
     "ratio",
     "recode_chain",
     "shift_time",
-    "text_matches",
     "time_bucket",
 ]

@@ -1,9 +1,7 @@
-"""Three-valued flags, fallbacks and safe ratios."""
+"""Safe ratios."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,25 +10,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def fill_missing(c: Column | str, *fallbacks) -> Column:
-    """First non-null of the column and its fallbacks (columns or literals)."""
-    return F.coalesce(_col(c), *[f if isinstance(f, Column) else F.lit(f) for f in fallbacks])
-
-
-def label_flag(cond: Column, yes, no) -> Column:
-    """``yes`` when true, ``no`` when false, null when the condition is null."""
-    return F.when(cond, F.lit(yes)).when(~cond, F.lit(no))
-
-
-def combine_flags(flags: list[Column], how: str = "and") -> Column:
-    """Three-valued AND / OR of flags: false AND null is false, true OR null is true."""
-    if how == "and":
-        return reduce(lambda a, b: a & b, flags)
-    if how == "or":
-        return reduce(lambda a, b: a | b, flags)
-    raise ValueError(f"unknown combination {how!r}")
-
-
 def ratio(a: Column | str, b: Column | str, scale: float = 1.0) -> Column:
     """``a / b * scale``; null when either side is null or ``b`` is zero."""
     return F.try_divide(_col(a), _col(b)) * F.lit(scale)

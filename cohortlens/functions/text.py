@@ -22,11 +22,6 @@ def norm_name(c: Column | str) -> Column:
     return F.lower(F.trim(_col(c)))
 
 
-def text_matches(c: Column | str, pattern: str) -> Column:
-    """Case-sensitive, unanchored regular-expression match (null stays null)."""
-    return _col(c).rlike(pattern)
-
-
 def keyword_flag(c: Column | str, pattern: str) -> Column:
     """Case-insensitive match where missing text counts as no match."""
     return F.coalesce(_col(c).rlike("(?i)" + pattern), F.lit(False))

@@ -31,15 +31,6 @@ def mean_strict(c: Column | str) -> Column:
     return F.when(F.count(c) == F.count(F.lit(1)), F.avg(c))
 
 
-def any_flag(c: Column | str) -> Column:
-    """True when any value is true."""
-    return F.bool_or(_col(c))
-
-
-def count_by(df: DataFrame, keys: list[str], name: str = "n") -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def percent(n: Column, total: Column) -> Column:
     """``n / total * 100``; null when the total is zero."""
     return F.try_divide(n.cast("double"), total.cast("double")) * F.lit(100.0)

@@ -49,7 +49,7 @@ def hgb_response(clean: DataFrame, doses: DataFrame, spans: DataFrame, blood: Da
         F.max(F.when(early, F.col("lab_ts"))).alias("_from"), F.max(F.when(late, F.col("lab_ts"))).alias("_to"),
     ).where("_from is not null and _to is not null")
     iron = join_spread(doses, pairs.select(KEY, "_to"), [KEY], "med_ts").where("med_ts <= _to").groupBy(KEY).agg(sum_strict("med_dose").alias("iron_mg"))
-    cells = (blood.where(name_col("blood_prod", cfg) == "prbc").join(pairs.select(KEY, "_from", "_to"), KEY)
+    cells = (join_spread(blood.where(name_col("blood_prod", cfg) == "prbc"), pairs.select(KEY, "_from", "_to"), [KEY], "blood_ts")
              .where("blood_ts > _from and blood_ts <= _to").select(KEY, F.lit(True).alias("_cells")).distinct())
     return pairs.join(iron, KEY, "left").join(cells, KEY, "left").select(
         KEY, "hgb_before", "hgb_after", (F.col("hgb_after") - F.col("hgb_before")).alias("hgb_change"),

@@ -35,6 +35,7 @@ from cohortlens.operators.joins import (
     pick_row,
 )
 from cohortlens.operators.windows import rolling_change
+from cohortlens.sources.extracts import inline_table
 
 KEY = "encounter_id"
 
@@ -47,8 +48,7 @@ def name_col(column: str, cfg: StudyConfig = DEFAULT):
 
 def _names(df: DataFrame, names) -> DataFrame:
     """A one-column literal table of drug names (fixed size, from the config)."""
-    spark = df.sparkSession
-    return spark.createDataFrame([(n.strip().lower(),) for n in names], "med_name string")
+    return inline_table(df.sparkSession, med_name=[n.strip().lower() for n in names])
 
 
 # -- code sets ---------------------------------------------------------------

@@ -45,14 +45,9 @@ class Catalog:
             raise AttributeError(name)
         return self.table(name)
 
-    def register_views(self, names) -> None:
-        """Expose tables as temporary views for SQL users."""
-        for name in names:
-            self.table(name).createOrReplaceTempView(name)
-
 
 def load_tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
-    """Every named table of a folder, registered as a temporary view."""
+    """Every named table of a folder, registered as a temporary view for SQL users."""
     cat = Catalog(spark, root)
     out = {}
     for name in names:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlens.functions.time import parse_mdy
 from cohortlens.sources.catalog import Catalog, table_path
 from cohortlens.sources.schemas import SCHEMAS
 
@@ -53,7 +54,8 @@ def read_extract(
     ``header_map`` gives the delivered header of a column where it differs from
     its name.  Columns are found by header, in whatever order they stand; files
     of one extract must agree on it.  A number or time that cannot be read is
-    null.  ``timestamp_format`` is needed for times that are not in ISO order.
+    null.  ``timestamp_format`` is needed for times that are not in ISO order; dates
+    such as ``10/1/2016`` are read without it.
 
     An extract that brings no ``seq`` gets one from each row's content, so it does
     not depend on how rows are spread over files; equal rows share it.  Cells
@@ -82,6 +84,8 @@ def read_extract(
             value = F.when(cell == _EMPTY, "").otherwise(cell)
         elif isinstance(f.dataType, T.TimestampNTZType) and timestamp_format:
             value = F.try_to_timestamp(F.trim(cell), F.lit(timestamp_format)).cast("timestamp_ntz")
+        elif isinstance(f.dataType, T.TimestampNTZType):
+            value = F.coalesce(F.trim(cell).try_cast("timestamp_ntz"), parse_mdy(F.trim(cell)).cast("timestamp_ntz"))
         else:
             value = F.trim(cell).try_cast(f.dataType)
         cols.append(value.alias(f.name))

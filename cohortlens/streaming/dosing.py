@@ -127,9 +127,11 @@ def streaming_dose_summary(
 ) -> DataFrame:
     """Run the dosing stream over ``<source_dir>/meds.parquet`` until it has
     read everything available, then return the current dosing table."""
-    output_dir = output_dir or files.default_output(spark, "dosing_stream", source_dir)
+    path = table_path(source_dir, "meds")
+    # A stream skips files it has read, so a table replaced at the same path needs a new folder.
+    output_dir = output_dir or files.default_output(spark, "dosing_stream", f"{source_dir} {files.state(spark, path)}")
     patients = Catalog(spark, source_dir).table("patients")
-    query = run_dose_stream(spark, table_path(source_dir, "meds"), patients, output_dir, cfg, max_files_per_trigger)
+    query = run_dose_stream(spark, path, patients, output_dir, cfg, max_files_per_trigger)
     query.awaitTermination()
     query.stop()
     return current_dosing(spark, output_dir)
