@@ -10,6 +10,8 @@ the likeliest wins.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Iterator
 from html import escape
 from html.parser import HTMLParser
 
@@ -22,9 +24,13 @@ from pyspark.sql import functions as F
 from cohortlens.llm import boosting
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike "
-                   "strong sub sup time tt u var wbr br".split())
-HIDDEN = frozenset("script style noscript template head title button select option textarea svg math iframe object canvas audio video".split())
+#: Elements that start and end a block of text.  All others, unknown ones included, stand in a line.
+BLOCKS = frozenset("address article aside blockquote body caption center col colgroup dd details dialog dir div dl dt fieldset figcaption figure footer "
+                   "form frameset h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li listing main menu nav ol p plaintext pre search section summary "
+                   "table tbody td tfoot th thead title tr ul xmp".split())
+#: Blocks that may stand where a paragraph is open without ending it.
+IN_PARAGRAPH = frozenset("body caption col colgroup frameset head html legend tbody td tfoot th thead title tr".split())
+HIDDEN = frozenset("script style noscript template head title button select option textarea svg iframe object canvas audio video".split())
 IN_HEAD = frozenset("title base link meta style script noscript template".split())
 CLOSES_ITSELF = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}}
 
@@ -46,6 +52,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.parent, self.words, self.label = [-1], [[]], [None]
         self.open: list[tuple[str, int]] = [("", 0)]
+        self.places: dict[str, list[int]] = defaultdict(list)  # of each tag among the open ones
         self.blocks: list[list] = []
         self.text: list[str] = []
         self.hidden = self.links = self.linked = 0
@@ -65,51 +72,57 @@ class Page(HTMLParser):
         self.text, self.linked = [], 0
 
     def pop(self, to: int) -> None:
-        if any(tag not in INLINE for tag, _ in self.open[to:]):
+        if any(tag in BLOCKS for tag, _ in self.open[to:]):
             self.end_block()
         for tag, _ in self.open[to:]:
+            self.places[tag].pop()
             self.hidden -= tag in HIDDEN
             self.links -= tag == "a"
         del self.open[to:]
 
+    def last(self, tags: set[str]) -> int:
+        """Place of the innermost open element with one of these tags; 0 if there is none."""
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=0)
+
     def close_open(self, tags: set[str], within: set[str]) -> None:
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] in tags:
-                return self.pop(at)
-            if self.open[at][0] in within:
-                return None
+        at = self.last(tags)
+        if at > self.last(within):
+            self.pop(at)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "body" or self.open[-1][0] == "head" and tag not in IN_HEAD:  # the end tag of a head may be left out
             self.close_open({"head"}, set())
         if tag == "br":
             self.text.append(" ")
-        elif tag not in INLINE:
-            self.close_open({"p"}, {"button", "table", "td", "th"})
+        elif tag in BLOCKS:
+            if tag not in IN_PARAGRAPH:
+                self.close_open({"p"}, {"button", "table", "td", "th"})
             if tag in CLOSES_ITSELF:
                 self.close_open({"td", "th"} if tag in ("td", "th") else {"dt", "dd"} if tag in ("dt", "dd") else {tag}, CLOSES_ITSELF[tag])
             self.end_block()
         if tag in VOID:
             return
         element = self.open[-1][1]
-        if tag not in INLINE:
+        if tag in BLOCKS:
             found = dict(attrs)
             named = " ".join(found.get(k) or "" for k in ("class", "id", "role")).lower()
             self.parent.append(element)
             self.words.append([f"<{tag}>", *_WORD.findall(named)])
             self.label.append(found.get("data-main", self.label[element]))
             element = len(self.parent) - 1
+        self.places[tag].append(len(self.open))
         self.open.append((tag, element))
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
+        if self.places["svg"] or self.places["math"]:  # only drawings and formulas have elements that end at once
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] == tag:
-                return self.pop(at)
+        if at := self.last({tag}):
+            self.pop(at)
 
     def handle_data(self, data: str) -> None:
         if self.open[-1][0] == "head" and data.strip():
@@ -258,23 +271,41 @@ def main_texts(pages: list[str | None], trees: boosting.Trees) -> list[str]:
     return found
 
 
-def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text", sample_pages: int = 200,
-                      id_col: str | None = None) -> DataFrame:
-    """``pages`` with the main text of each in ``text_col``; null and empty pages give an
-    empty text.
+def train_on(pages: DataFrame, html_col: str = "html", sample_pages: int = 200, id_col: str | None = None) -> boosting.Trees:
+    """Trees for :func:`extract_main_text`; keep them to read later pages alike.
 
-    The words of about ``sample_pages`` pages that are not empty fill the training
-    layouts.  With ``id_col``, copies of a page are drawn independently.
+    The words of about ``sample_pages`` pages that are not empty fill the training layouts, at
+    most twice as many and of each its first 20,000 characters.  With ``id_col``, copies of a
+    page are drawn independently.
     """
     filled = pages.where(F.col(html_col).rlike(r"\S"))
     total = filled.count()
     drawn = filled.where(F.pmod(F.xxhash64(*[id_col] * (id_col is not None), html_col), F.lit(1 << 30)) < int((1 << 30) * min(1.0, sample_pages / max(1, total))))
     sample = [r[0] for r in drawn.select(F.substring(html_col, 1, 20_000)).limit(2 * sample_pages).collect()]
-    trees = train([text for html in sample for _, text, _ in Page(html).blocks])
+    return train([text for html in sample for _, text, _ in Page(html).blocks])
+
+
+def _by_size(pages: list[str | None], most: int = 1 << 21) -> Iterator[list[str | None]]:
+    """Neighbouring pages together, up to ``most`` characters unless one page has more."""
+    held, size = [], 0
+    for html in pages:
+        if held and size + len(html or "") > most:
+            yield held
+            held, size = [], 0
+        held.append(html)
+        size += len(html or "")
+    yield held
+
+
+def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text", trees: boosting.Trees | None = None, **training) -> DataFrame:
+    """``pages`` with the main text of each in ``text_col``; null and empty pages give an
+    empty text.  Without ``trees`` they are trained on these pages by :func:`train_on`,
+    which gets the other options.
+    """
+    trees = trees or train_on(pages, html_col, **training)
 
     @F.pandas_udf("string")
     def extract(html: pd.Series) -> pd.Series:
-        parts = [main_texts(list(html[at: at + 256]), trees) for at in range(0, len(html), 256)]
-        return pd.Series([text for part in parts for text in part], dtype=object)
+        return pd.Series([text for part in _by_size(list(html)) for text in main_texts(part, trees)], dtype=object)
 
     return pages.withColumn(text_col, extract(F.col(html_col)))

@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -301,3 +302,22 @@ def test_empty_tables_and_the_pipeline(spark, docs, tmp_path):
         assert packing.pack(packing.token_pieces(empty, RANKS)).count() == 0
         assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
     assert set(exact_dedup.drop_exact_duplicates(docs).columns) == set(docs.columns) == set(simhash.drop_near_duplicates(docs).columns)
+
+
+@pytest.mark.parametrize("html, blocks", [
+    ("<p>One <svg/> two, three.</p>", ["One two, three."]),
+    ("<p>One <svg><path d='x'/><text>no</text></svg> two</p>", ["One two"]),
+    ("<p>a <script>x()</script>b <noscript>n</noscript>c <button>d</button>e</p>", ["a b c e"]),
+    ("<p>a <input> <picture><source><img></picture> b<p>c", ["a b", "c"]),
+    ("<p>a <math><mi>x</mi><mo>=</mo><mn>1</mn></math> <my-tag>b</my-tag></p>", ["a x=1 b"]),
+    ("<p>a<div>b<table><tr><td>c<td>d</table>e</div>f", ["a", "b", "c", "d", "e", "f"]),
+])
+def test_only_block_elements_end_a_block(html, blocks):
+    assert [text for _, text, _ in html_text.Page(html).blocks] == blocks
+
+
+@pytest.mark.parametrize("tag", ["div", "span", "li", "button"])
+def test_parsing_time_grows_with_the_page_only(tag):
+    start = time.process_time()
+    assert "".join(text for _, text, _ in html_text.Page(f"<{tag}>x" * 100_000).blocks).count("x") in (0, 100_000)
+    assert time.process_time() - start < 30
