@@ -14,7 +14,9 @@ from cohortlens.jobs.publish import publish_table, published_or_default
 from cohortlens.plans import committee, followup, reports
 from cohortlens.plans import study as d
 from cohortlens.plans.runner import Study
+from cohortlens.sources import files
 from cohortlens.sources.files import checkpointed
+from cohortlens.sources.sinks import write_csv
 
 
 def product_switches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,6 +73,29 @@ def committee_tables(spark: SparkSession, source_dir: str, display_names: dict[s
         "oral_supplement_rates": reports.oral_supplement_rates(study.therapy), "safety_rates": reports.safety_rates(study.safety)}, display_names)
 
 
+def iron_use_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """IV iron use per facility and month of discharge, with subtotals."""
+    study = Study(spark, source_dir)
+    return followup.iron_use_by_month(study.raw("patients"), study.raw("meds"))
+
+
+def reaction_timelines(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Everything charted around the IV iron doses of encounters with possible anaphylaxis;
+    also written as CSV with a header, for reviewers."""
+    study = Study(spark, source_dir, staged=True)
+    kept = {"meds": ("med_ts", "med", "med_dose", "event_tag"), "vitals": ("vital_ts", "vital", "vital_result", None), "labs": ("lab_ts", "lab", None, "lab_result"),
+            "blood": ("blood_ts", "blood_prod", None, None), "vent": ("vent_ts", "vent_event", None, None)}
+    column = lambda name, kind: F.col(name) if name else F.lit(None).cast(kind)
+    events = {table: study.raw(table).select(
+        d.KEY, "seq", F.col(ts).alias("event_ts"), d.name_col(name).alias("name"), column(number, "double").alias("number"), column(text, "string").alias("text"))
+        for table, (ts, name, number, text) in kept.items()}
+    flagged = checkpointed(study.safety.where("anaphylaxis").select(d.KEY))
+    timelines = checkpointed(followup.reaction_timelines(flagged, study.doses, events))
+    out = output_dir or files.default_output(spark, "reaction_timelines", source_dir)
+    write_csv(timelines, f"{out}/versions/{files.new_version_name()}/reaction_timelines.csv")
+    return timelines
+
+
 def safety_sensitivity(spark: SparkSession, source_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Safety rates with and without discharges later on the study's last day, and after
     the first or after every dose of a rescue drug."""

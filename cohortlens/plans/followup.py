@@ -177,3 +177,39 @@ def signals_before_and_after(stays: DataFrame, events: dict[str, tuple[DataFrame
     lines = [F.struct(F.lit(s).alias("signal"), *[F.col(f"{s}_{part}").alias(part) for part in parts],
                       ratio(f"{s}_after_only", f"{s}_before_only").alias("ratio")) for s in events]
     return counts.select(F.inline(F.array(*lines)))
+
+
+def iron_use_by_month(patients: DataFrame, meds: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """The hospital's IV iron use per facility and month of discharge in the measures of the
+    peer benchmark, with subtotals (a null facility or month stands for all).
+
+    ``duration`` is the mean number of days with a dose.  Doses are counted per encounter and
+    day before they meet the admissions.
+    """
+    days = index_drug_rows(meds, cfg).groupBy(KEY, F.to_date("med_ts").alias("_day")).agg(F.count("*").alias("_doses"))
+    given = days.groupBy(KEY).agg(F.sum("_doses").alias("_doses"), F.count("_day").alias("_days"))
+    stays = patients.where("discharge_ts is not null").select(
+        KEY, F.upper(F.trim("facility")).alias("facility"), F.trunc("discharge_ts", "month").alias("month"))
+    return stays.join(given, KEY, "left").cube("facility", "month").agg(
+        F.count("*").alias("cases"), F.count("_doses").alias("iron_cases"), percent(F.count("_doses"), F.count("*")).alias("percent_cases"),
+        F.coalesce(F.sum("_doses"), F.lit(0)).alias("doses"), F.avg("_days").alias("duration"))
+
+
+def reaction_timelines(encounters: DataFrame, doses: DataFrame, events: dict[str, DataFrame], cfg: StudyConfig = DEFAULT,
+                       before: timedelta = timedelta(hours=12), after: timedelta = timedelta(hours=24)) -> DataFrame:
+    """Everything charted around the IV iron doses of some encounters, one row per event.
+
+    ``events`` gives each source's rows with ``seq``, ``event_ts``, ``name``, ``number`` and ``text``.
+    ``hours`` counts from the latest dose at or before the event, else from the first dose.
+    """
+    columns = [KEY, "event_ts", "source", "seq", "name", "number", "text"]
+    rows = reduce(DataFrame.union, [df.withColumn("source", F.lit(s)).select(*columns) for s, df in events.items()])
+    rows = join_spread(rows, encounters.select(KEY), [KEY], "event_ts", "left_semi").distinct()
+    # An event before a dose counts from the dose before that one; the first dose has none.
+    order = Window.partitionBy(KEY).orderBy("dose_ts")
+    given = doses.join(encounters, KEY, "left_semi").select(KEY, F.col("med_ts").alias("dose_ts")).distinct()
+    given = given.withColumn("_earlier", F.coalesce(F.lag("dose_ts").over(order), "dose_ts"))
+    near = events_in_window(rows, given, [KEY], "event_ts", "dose_ts", before, after, cfg.time_bucket)
+    first = F.min(F.when(F.col("dose_ts") > F.col("event_ts"), F.col("_earlier")))
+    last = F.max(F.when(F.col("dose_ts") <= F.col("event_ts"), F.col("dose_ts")))
+    return near.groupBy(*columns).agg(F.coalesce(last, first).alias("_since")).select(*columns, hours_between("_since", "event_ts").alias("hours"))

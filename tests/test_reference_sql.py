@@ -17,6 +17,7 @@ WRITES = {
     "live_reaction_alerts": live_reaction_alerts,
     "build_study_tables": build.build_study_tables,
     "ingest_extracts": ingest.ingest_extracts,
+    "reaction_timelines": followup.reaction_timelines,
     "cohort_attrition": followup.cohort_attrition,
     "dose_summary": derivations.dose_summary,
     "merge_annotations": derivations.merge_annotations,
