@@ -85,11 +85,16 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with surrogates in place of personal data, and what was replaced.
 
-    The key is for trials.  Pass a secret one to the operator to publish texts.
-    Raises ValueError if a surrogate stands for two entities."""
+    The key is for trials.  Pass a secret one to the operator to publish texts.  If a
+    surrogate stands for two entities, all are drawn again with another key; ValueError
+    if three keys fail."""
     docs = _read(spark, folder, "documents").select("doc_id", "text")
-    replaced = stage(surrogates.replace_personal_data(docs, key="trial"), "replaced-texts")
-    if shared := surrogates.surrogate_collisions(replaced).take(1):
+    for key in ("trial", "second trial", "third trial"):
+        replaced = stage(surrogates.replace_personal_data(docs, key=key), "replaced-texts")
+        shared = surrogates.surrogate_collisions(replaced).take(1)
+        if not shared:
+            break
+    else:
         raise ValueError(f"a surrogate of kind {shared[0].kind} stands for {shared[0].entities} entities")
     return replaced.select("doc_id", "text", F.size("entities").alias("n_entities"), "entities")
 

@@ -5,16 +5,17 @@ format: digits stay digits, vowels vowels, and letters keep script and case.
 The same entity therefore gets the same surrogate in every document, and two
 entities never share one.  Properties that a reader checks are preserved by
 permuting again until they match: card check digits, account check sums, valid
-addresses.  Names are replaced word by word, first names within those of their
-gender.  A first name that is not listed gets a listed one put before its
-surrogate where a title tells the gender.
+addresses.  Names are replaced word by word, so a person keeps one surrogate with or
+without a title or a middle name; listed first names stay within those of their gender.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import lru_cache
 from hashlib import blake2b
+from unicodedata import category
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -53,14 +54,10 @@ MALE = """john peter paul james david thomas michael martin daniel lucas hugo lo
     magnus sven nils olaf mikko""".split()
 EITHER = "andrea jean alex robin kim sasha nicola taylor morgan jamie leslie casey kelly tracy chris sam pat lee dominique claude".split()
 
-#: First names that show the gender of a first name that is not listed.
-SHOWS_FEMALE = "beatrix rosalind ottilie philippa henrietta cordelia".split()
-SHOWS_MALE = "cornelius barnaby leopold rupert thaddeus ambrose".split()
-
 #: Small words within names, which stay.
 PARTICLES = frozenset("van von der den de del della di da dos du la le ten ter zu bin ibn al el".split())
 
-_LISTED = {n: names for names in (FEMALE, MALE, EITHER, SHOWS_FEMALE, SHOWS_MALE) for n in names}
+_LISTED = {n: names for names in (FEMALE, MALE, EITHER) for n in names}
 
 
 def _any_name() -> str:
@@ -104,9 +101,8 @@ def _account(text: str) -> bool:
     return int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
-#: Kind, what it looks like (group 1, if any, is the entity), and the property that its surrogate
-#: shares; for a name after a title, the first names that show its gender.
-KINDS: tuple[tuple[str, re.Pattern, Callable[[str], bool] | list[str] | None], ...] = (
+#: Kind, what it looks like (group 1, if any, is the entity), and the property that its surrogate shares.
+KINDS: tuple[tuple[str, re.Pattern, Callable[[str], bool] | None], ...] = (
     ("email", re.compile(r"(?<![\w.+%-])[\w+%-](?:[\w.+%-]*[\w+%-])?@[^\W_](?:[\w-]*\w)?(?:\.[\w-]*[^\W_])+"), None),
     ("secret", re.compile(r"(?i)\b(?:token|secret|password|passwd|api[_-]?key)\b\s*[=:]\s*[\"']?([\w+/=.-]{8,}[\w+/=])"), None),
     ("secret", re.compile(r"\bAKIA([0-9A-Z]{16})\b"), None),
@@ -120,9 +116,7 @@ KINDS: tuple[tuple[str, re.Pattern, Callable[[str], bool] | list[str] | None], .
     ("phone", re.compile(_CALL + r"((?=(?:[ ()./-]{0,2}\d){7,12}(?!\d))\(?\d{2,5}\)?(?:[ ./-]?\d{2,5}){1,5})(?!\w)"), None),
     ("card", re.compile(r"(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w]|\.\d)"), _luhn),
     ("identity", re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"), None),
-    ("name", re.compile(rf"\b(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora){_TITLED}"), SHOWS_FEMALE),
-    ("name", re.compile(rf"\b(?:Mr|Herr|Monsieur|Señor|Sr|Signor){_TITLED}"), SHOWS_MALE),
-    ("name", re.compile(rf"\b(?:Dr|Prof){_TITLED}"), None),
+    ("name", re.compile(rf"\b(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora|Mr|Herr|Monsieur|Señor|Sr|Signor|Dr|Prof){_TITLED}"), None),
     ("name", re.compile(rf"\b({_FULL})"), None),
     ("name", re.compile(_INTRODUCED), None),
 )
@@ -132,30 +126,48 @@ _NUMBERS = {"account", "address", "phone", "card", "identity"}
 _DIGIT = re.compile(r"\d")
 
 
-def _permute(value: int, size: int, key: bytes) -> int:
-    """A keyed permutation of 0 .. size - 1: a Feistel network, walked until it lands inside."""
+@lru_cache(10_000)
+def _alphabet(c: str) -> str | None:
+    """The characters that may stand in for a case-folded one.  Letters that no listed alphabet
+    has are exchanged within their neighbourhood of the character set, and so keep their script."""
+    if known := next((a for a in ALPHABETS if c in a), None):
+        return known
+    first = ord(c) & ~127
+    near = "".join(n for n in map(chr, range(first, first + 128)) if n.isalpha() and n == n.lower() and len(n.upper()) == 1
+                   and category(n) == category(c) and not any(n in a for a in ALPHABETS))
+    return near if c in near and len(near) > 1 else None
+
+
+def _permute(value: int, size: int, key: bytes, back: bool = False) -> int:
+    """A keyed permutation of 0 .. size - 1, or its inverse: a Feistel network, walked until it lands inside."""
     a = int(size**0.5) + 1
     b = -(-size // a)
     while True:
         left, right = divmod(value, b)
-        for r in range(6):
+        for r in reversed(range(6)) if back else range(6):
+            fixed = left if r % 2 else right
+            change = int.from_bytes(blake2b(b"%d,%d" % (r, fixed), key=key).digest()[:40], "big") * (-1 if back else 1)
             if r % 2:
-                right = (right + int.from_bytes(blake2b(b"%d,%d" % (r, left), key=key).digest()[:40], "big")) % b
+                right = (right + change) % b
             else:
-                left = (left + int.from_bytes(blake2b(b"%d,%d" % (r, right), key=key).digest()[:40], "big")) % a
+                left = (left + change) % a
         value = left * b + right
         if value < size:
             return value
 
 
-def _step(text: str, key: bytes, alphabets: tuple[str, ...]) -> str:
+def _exchange(value: int, size: int, key: bytes) -> int:
+    """A keyed permutation of 0 .. size - 1 that moves every value, if there are several."""
+    return _permute((_permute(value, size, key) + 1) % size, size, key, back=True)
+
+
+def _step(text: str, key: bytes, alphabet: Callable[[str], str | None]) -> str:
     """Permute the characters of a case-folded text that belong to an alphabet."""
-    places = [(i, next((a for a in alphabets if c in a), None)) for i, c in enumerate(text)]
-    places = [(i, a) for i, a in places if a]
+    places = [(i, found) for i, c in enumerate(text) if (found := alphabet(c))]
     value, size = 0, 1
     for i, a in places:
         value, size = value * len(a) + a.index(text[i]), size * len(a)
-    value = _permute(value, size, key)
+    value = _exchange(value, size, key)
     out = list(text)
     for i, a in reversed(places):
         value, at = divmod(value, len(a))
@@ -167,7 +179,7 @@ def _fold(text: str) -> str:
     return "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
 
 
-def _name(entity: str, key: bytes, shows: list[str] | None) -> str:
+def _name(entity: str, key: bytes) -> str:
     """Every word of a name under a permutation of its own: listed first names within their
     list, others within the words that are neither listed nor particles."""
     parts = re.split(r"([^\W\d_]+)", entity)
@@ -176,34 +188,33 @@ def _name(entity: str, key: bytes, shows: list[str] | None) -> str:
         if word in PARTICLES:
             continue
         if names := _LISTED.get(word):
-            new = names[_permute(names.index(word), len(names), key)]
+            new = names[_exchange(names.index(word), len(names), key)]
             parts[2 * i + 1] = new.upper() if parts[2 * i + 1].isupper() else new.title()
             continue
-        new = _step(word, key, ALPHABETS)
+        new = _step(word, key, _alphabet)
         while new in _LISTED or new in PARTICLES:
-            new = _step(new, key, ALPHABETS)
+            new = _step(new, key, _alphabet)
         parts[2 * i + 1] = "".join(c.upper() if o.isupper() and len(c.upper()) == 1 else c for c, o in zip(new, parts[2 * i + 1]))
-    own = _LISTED.get(words[0])
-    shows = own if own in (SHOWS_FEMALE, SHOWS_MALE) else None if own else shows
-    if shows and len(words) > 1:
-        parts[0] = shows[int.from_bytes(blake2b(words[0].encode(), key=key, digest_size=8).digest(), "big") % len(shows)].title() + " "
     return "".join(parts)
 
 
-def surrogate(kind: str, entity: str, key: bytes, shares: Callable[[str], bool] | list[str] | None = None) -> str:
+def surrogate(kind: str, entity: str, key: bytes, shares: Callable[[str], bool] | None = None) -> str:
     """The stand-in for an entity.  An entity without any known letter or digit, or the only
     one of its format, stays as it is."""
     own = blake2b(kind.encode(), key=key, digest_size=32).digest()
     if kind == "name":
-        return _name(entity, own, shares)
+        return _name(entity, own)
     folded = _fold(entity)
     fixed = folded.rfind(".") if kind == "email" else len(folded)  # the top-level domain stays
     head, tail = folded[:fixed], folded[fixed:]
     marks = [i for i, c in enumerate(head) if c.isalnum()]  # separators do not change who is meant
     bare = "".join(head[i] for i in marks)
-    alphabets = ALPHABETS
+    alphabet = _alphabet
     if kind == "secret":  # hexadecimal ones stay so, and no other becomes one
-        alphabets, shares = (HEX, None) if _hexadecimal(bare) else (ALPHABETS, _hexadecimal)
+        if _hexadecimal(bare):
+            alphabet, shares = lambda c: next(a for a in HEX if c in a), None
+        else:
+            shares = _hexadecimal
 
     def whole(text: str) -> str:
         out = list(head)
@@ -211,14 +222,14 @@ def surrogate(kind: str, entity: str, key: bytes, shares: Callable[[str], bool]
             out[i] = c
         return "".join(out)
 
-    wanted, new = shares and shares(head), _step(bare, own, alphabets)
+    wanted, new = shares and shares(head), _step(bare, own, alphabet)
     while shares and shares(whole(new)) != wanted:
-        new = _step(new, own, alphabets)
+        new = _step(new, own, alphabet)
     head = whole(new)
     return "".join(c.upper() if o.isupper() and len(c.upper()) == 1 else c for c, o in zip(head + tail, entity))
 
 
-def find(text: str) -> list[tuple[int, int, str, Callable[[str], bool] | list[str] | None]]:
+def find(text: str) -> list[tuple[int, int, str, Callable[[str], bool] | None]]:
     """Start, end, kind and shared property of the entities of a text, in order.  Of
     entities that overlap, the kind that is listed first wins."""
     found: list[tuple] = []
@@ -245,7 +256,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", ent
     ``entity``, a keyed digest that is equal for equal originals.
 
     Whole texts are read.  A null text stays null and has no entities.  All other
-    columns stay as they are.  Whoever holds ``key`` can link surrogates to guesses.
+    columns stay as they are; one named like ``entities_col`` is replaced.  Whoever holds ``key`` can link surrogates to guesses.
     """
     secret = blake2b(key.encode(), digest_size=32).digest()
 
@@ -268,8 +279,9 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", ent
             all_found.append(found)
         return pd.DataFrame({"text": new_texts, "entities": all_found})
 
-    done = docs.withColumn("__replaced", replace(F.col(text_col)))
-    return done.withColumns({text_col: F.col("__replaced.text"), entities_col: F.col("__replaced.entities")}).drop("__replaced")
+    done = docs.select(F.struct("*").alias("row"), replace(F.col(text_col)).alias("new"))
+    kept = [F.col("new.text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c != entities_col]
+    return done.select(*kept, F.col("new.entities").alias(entities_col))
 
 
 def surrogate_collisions(replaced: DataFrame, entities_col: str = "entities") -> DataFrame:

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import time
+import unicodedata
 from collections import defaultdict
 
 import numpy as np
@@ -279,11 +280,25 @@ def test_names_and_phones_are_found_without_a_title_or_country_code():
     assert found("On 01.02.2003 10:30 it cost 1 000 000 000, see 12 (2019) 123-145 and 0.123456789") == []
 
 
-def test_a_title_shows_in_the_surrogate_and_no_two_names_share_one():
+@pytest.mark.parametrize("text", ["Mr 王伟 came", "Dear אבי כהן,", "Mrs فاطمة الزهراء left", "Herr Łukasz Żółć kam", "Frau 山田花子", "Prof. 김철수 spoke"])
+def test_names_of_any_script_are_replaced_in_their_script(text):
+    # Invented people.
+    (a, b, kind, _), = surrogates.find(text)
+    new = surrogates.surrogate(kind, text[a:b], b"k" * 32)
+    script = lambda word: {unicodedata.name(c).split()[0] for c in word if c.isalpha()}
+    assert script(new) == script(text[a:b]) and all(x != y for x, y in zip(new.split(), text[a:b].split()))
+
+
+def test_a_person_has_one_surrogate_with_or_without_a_title_and_no_two_share_one():
     key = b"k" * 32
-    (a, b, kind, shows), = surrogates.find("Mrs Xanthe Brown")
-    new = surrogates.surrogate(kind, "Xanthe Brown", key, shows)
-    assert new.split()[0].lower() in surrogates.SHOWS_FEMALE and new.endswith(surrogates.surrogate(kind, "Xanthe Brown", key))
+    made = set()
+    for text in ("Mrs Xanthe Brown", "Dear Xanthe Brown", "Regards, Xanthe Brown"):
+        (a, b, kind, _), = surrogates.find(text)
+        made.add(surrogates.surrogate(kind, text[a:b], key))
+    assert len(made) == 1
+    for names in (surrogates.FEMALE, surrogates.MALE, surrogates.EITHER):
+        new = [surrogates.surrogate("name", n.title(), key).lower() for n in names]
+        assert sorted(new) == sorted(names) and all(x != y for x, y in zip(new, names))
     # All names of the format of Eva: listed ones stay listed, and none meets another.
     words = [x + c + y for x in "aeiou" for c in "bcdfghjklmnpqrstvwxyz" for y in "aeiou"]
     made = {w: surrogates.surrogate("name", f"{w.title()} Brown", key).split()[0].lower() for w in words}
