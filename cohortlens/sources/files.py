@@ -92,12 +92,14 @@ def scratch_root(spark: SparkSession) -> str:
     """Shared folder for lineage cuts, stream checkpoints and job outputs.
 
     It is the session's checkpoint folder (``spark.checkpoint.dir``, or one set on
-    the context).  A session without one gets a folder under its warehouse,
-    which lies on the file system that the session's tables are on.
+    the context).  A local session without one gets a folder under its warehouse; on a
+    cluster that might be a machine's own disk, so a missing setting is an error.
     """
     sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that every executor sees")
         sc.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_scratch")
         current = sc.getCheckpointDir()
     return current.rstrip("/")
