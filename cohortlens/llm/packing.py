@@ -4,7 +4,8 @@ Only the histogram of piece lengths is needed to plan the sequences.  The plan
 is a configuration linear program (which mixes of lengths fill a sequence, and
 how often to use each), solved by multiplicative weights: each round prices the
 lengths, a knapsack finds the best mix at those prices, and lengths that it
-covers become cheaper.  Whole copies are kept, the rest is filled best-fit.
+covers become cheaper.  Each round's share is rounded to whole sequences, until
+every piece has its place.
 Spark then numbers the pieces of each length and looks their places up.
 """
 
@@ -85,24 +86,19 @@ def token_pieces(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_
 
 def best_mix(prices: np.ndarray, capacity: int) -> np.ndarray:
     """The lengths (repeats allowed) that fit in ``capacity`` and are worth most at
-    ``prices[length]``: an unbounded knapsack by dynamic programming."""
-    lengths = np.flatnonzero(prices > 0)
+    ``prices[length]``: an unbounded knapsack by dynamic programming.  Lengths without
+    a price are left out."""
     worth, last = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
+    backwards = worth[::-1]
     for room in range(1, capacity + 1):
-        fits = lengths[: np.searchsorted(lengths, room, "right")]
-        worth[room] = worth[room - 1]
-        if fits.size:
-            value = worth[room - fits] + prices[fits]
-            best = int(np.argmax(value))
-            if value[best] > worth[room]:
-                worth[room], last[room] = value[best], fits[best]
+        value = prices[1: room + 1] + backwards[capacity - room + 1:]
+        best = value.argmax()
+        worth[room], last[room] = value[best], best + 1
     mix, room = [], capacity
-    while room > 0:
-        if last[room]:
+    while room:
+        if prices[last[room]] > 0:
             mix.append(last[room])
-            room -= last[room]
-        else:
-            room -= 1
+        room -= last[room]
     return np.array(mix, np.int64)
 
 
@@ -127,66 +123,40 @@ class Plan:
         return self.sequence[run] + at // self.per[run], self.offset[run] + at % self.per[run] * length
 
 
-def plan_sequences(counts: np.ndarray, capacity: int, rounds: int = 300, rate: float = 0.3, step: float = 0.5) -> Plan:
+def plan_sequences(counts: np.ndarray, capacity: int, rounds: int = 1500, step: float = 2.0) -> Plan:
     """Plan sequences for ``counts[length]`` pieces of each length up to ``capacity``.
 
-    Prices start in proportion to length, at which any full sequence is a best
-    mix.  Each round takes up to ``rate`` of what is left of the scarcest length
-    in the best mix, and lowers the prices of its lengths by the share covered.
+    Prices start a little steeper than length, since few mixes can hold a long piece.
+    Each round uses the best mix until one of its lengths is covered by a further share,
+    and a length's price falls with the share covered.  The share is chosen so that
+    about ``rounds`` rounds cover all lengths, however many pieces there are.
     """
     lengths = np.arange(capacity + 1)
-    left = counts.astype(float)
-    prices = lengths * np.exp(step * (left > 0))
-    used: dict[tuple[int, ...], float] = {}
-    for _ in range(rounds):
-        mix = best_mix(np.where(left >= 1, prices, 0.0), capacity)
-        if not mix.size:
-            break
-        kinds, times = np.unique(mix, return_counts=True)
-        copies = (left[kinds] / times).min()
-        copies = max(copies * rate, min(copies, 1.0))
-        used[tuple(mix.tolist())] = used.get(tuple(mix.tolist()), 0.0) + copies
-        left[kinds] -= copies * times
-        prices[kinds] *= np.exp(-step * copies * times / counts[kinds])
-    rest, chosen = counts.astype(np.int64).copy(), []
-    for mix, copies in used.items():
-        if int(copies) and sum(mix) == capacity:
-            np.subtract.at(rest, list(mix), int(copies))
-            chosen.append((mix, int(copies)))
-    return _lay_out(chosen + _fill(rest, capacity))
-
-
-def _fill(left: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
-    """Best-fit for what rounding left over: open a sequence with the longest piece,
-    then add the piece, or the pair of pieces, that leaves the least room."""
+    left, all_of = counts.astype(np.int64), np.maximum(counts, 1)
+    share = min(1.0, max(0.02, np.count_nonzero(counts) / rounds))
     chosen = []
-    while (lengths := np.flatnonzero(left)).size:
-        now = left.copy()
-        mix = [int(lengths[-1])]
-        now[mix[0]] -= 1
-        room = capacity - mix[0]
-        while room and (fits := np.flatnonzero(now[: room + 1])).size:
-            if now[room]:
-                add = [room]
-            else:
-                pairs = fits[(now[room - fits] > (fits * 2 == room)) & (fits < room)]
-                add = [int(pairs[-1]), room - int(pairs[-1])] if pairs.size else [int(fits[-1])]
-            for x in add:
-                mix.append(int(x))
-                now[x] -= 1
-                room -= int(x)
-        kinds, times = np.unique(mix, return_counts=True)
-        whole = int((left[kinds] // times).min())
-        left[kinds] -= whole * times
-        chosen.append((tuple(mix), whole))
-    return chosen
-
-
-def _lay_out(chosen: list[tuple[tuple[int, ...], int]]) -> Plan:
+    while left.any():
+        prices = lengths**1.1 * np.exp(step * left / all_of)
+        free, mix, room = left.copy(), np.zeros_like(left), capacity
+        while room:  # again where the best mix wants more pieces of a length than are left
+            wanted = best_mix(np.where(free > 0, prices, 0.0)[: room + 1], room)
+            if not wanted.size:
+                break
+            given = np.minimum(np.bincount(wanted, minlength=capacity + 1), free)
+            mix, free, room = mix + given, free - given, room - int(given @ lengths)
+        kinds = np.flatnonzero(mix)
+        times = mix[kinds]
+        copies = min(int((left[kinds] // times).min()), max(1, int((share * counts[kinds] / times).min())))
+        left[kinds] -= copies * times
+        chosen.append((kinds, times, copies))
+    return _lay_out(chosen)
+
+
+def _lay_out(chosen: list[tuple[np.ndarray, np.ndarray, int]]) -> Plan:
+    """Runs from the lengths of each mix, how often they stand in it, and its copies."""
     runs, given, sequence = [], {}, 0
-    for mix, copies in chosen:
+    for kinds, times, copies in chosen:
         offset = 0
-        kinds, times = np.unique(mix, return_counts=True)
         for length, per in zip(kinds.tolist(), times.tolist()):
             first = given.get(length, 0)
             runs.append((length, first, per, sequence, offset))

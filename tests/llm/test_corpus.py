@@ -189,6 +189,28 @@ def test_packing_keeps_every_token_without_gaps(docs):
     assert made == {k: b"".join(p[2] for p in v) for k, v in places.items()}
 
 
+@pytest.mark.parametrize("counts, most", [
+    (np.r_[0, np.full(1024, 100_000)], 1.001),  # lengths spread evenly
+    (np.r_[0, np.full(1024, 3)], 1.01),
+    (np.bincount([520, 260, 244] * 5000, minlength=1025), 1.0),  # one mix fills a sequence exactly
+    (np.bincount([700] * 50, minlength=1025), 1024 / 700 + 0.01),  # nothing fits beside a piece
+    (np.zeros(1025, np.int64), 1.0),
+])
+def test_the_packing_plan_holds_every_piece_in_few_sequences(counts, most):
+    plan = packing.plan_sequences(counts, 1024)
+    assert plan.sequences <= most * -(-(counts @ np.arange(1025)) // 1024)
+    following = np.r_[plan.length[1:] == plan.length[:-1], False]
+    assert (np.diff(plan.first)[following[:-1]] > 0).all()
+    if counts.sum() < 20_000:
+        length = np.repeat(np.arange(1025), counts)
+        number = np.concatenate([np.arange(n) for n in counts])
+        sequence, offset = plan.place(length, number)
+        order = np.lexsort((offset, sequence))
+        sequence, offset, end = sequence[order], offset[order], (offset + length)[order]
+        new = np.r_[True, np.diff(sequence) > 0][: len(order)]
+        assert (offset[new] == 0).all() and (end <= 1024).all() and (offset[1:] == end[:-1])[~new[1:]].all()
+
+
 @pytest.mark.skipif(not os.path.exists(RANKS), reason="needs the vocabulary files")
 def test_token_ids_equal_those_of_the_tokenizer_file():
     from tokenizers import Tokenizer
