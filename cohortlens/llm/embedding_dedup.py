@@ -26,6 +26,9 @@ DIMENSIONS = 4
 #: Intervals up to this size are compared outright.
 LEAF = 512
 
+#: Rows that are dealt to block pairs in one go, at most (or those of one input batch).
+DEALT = 16_384
+
 #: Vectors that the principal dimensions are estimated from, at most.  Links do not
 #: depend on them, only how much can be skipped.
 SAMPLE = 10_000
@@ -41,7 +44,8 @@ def embedding_components(vectors: DataFrame, id_col: str = "vec_id", vector_col:
     link with nothing, nor do vectors of different lengths.  Equal vectors are
     compared once and counted as often as they occur.  Rows with a null id link and
     count like others and are kept, but never name a component unless all members
-    lack an id.  Other columns are not read.
+    lack an id.  Other columns are not read.  Rows find their class by a 128-bit hash
+    of the vector, so that vectors themselves are shuffled only once.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
     usable = F.expr("size(v) > 0 and not exists(v, x -> x is null or isnan(x) or abs(x) = double('infinity')) and exists(v, x -> x != 0)")
@@ -53,12 +57,13 @@ def embedding_components(vectors: DataFrame, id_col: str = "vec_id", vector_col:
     found = stage(found, "vector-links")
     roots = connected_components(found, "node", "root")
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-    grouped = classes.join(counts, "node", "left").join(roots, "node", "left").select(
-        "v", "rep", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"), F.coalesce("root", "node").alias("root"))
+    key = [F.xxhash64("v", F.lit(seed)).alias(f"key{seed}") for seed in (2, 3)]
+    grouped = classes.select("node", "rep", "n", *key).join(counts, "node", "left").join(roots, "node", "left").select(
+        "key2", "key3", "rep", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"), F.coalesce("root", "node").alias("root"))
     smallest = grouped.groupBy("root").agg(F.min("rep").alias("component_id"))
-    named = stage(grouped.join(smallest, "root").select("v", "n_links", "component_id"), "vector-components")
+    named = stage(grouped.join(smallest, "root").select("key2", "key3", "n_links", "component_id"), "vector-components")
     component = F.coalesce("component_id", "id")
-    return rows.join(named, "v", "left").select(
+    return rows.select("id", *key).join(named, ["key2", "key3"], "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
         F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
 
@@ -88,40 +93,20 @@ def _links(classes: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
 
     # The cube of side 2 has few cells, however many vectors there are.
     placed = stage(classes.select("node", "n", "v", cell("v").alias("cell"), F.xxhash64("v", F.lit(1)).alias("share")), "vector-cells")
-    order = sorted((tuple(c), n) for c, n in placed.groupBy("cell").count().collect())
-    blocks: list[tuple[tuple[int, ...], int, int]] = []  # cell, part of it, parts
-    size = max(block_rows, int(total**0.5))
-    block_of: dict[tuple[int, ...], list[int]] = {}
-    boxes: list[list[np.ndarray]] = []
-    filled = size
-    for at, n in order:
-        parts = -(-n // size)
-        if parts > 1 or filled + n > size:
-            first, filled = len(boxes), n if parts == 1 else size
-            boxes += [[np.array(at), np.array(at)] for _ in range(parts)]
-        else:
-            first, filled = len(boxes) - 1, filled + n
-            boxes[first] = [np.minimum(boxes[first][0], at), np.maximum(boxes[first][1], at)]
-        block_of[at] = list(range(first, first + parts))
-    pairs: dict[int, list[int]] = {b: [] for b in range(len(boxes))}
-    pair = 0
-    for i, (low_i, high_i) in enumerate(boxes):
-        for j in range(i, len(boxes)):
-            low_j, high_j = boxes[j]
-            gap = np.maximum(0, np.maximum(low_i - high_j, low_j - high_i) - 1) * reach
-            if np.sqrt((gap**2).sum()) <= reach:
-                for b in {i, j}:
-                    pairs[b].append(pair * 3 + (2 if i == j else int(b == j)))  # side 2: joined with itself
-                pair += 1
+    blocks = Blocks(sorted((tuple(c), n) for c, n in placed.groupBy("cell").count().collect()), max(block_rows, int(total**0.5)), reach)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shares = batch.column("share").to_pylist()
-            to = [pairs[own[share % len(own)]] for own, share in zip((block_of[tuple(c)] for c in batch.column("cell").to_pylist()), shares)]
-            at = pa.array(np.repeat(np.arange(len(to)), [len(t) for t in to]))
-            key = np.array([p for t in to for p in t], np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(key // 3), pa.array(key % 3), *(batch.column(c).take(at) for c in ("node", "n", "v"))],
-                                             names=["pair", "side", "node", "n", "v"])
+            own = np.array([blocks.block(tuple(c), share) for c, share in zip(batch.column("cell").to_pylist(), batch.column("share").to_pylist())], np.int64)
+            for block in np.unique(own):
+                rows, others = np.flatnonzero(own == block), blocks.near(block)
+                step = max(1, DEALT // rows.size)
+                for others in (others[i: i + step] for i in range(0, others.size, step)):
+                    other, at = np.repeat(others, rows.size), pa.array(np.tile(rows, others.size))
+                    pair = np.minimum(block, other) * blocks.count + np.maximum(block, other)
+                    side = np.where(other == block, 2, other < block)  # side 2: joined with itself
+                    yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(side), *(batch.column(c).take(at) for c in ("node", "n", "v"))],
+                                                     names=["pair", "side", "node", "n", "v"])
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         x = _unit(rows.v)
@@ -136,6 +121,45 @@ def _links(classes: DataFrame, min_cosine: float, block_rows: int) -> DataFrame:
     return dealt.groupBy("pair").applyInPandas(join, "node long, links long, root long")
 
 
+class Blocks:
+    """The sorted vectors cut into blocks of about ``size``.
+
+    ``cells`` lists the grid cells in order with their numbers of vectors.  Small
+    neighbours share a block; a crowded cell is dealt to several.  Only runs of cells
+    are compared with one another, of which a grid has few however many vectors (and
+    so blocks) there are; the block pairs follow from them where rows are dealt.
+    """
+
+    def __init__(self, cells: list[tuple[tuple[int, ...], int]], size: int, reach: float):
+        self.run_of: dict[tuple[int, ...], int] = {}
+        low, high, parts, filled = [], [], [], size
+        for cell, n in cells:
+            if filled + n > size:
+                low.append(cell)
+                high.append(cell)
+                parts.append(-(-n // size))
+                filled = 0
+            filled += n
+            low[-1], high[-1] = np.minimum(low[-1], cell), np.maximum(high[-1], cell)
+            self.run_of[cell] = len(parts) - 1
+        self.low, self.high, self.reach = np.array(low), np.array(high), reach
+        self.parts = np.array(parts)
+        self.first = np.cumsum(self.parts) - self.parts
+        self.count = int(self.parts.sum())
+
+    def block(self, cell: tuple[int, ...], share: int) -> int:
+        """The block of a vector in ``cell``, dealt by the hash ``share``."""
+        run = self.run_of[cell]
+        return int(self.first[run] + share % self.parts[run])
+
+    def near(self, block: int) -> np.ndarray:
+        """Blocks, its own included, that may hold vectors within reach of those in ``block``."""
+        run = np.searchsorted(self.first, block, "right") - 1
+        gap = np.maximum(0, np.maximum(self.low[run] - self.high, self.low - self.high[run]) - 1) * self.reach
+        runs = np.flatnonzero(np.sqrt((gap**2).sum(1)) <= self.reach)
+        return np.concatenate([np.arange(self.first[r], self.first[r] + self.parts[r]) for r in runs])
+
+
 def join_intervals(x: np.ndarray, led: np.ndarray, n: np.ndarray, second: int | None, min_cosine: float, reach: float) -> tuple[np.ndarray, np.ndarray]:
     """Join unit vectors ``x``, sorted in grid order within the interval before ``second`` and
     the one from there; either may be empty.  Without ``second`` all of ``x`` is joined with itself.

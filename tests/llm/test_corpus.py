@@ -147,6 +147,23 @@ def test_a_crowded_cell_counts_every_link_once_whatever_the_ids(spark):
     assert {tuple(r) for r in embedding_dedup.embedding_components(alone).collect()} == {(None, 0, None, True), (3, 0, 3, True)}
 
 
+def test_blocks_within_reach_are_found_from_both_sides():
+    rng = np.random.default_rng(0)
+    cells = sorted({tuple(c) for c in rng.integers(-2, 3, (200, 4)).tolist()})
+    blocks = embedding_dedup.Blocks([(c, int(rng.integers(1, 40))) for c in cells[:-1]] + [(cells[-1], 95)], 30, 0.45)
+    near = {b: set(blocks.near(b).tolist()) for b in range(blocks.count)}
+    assert all(b in near[b] and all(b in near[o] for o in near[b]) for b in near)
+    for a in cells:
+        for b in cells:
+            if np.sqrt((np.maximum(0, np.abs(np.subtract(a, b)) - 1) ** 2).sum()) <= 1:
+                assert {blocks.block(b, s) for s in range(4)} <= near[blocks.block(a, 1)]
+
+
+def test_zeros_of_either_sign_are_equal(spark):
+    vectors = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, -0.0]), (3, [0.0, 1.0])], "vec_id long, embedding array<double>")
+    assert {tuple(r) for r in embedding_dedup.embedding_components(vectors).collect()} == {(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)}
+
+
 def test_toxicity_and_quality_rank_held_out_texts():
     rng = random.Random(3)
     word = lambda: "".join(rng.choice(["ba", "ne", "ti", "or"]) for _ in range(3))
