@@ -1,15 +1,16 @@
 """Exact duplicates through an extendible-hash index on shared files.
 
-The index holds one entry per distinct text and input batch, keyed by a 64-bit
-hash.  Its directory doubles until no bucket holds more keys than it should;
-owner tasks then take whole buckets, follow each key's chain and compare bytes,
-so a hash collision never merges different texts.
+A text whose 64-bit hash occurs once has no copy and is never moved.  Of the others
+the index holds one entry per distinct text and input batch, keyed by that hash.  Its
+directory doubles until no bucket holds more keys than it should; owner tasks then take
+whole buckets, follow each key's chain and compare bytes, so a hash collision never
+merges different texts.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 #: The directory never has more slots than this, so it may be broadcast.
 MAX_DIRECTORY_BITS = 20
 
+#: log2 of the bits that mark repeated hashes: 16 MB, whatever the table's size.
+MARK_BITS = 27
+
 _ENTRY = "uid long, id long, entry long, hash long, body binary, sha256 string, n long, length int, best_id long, best_uid long"
 
 
@@ -39,17 +43,24 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ``docs`` are not read.  An empty table gives an empty result.
 
     A text copied a million times reaches its bucket as one entry per input
-    batch; the copies themselves stay where they were read.
+    batch; the copies themselves stay where they were read.  ``docs`` is read twice
+    and must give the same rows both times.
     """
-    entries = stage(_entries(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))), "exact-entries")
+    body = F.translate(F.coalesce(text_col, F.lit("")), WHITE_SPACE, "")
+    marks = _repeated(docs.select(F.xxhash64(body).alias("hash")))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.length(text_col), F.lit(0)).alias("length"),
+                        F.xxhash64(body).alias("hash"), body.cast("binary").alias("body"))
+    entries = stage(texts.mapInArrow(_collapse(marks), _ENTRY), "exact-entries")
     heads = entries.where("body is not null").drop("uid", "id")
     directory, bits = _directory(heads.select("hash"), bucket_keys)
     owned = (heads.withColumn("slot", _slot(bits)).join(F.broadcast(directory), "slot").drop("slot")
              .repartition("bucket").sortWithinPartitions("bucket", "hash"))
     groups = stage(owned.drop("bucket").mapInArrow(_compare_chains, "entry long, keep_id long, keep_uid long, group_size long, sha256 string"), "exact-groups")
-    return entries.select("uid", "id", "entry").join(groups, "entry").select(
-        F.col("id").alias(id_col), "keep_id", "group_size", (F.col("uid") == F.col("keep_uid")).alias("kept"),
-        F.col("sha256").alias("text_sha256"))
+    alone = F.col("body").isNull() & F.col("sha256").isNotNull()
+    single = entries.where(alone).select("id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "sha256")
+    shared = entries.where(~alone).select("uid", "id", "entry").join(groups, "entry").select(
+        "id", "keep_id", "group_size", (F.col("uid") == F.col("keep_uid")).alias("kept"), "sha256")
+    return single.union(shared).withColumnsRenamed({"id": id_col, "sha256": "text_sha256"})
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -60,35 +71,49 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return docs.join(gone, id_col, "left_anti")
 
 
-def _entries(texts: DataFrame) -> DataFrame:
-    body = F.translate(F.coalesce("text", F.lit("")), WHITE_SPACE, "")
-    return texts.select("id", F.coalesce(F.length("text"), F.lit(0)).alias("length"), F.xxhash64(body).alias("hash"),
-                        body.cast("binary").alias("body")).mapInArrow(_collapse, _ENTRY)
-
-
-def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each row a number of its own and each distinct text of a batch one entry."""
-    uid = TaskContext.get().partitionId() << 40
-    for batch in batches:
-        n = batch.num_rows
-        if not n:
-            continue
-        texts = batch.column("body").dictionary_encode()
-        code = texts.indices.to_numpy()
-        length = batch.column("length").to_numpy()
-        ids = batch.column("id")
-        order = np.lexsort((ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(zero_copy_only=False), -length, code))
-        head = order[np.r_[True, np.diff(code[order]) != 0]]  # each text's best row, in the order of the codes
-        at = np.full(n, -1)
-        at[head] = np.arange(head.size)
-        take = pa.array(at, mask=at < 0)
-        digests = pa.array([hashlib.sha256(x).hexdigest() for x in texts.dictionary.to_pylist()], pa.string())
-        none = at < 0
-        yield pa.RecordBatch.from_arrays([
-            pa.array(uid + np.arange(n)), ids, pa.array(uid + head[code]), batch.column("hash"), texts.dictionary.take(take), digests.take(take),
-            pa.array(np.bincount(code)).take(take), pa.array(length, mask=none), ids, pa.array(uid + np.arange(n))],
-            names=[x.split()[0] for x in _ENTRY.split(", ")])
-        uid += n
+def _repeated(hashes: DataFrame) -> np.ndarray:
+    """Bits that mark the hashes of more than one row.  A few others share a bit with one
+    of them; their texts are then compared like any that may have a copy."""
+    place = F.shiftrightunsigned("hash", 64 - MARK_BITS)
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1), (place % 8).cast("int"))).alias("bits")
+    found = hashes.groupBy("hash").count().where("count > 1").groupBy(F.shiftright(place, 3).cast("int").alias("at")).agg(bits).toArrow()
+    marks = np.zeros(1 << (MARK_BITS - 3), np.uint8)
+    marks[found["at"].to_numpy()] = found["bits"].to_numpy().astype(np.uint8)
+    return marks
+
+
+def _marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = hashes.view(np.uint64) >> np.uint64(64 - MARK_BITS)
+    return (marks[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _collapse(marks: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Give each row a number of its own and each distinct text of a batch one entry, which
+    carries the text only if it may occur again."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uid = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            n = batch.num_rows
+            if not n:
+                continue
+            texts = batch.column("body").dictionary_encode()
+            code = texts.indices.to_numpy()
+            length = batch.column("length").to_numpy()
+            ids = batch.column("id")
+            order = np.lexsort((ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(zero_copy_only=False), -length, code))
+            head = order[np.r_[True, np.diff(code[order]) != 0]]  # each text's best row, in the order of the codes
+            at = np.full(n, -1)
+            at[head] = np.arange(head.size)
+            none = at < 0
+            take = pa.array(at, mask=none)
+            again = pa.array(at, mask=none | ~_marked(marks, batch.column("hash").to_numpy()))
+            digests = pa.array([hashlib.sha256(x).hexdigest() for x in texts.dictionary.to_pylist()], pa.string())
+            yield pa.RecordBatch.from_arrays([
+                pa.array(uid + np.arange(n)), ids, pa.array(uid + head[code]), batch.column("hash"), texts.dictionary.take(again), digests.take(take),
+                pa.array(np.bincount(code)).take(take), pa.array(length, mask=none), ids, pa.array(uid + np.arange(n))],
+                names=[x.split()[0] for x in _ENTRY.split(", ")])
+            uid += n
+    return run
 
 
 def _slot(bits: int) -> Column:
