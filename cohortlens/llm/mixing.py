@@ -67,7 +67,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     """``docs`` with each row repeated by its draw, in a global random order.
 
     A row drawn zero times is left out, which is how a source shrinks.  All
-    columns stay; ``copy_col`` names one more that numbers a row's copies from 1.
+    columns stay; ``copy_col`` names one more that numbers a row's copies from 1 (an input
+    column of that name is replaced).
     Draws depend on ``seed``, the id and the text, so rows that repeat an id with
     another text draw on their own and exact repeats draw alike.  ``options`` go
     to :func:`repetition_rates`.  An empty table stays empty.
@@ -75,17 +76,18 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     # The rates are a small table of their own; its size on disk tells the planner whether it may be broadcast.
     draws = F.greatest(F.ceil(F.col("rate") / STEP), F.lit(1)).cast("int")
     rates = stage(repetition_rates(docs, source_col, text_col, **options).select(
-        F.col("source").alias("__source"), draws.alias("__draws"), _distribution(F.col("rate") / draws).alias("__sums")), "source-rates")
-    key = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
+        F.col("source").alias("rated"), draws.alias("draws"), _distribution(F.col("rate") / draws).alias("sums")), "source-rates")
+    # A row travels as one struct, so its columns may have any name.
+    rows = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("source"),
+                       F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias("key"))
 
     def count(total: Column, k: Column) -> Column:
-        u = _uniform(F.col("__key"), k)
-        return total + F.size(F.filter("__sums", lambda s: s < u))
-
-    drawn = (docs.withColumn("__key", key).join(rates, docs[source_col].eqNullSafe(F.col("__source")))
-             .withColumn("__copies", F.aggregate(F.sequence(F.lit(1), F.col("__draws")), F.lit(0), count))
-             .where("__copies > 0"))
-    copies = drawn.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
-    spread = copies.withColumn("__order", F.xxhash64("__key", "__copy")).repartition("__order").sortWithinPartitions("__order")
-    kept = [docs[c] for c in docs.columns]
-    return spread.select(*kept, *([F.col("__copy").alias(copy_col)] if copy_col else []))
+        u = _uniform(F.col("key"), k)
+        return total + F.size(F.filter("sums", lambda s: s < u))
+
+    drawn = (rows.join(rates, F.col("source").eqNullSafe(F.col("rated")))
+             .withColumn("copies", F.aggregate(F.sequence(F.lit(1), F.col("draws")), F.lit(0), count)).where("copies > 0"))
+    copies = drawn.select("row", "key", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    spread = copies.withColumn("order", F.xxhash64("key", "copy")).repartition("order").sortWithinPartitions("order")
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() != (copy_col or "").lower()]
+    return spread.select(*kept, *([F.col("copy").alias(copy_col)] if copy_col else []))
