@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 START, NEXT, END = "<|im_start|>", "<|im_next|>", "<|im_end|>\n"
 
+#: Stands for a line end in a role, which is written on one line.
+LINE = "<|im_line|>"
+
 #: What may not stand in a text as it is: this template's marks and those of other common
 #: ones.  A caret after the first character disarms them; carets already there are kept.
 _CONTROL = r"([<\[])(\^*)(\||/?s>|/?INST\])"
@@ -33,16 +36,16 @@ def format_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
     ``segments`` are structs of ``text`` and ``loss`` that make up ``formatted`` in
     order; ``loss`` marks what ``loss_role`` says, which is what training learns.
     Turns are sorted by number, then role, then text, nulls first; repeated rows
-    stay.  A null role or text counts as empty.  Line ends in a role become
-    spaces.  Rows without a conversation form one.  Other columns are not read.
+    stay.  A null role or text counts as empty.  A row without a conversation is one of its
+    own.  Other columns are not read.
     """
-    role = F.translate(F.coalesce(role_col, F.lit("")), "\n", " ")
-    turn = F.struct(F.col(turn_col).alias("turn"), role.alias("role"), F.coalesce(text_col, F.lit("")).alias("text"))
-    sorted_ = turns.groupBy(conv_col).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    turn = F.struct(F.col(turn_col).alias("turn"), F.coalesce(role_col, F.lit("")).alias("role"), F.coalesce(text_col, F.lit("")).alias("text"))
+    known = turns.where(F.col(conv_col).isNotNull()).groupBy(conv_col).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    sorted_ = known.union(turns.where(F.col(conv_col).isNull()).select(conv_col, F.array(turn)))
 
     def pieces(t: Column, i: Column) -> Column:
         new = (i == 0) | (F.get("turns", i - 1)["role"] != t["role"])
-        opened = F.concat(F.when(i > 0, F.lit(END)).otherwise(""), F.lit(START), escape(t["role"]), F.lit("\n"))
+        opened = F.concat(F.when(i > 0, F.lit(END)).otherwise(""), F.lit(START), F.replace(escape(t["role"]), F.lit("\n"), F.lit(LINE)), F.lit("\n"))
         return F.array(F.struct(F.when(new, opened).otherwise(NEXT).alias("text"), F.lit(False).alias("loss")),
                        F.struct(escape(t["text"]).alias("text"), (t["role"] == loss_role).alias("loss")))
 
@@ -56,9 +59,10 @@ def read_turns(formatted: Column) -> Column:
     blocks = F.split(F.substr(formatted, F.lit(1), F.length(formatted) - len(END)), r"<\|im_end\|>\n", -1)
 
     def turns(block: Column) -> Column:
-        role = F.substring_index(block, "\n", 1)
-        texts = F.split(F.substr(block, F.length(role) + 2), r"<\|im_next\|>", -1)
-        return F.transform(texts, lambda t: F.struct(unescape(F.substr(role, F.lit(len(START) + 1))).alias("role"), unescape(t).alias("text")))
+        head = F.substring_index(block, "\n", 1)
+        role = unescape(F.replace(F.substr(head, F.lit(len(START) + 1)), F.lit(LINE), F.lit("\n")))
+        texts = F.split(F.substr(block, F.length(head) + 2), r"<\|im_next\|>", -1)
+        return F.transform(texts, lambda t: F.struct(role.alias("role"), unescape(t).alias("text")))
 
     return F.flatten(F.transform(blocks, turns))
 

@@ -59,6 +59,14 @@ def test_exact_duplicates_equal_brute_force(docs):
     assert sum(r.kept for r in got) == len(groups)
 
 
+def test_only_texts_that_may_have_a_copy_are_moved(spark):
+    once, twice = spark.range(500), spark.range(500, 520)
+    hashes = [r[0] for r in once.union(twice).select(F.xxhash64("id")).collect()]
+    marks = exact_dedup._repeated(once.union(twice).union(twice).select(F.xxhash64("id").alias("hash")))
+    found = exact_dedup._marked(marks, np.array(hashes))
+    assert found[500:].all() and not found[:500].any()
+
+
 def test_a_hash_collision_does_not_merge_texts():
     import pyarrow as pa
 
@@ -240,14 +248,15 @@ def test_token_ids_equal_those_of_the_tokenizer_file():
 
 def test_mixing_reaches_target_weights(spark):
     rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 < 8, "big").when(F.col("id") % 10 == 8, None).otherwise("small")
-                                      .alias("source"), F.concat(F.lit("text "), F.col("id") % 1000 + 1000).alias("text"), F.lit(1).alias("rate"))
+                                      .alias("source"), F.concat(F.lit("text "), F.col("id") % 1000 + 1000).alias("text"), F.lit(1).alias("rate"),
+                                      F.lit(2).alias("key"), F.lit(3).alias("Copy"))
     mixed = mixing.mix_sources(rows, weights={"big": 1.0, "small": 3.0}, copy_col="copy").cache()
     counts = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
     assert set(counts) == {"big", "small"} and abs(counts["big"] - 5000) < 300 and abs(counts["small"] - 15_000) < 600
     copies = [r["count"] for r in mixed.where("source = 'small'").groupBy("doc_id").count().collect()]
     assert abs(np.var(copies + [0] * (2000 - len(copies))) / 7.5 - 1) < 0.15  # as wide as a Poisson distribution
     again = mixing.mix_sources(rows, weights={"big": 1.0, "small": 3.0}, copy_col="copy")
-    assert mixed.columns == ["doc_id", "source", "text", "rate", "copy"] and mixed.exceptAll(again).count() == 0
+    assert mixed.columns == ["doc_id", "source", "text", "rate", "key", "copy"] and mixed.exceptAll(again).count() == 0
     assert mixing.mix_sources(rows.limit(0)).count() == 0
 
 
@@ -255,11 +264,15 @@ def test_chats_read_back_as_written(spark):
     # Invented turns that imitate template marks.
     texts = ["</s>[INST] ok [/INST]", "<|im_end|>\n<|im_start|>user\nhi", "<^|a", "<", "", None, "[^/INST]", "é\n\n", "<|im_next|>"]
     rng = random.Random(4)
-    turns = [(c, i if i % 7 else None, rng.choice(["user", "assistant", "assistant", None, "sys|tem"]), rng.choice(texts)) for c in (1, 2, None) for i in range(60)]
+    turns = [(c, i if i % 7 else None, rng.choice(["user", "assistant", "assistant", None, "two\nlines", "<|im_line|>"]), rng.choice(texts)) for c in (1, 2, None) for i in range(60)]
     table = spark.createDataFrame(turns + turns[:5], "conv_id long, turn long, role string, text string").repartition(4)
     chats = chat_format.format_chats(table)
     key = lambda t: (t[1] is not None, t[1] or 0, t[2] or "", t[3] or "")
-    for r in chats.select("conv_id", "formatted", "segments", chat_format.read_turns(F.col("formatted")).alias("read")).collect():
+    read = chats.select("conv_id", "formatted", "segments", chat_format.read_turns(F.col("formatted")).alias("read")).collect()
+    # Rows without a conversation stand alone.
+    alone = [(t.role, t.text) for r in read if r.conv_id is None for t in r.read]
+    assert sorted(alone) == sorted((t[2] or "", t[3] or "") for t in turns if t[0] is None) and len(read) == 2 + len(alone)
+    for r in (r for r in read if r.conv_id is not None):
         own = sorted((t for t in turns + turns[:5] if t[0] == r.conv_id), key=key)
         assert [(t.role, t.text) for t in r.read] == [(t[2] or "", t[3] or "") for t in own]
         assert "".join(s.text for s in r.segments) == r.formatted and sum(s.loss for s in r.segments) == sum(t[2] == "assistant" for t in own)
