@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.plans import reports
 from cohortlens.plans.study import safety_table
-from worked_example import study
+from worked_example import study, ts
 
 
 @pytest.fixture(scope="module")
@@ -126,3 +126,16 @@ def test_indication_reports(s):
 
 def test_safety_rates_by_product(s):
     assert rows_of(reports.safety_rates_by_product(s.dosing, s.safety)) == {("iron sucrose", 2, 1, 1, 1, 1, 2), ("iron dextran", 1, 0, 0, 0, 0, 0)}
+
+
+def test_doses_by_weight_and_time_to_the_first(s):
+    assert rows_of(reports.weight_based_dosing(s.dosing, s.patients)) == {("e1", "iron sucrose", 71.0, 4.225352, 2.112676)}
+    admitted, first = ts("2016-10-01 00:00:00"), ts("2016-10-05 08:00:00")
+    assert rows_of(reports.time_to_first_dose(s.cohort, s.spans)) == {(e, f, admitted, first, 104.0) for e, f in (("e1", "A"), ("e2", "A"), ("e3", "B"))}
+
+
+def test_signal_details(s):
+    first, second = ts("2016-10-05 08:00:00"), ts("2016-10-05 12:00:00")
+    drugs = {("e1", signal, dose, "famotidine", None, None, hours) for signal in ("rash", "rescue") for dose, hours in ((first, 6.0), (second, 2.0))}
+    assert rows_of(reports.safety_signal_details(s.rash, s.rescue, s.sbp_drop, s.intubation)) == drugs | {
+        ("e1", "sbp_drop", first, None, 100.0, 89.0, None), ("e3", "intubation", first, None, None, None, 6.0)}
