@@ -89,7 +89,8 @@ def _descend(good: np.ndarray, mixed: np.ndarray, prior: float | None, opt: PuOp
 
 def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
     """Share of good documents among mixed ones, from scores that rank good ones higher:
-    the smallest ratio of the two groups' shares above any threshold."""
+    the smallest ratio of the two groups' shares above any threshold.  It stays within 0.05 and
+    0.95, since at 0 or 1 one side of the risk would have no weight."""
     cuts = np.quantile(good, np.linspace(0.02, 0.9, 45))
     ratios = [(mixed >= c).mean() / (good >= c).mean() for c in cuts]
     return float(np.clip(min(ratios), 0.05, 0.95))

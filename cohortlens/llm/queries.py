@@ -37,7 +37,7 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document: ``held_out`` marks documents whose label was not
-    available to training; ``predicted`` is 1 from a score of 0.3."""
+    available to training (null without an id); ``predicted`` is 1 from a score of 0.3."""
     docs = _read(spark, folder, "documents")
     weights = toxicity.train(docs, _read(spark, folder, "labels"), "toxic", _remainder(4) != 2)
     scored = docs.select("doc_id", toxicity.scorer(weights)("text").alias("score"))
@@ -67,8 +67,8 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality of every document: ``held_out`` marks documents that training never saw;
-    ``predicted`` is 1 from a score of 0.5."""
+    """Quality of every document: ``held_out`` marks documents that training never saw
+    (null without an id); ``predicted`` is 1 from a score of 0.5."""
     docs = _read(spark, folder, "documents")
     trusted = _read(spark, folder, "labels").where("quality = 1").select("doc_id")
     weights = quality.train(docs, trusted, _remainder(3) != 1)
