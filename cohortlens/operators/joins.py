@@ -13,7 +13,7 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.time import epoch_micros, micros, order_key, shift_time, time_bucket
@@ -89,6 +89,58 @@ def events_during(
     return ev.join(iv, on=[*keys, _BUCKET], how="inner").where(cond).drop(_BUCKET)
 
 
+def during_any(events: DataFrame, intervals: DataFrame, keys: list[str], event_ts: str, start: str, stop: str,
+               bucket: timedelta = DEFAULT_BUCKET) -> DataFrame:
+    """Events that lie strictly inside at least one interval of the same key.
+
+    In time order, an event is inside if an interval that started before it stops after
+    it, so the latest stop so far decides.  No pairs are formed: the work grows with the
+    rows, even for a key with many events and many intervals.
+    """
+    columns = [F.col(c) for c in events.columns]
+    at = events.where(F.col(event_ts).isNotNull()).select(
+        *keys, time_bucket(event_ts, bucket).alias(_BUCKET), F.col(event_ts).alias("_at"), F.lit(0).alias("_turn"), F.lit(None).cast("timestamp_ntz").alias("_stop"),
+        F.struct(*columns).alias("_event"))
+    opened = intervals.where(F.col(start) < F.col(stop)).select(
+        *keys, _bucket_span(F.col(start), F.col(stop), bucket).alias(_BUCKET), F.col(start).alias("_at"), F.lit(1).alias("_turn"), F.col(stop).alias("_stop"))
+    order = Window.partitionBy(*keys, _BUCKET).orderBy("_at", "_turn")  # an interval that starts with an event comes after it
+    rows = at.unionByName(opened, allowMissingColumns=True).withColumn("_open_until", F.max("_stop").over(order))
+    return rows.where("_turn = 0 and _open_until > _at").select("_event.*")
+
+
+def lowest_around(events: DataFrame, anchors: DataFrame, keys: list[str], event_ts: str, anchor_ts: str, value: str,
+                  windows: dict[str, tuple[timedelta, timedelta]], bucket: timedelta = DEFAULT_BUCKET) -> DataFrame:
+    """Per anchor, the lowest ``value`` of the key's events in windows around it.
+
+    ``windows`` names each result column and gives its window as offsets from the anchor,
+    both ends included.  Anchors without an event in any window are left out; repeated
+    anchors give one row.
+
+    Time is cut into blocks as long as the window, so a window is the end of one block and
+    the start of the next, and running minima from both sides of each block answer it.  No
+    pairs are formed: the work grows with the rows, even where many anchors' windows
+    share many events.
+    """
+    width = {name: micros(hi - lo) for name, (lo, hi) in windows.items()}
+    block = lambda at, name: at - F.pmod(at, F.lit(width[name]))
+    point = lambda name, at, side: F.struct(F.lit(name).alias("_window"), block(at, name).alias("_block"), at.alias("_at"), F.lit(side).alias("_side"))
+
+    starts, ends = [lo for lo, _ in windows.values()], [hi for _, hi in windows.values()]
+    anchors = anchors.where(F.col(anchor_ts).isNotNull()).select(*keys, anchor_ts)
+    reached = anchors.select(*keys, _bucket_span(shift_time(anchor_ts, min(starts)), shift_time(anchor_ts, max(ends)), bucket).alias(_BUCKET)).distinct()
+    near = events.where(F.col(event_ts).isNotNull() & F.col(value).isNotNull()).withColumn(_BUCKET, time_bucket(event_ts, bucket)).join(
+        reached, [*keys, _BUCKET], "left_semi")
+
+    at, t = epoch_micros(event_ts), epoch_micros(anchor_ts)
+    found = near.select(*keys, F.col(value).alias("_value"), F.inline(F.array(*[point(name, at, "event") for name in windows])))
+    asked = anchors.select(*keys, anchor_ts, F.inline(F.array(*[
+        point(name, t + micros(offset), side) for name, (lo, hi) in windows.items() for offset, side in ((lo, "from"), (hi, "to"))])))
+    place = Window.partitionBy(*keys, "_window", "_block")
+    lowest = F.when(F.col("_side") == "to", F.min("_value").over(place.orderBy("_at"))).otherwise(F.min("_value").over(place.orderBy(F.desc("_at"))))
+    answers = found.unionByName(asked, allowMissingColumns=True).withColumn("_lowest", lowest).where("_side != 'event' and _lowest is not null")
+    return answers.groupBy(*keys, anchor_ts).agg(*[F.min(F.when(F.col("_window") == name, F.col("_lowest"))).alias(name) for name in windows])
+
+
 def join_spread(rows: DataFrame, lookup: DataFrame, keys: list[str], by: str, how: str = "inner", shares: int = 16) -> DataFrame:
     """Join a table of many rows per key with one of few.
 

@@ -26,12 +26,12 @@ from cohortlens.functions import (
 from cohortlens.operators.aggregates import sum_strict
 from cohortlens.operators.episodes import infusion_runs, pair_episodes, summarize_runs
 from cohortlens.operators.joins import (
+    during_any,
     events_after,
     events_before,
-    events_during,
-    events_in_window,
     join_spread,
     latest_at_or_before,
+    lowest_around,
     pick_row,
 )
 from cohortlens.operators.windows import rolling_change
@@ -274,13 +274,7 @@ def pressor_runs(meds: DataFrame, cfg: StudyConfig = DEFAULT, records: DataFrame
 
 def doses_on_pressor(doses: DataFrame, runs: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Distinct dose times strictly inside a pressor run of the same encounter."""
-    anchors = dose_anchors(doses).distinct()
-    return (
-        events_during(anchors, runs.select(KEY, "run_start", "run_stop"), [KEY], "dose_ts",
-                      "run_start", "run_stop", cfg.time_bucket)
-        .select(KEY, "dose_ts")
-        .distinct()
-    )
+    return during_any(dose_anchors(doses).distinct(), runs, [KEY], "dose_ts", "run_start", "run_stop", cfg.time_bucket)
 
 
 def systolic_readings(vitals: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -298,18 +292,11 @@ def low_pressures(vitals: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
 
 def sbp_around_dose(vitals: DataFrame, doses: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Lowest systolic pressure before (``[t-12h, t]``) and after (``[t, t+6h]``)
-    each distinct dose time, from one range join over ``[t-12h, t+6h]``.  A
-    reading at the dose time counts on both sides."""
-    anchors = dose_anchors(doses).distinct()
-    pairs = events_in_window(
-        systolic_readings(vitals, cfg), anchors, [KEY], "vital_ts", "dose_ts",
-        cfg.sbp_lookback, cfg.sbp_lookahead, cfg.time_bucket,
-    )
-    v = F.col("vital_result")
-    return pairs.groupBy(KEY, "dose_ts").agg(
-        F.min(F.when(F.col("vital_ts") <= F.col("dose_ts"), v)).alias("sbp_before"),
-        F.min(F.when(F.col("vital_ts") >= F.col("dose_ts"), v)).alias("sbp_after"),
-    )
+    each distinct dose time.  A reading at the dose time counts on both sides."""
+    at_dose = timedelta(0)
+    return lowest_around(
+        systolic_readings(vitals, cfg), dose_anchors(doses).distinct(), [KEY], "vital_ts", "dose_ts", "vital_result",
+        {"sbp_before": (-cfg.sbp_lookback, at_dose), "sbp_after": (at_dose, cfg.sbp_lookahead)}, cfg.time_bucket)
 
 
 def sbp_drop_signal(sbp: DataFrame, on_pressor: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:

@@ -13,7 +13,7 @@ from cohortlens.functions import clean_number, order_key, recode_chain
 from cohortlens.config import INDICATION_CODES
 from cohortlens.operators.aggregates import describe_numeric, frequency_table, histogram, key_batches
 from cohortlens.operators.episodes import infusion_runs, pair_episodes, summarize_runs
-from cohortlens.operators.joins import events_during, events_in_window, pick_row
+from cohortlens.operators.joins import during_any, events_during, events_in_window, lowest_around, pick_row
 from cohortlens.operators.windows import rolling_change, top_n_with_ties
 
 T0 = datetime(2016, 10, 1)
@@ -125,6 +125,37 @@ def test_interval_join_equals_brute_force(spark):
     assert got == want
 
 
+def test_lowest_around_equals_brute_force(spark):
+    rng = random.Random(17)
+    events = _random_events(5, 500, rng) + [("hot", None, 1.0, 0), ("hot", T0, None, 0)]
+    anchors = [(k, t) for k, t, _, _ in _random_events(5, 80, rng)]
+    before, after = timedelta(hours=12), timedelta(hours=6)
+    events += [(anchors[0][0], anchors[0][1] - before, -2.0, 0), (anchors[0][0], anchors[0][1] + after, -1.0, 0),
+               (anchors[1][0], anchors[1][1], -3.0, 0), (anchors[2][0], anchors[2][1] - before - timedelta(microseconds=1), -4.0, 0)]
+    ev = spark.createDataFrame(events, "k string, ts timestamp_ntz, v double, eid long")
+    an = spark.createDataFrame([*anchors, *anchors[:5], ("hot", None), ("alone", T0)], "k string, at timestamp_ntz")
+    got = lowest_around(ev, an, ["k"], "ts", "at", "v", {"low_before": (-before, timedelta(0)), "low_after": (timedelta(0), after)}, timedelta(hours=5))
+    want = set()
+    for k, t in anchors:
+        near = [(ts, v) for key, ts, v, _ in events if key == k and ts is not None and v is not None and t - before <= ts <= t + after]
+        if near:
+            want.add((k, t, min((v for ts, v in near if ts <= t), default=None), min((v for ts, v in near if ts >= t), default=None)))
+    rows = [tuple(r) for r in got.collect()]
+    assert len(rows) == len(want) and set(rows) == want
+
+
+def test_during_any_equals_brute_force(spark):
+    rng = random.Random(6)
+    events = [(k, t, i) for k, t, _, i in _random_events(4, 300, rng)]
+    spans = [(rng.choice(["hot", "k0", "k1"]), T0 + timedelta(hours=rng.randrange(400)), rng.randrange(30)) for _ in range(60)]
+    spans = [(k, start, start + timedelta(hours=hours)) for k, start, hours in spans]
+    events += [(spans[0][0], spans[0][1], 1000), (spans[0][0], spans[0][2], 1001), ("hot", None, 1002)]
+    ev = spark.createDataFrame(events, "k string, ts timestamp_ntz, eid long")
+    iv = spark.createDataFrame([*spans, ("hot", T0, None)], "k string, s timestamp_ntz, e timestamp_ntz")
+    got = sorted(r.eid for r in during_any(ev, iv, ["k"], "ts", "s", "e").collect())
+    assert got == sorted(i for k, t, i in events if t is not None and any(k == key and start < t < stop for key, start, stop in spans))
+
+
 @pytest.mark.parametrize("bucket_hours", [48, 7])
 def test_rolling_change_equals_brute_force(spark, bucket_hours):
     rng = random.Random(3)

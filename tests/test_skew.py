@@ -12,6 +12,7 @@ from cohortlens.operators.episodes import infusion_runs
 from cohortlens.operators.joins import events_in_window, join_spread, latest_at_or_before
 from cohortlens.operators.sequences import neighbors
 from cohortlens.operators.windows import rolling_change
+from cohortlens.plans.study import doses_on_pressor, sbp_around_dose
 
 T0 = datetime(2016, 10, 1)
 
@@ -101,3 +102,34 @@ def test_latest_row_of_a_hot_key(uncoalesced):
         if ts <= at:
             latest[k] = max(latest.get(k, (ts, seq, v)), (ts, seq, v))
     assert got == {k: row[2] for k, row in latest.items()}
+
+
+def most_rows(df) -> int:
+    """Rows that the step with the most output passed on."""
+    df.collect()
+
+    def walk(plan) -> int:
+        rows = plan.metrics().get("numOutputRows")
+        below = [walk(plan.children().apply(i)) for i in range(plan.children().size())]
+        return max([rows.get().value() if rows.isDefined() else 0, *below])
+
+    return walk(df._jdf.queryExecution().executedPlan())
+
+
+@pytest.mark.parametrize("query", ["pressure", "pressor"])
+def test_busy_hours_form_no_pairs(spark, query):
+    """1000 doses and 1000 events of one encounter within two hours."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        at = F.timestamp_add("SECOND", F.col("id") * 7, F.lit(T0).cast("timestamp_ntz"))
+        times = spark.range(1000).select(F.lit("hot").alias("encounter_id"), at.alias("ts"), F.col("id").alias("seq"))
+        doses = times.select("encounter_id", F.col("ts").alias("med_ts"))
+        if query == "pressure":
+            vitals = times.select("encounter_id", F.col("ts").alias("vital_ts"), F.lit("systolic").alias("vital"), F.lit(90.0).alias("vital_result"))
+            out = sbp_around_dose(vitals, doses)
+        else:
+            later = F.timestamp_add("HOUR", F.lit(1), F.col("ts"))
+            out = doses_on_pressor(doses, times.select("encounter_id", F.col("ts").alias("run_start"), later.alias("run_stop")))
+        assert most_rows(out) < 40_000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
