@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT, SAFETY_FLAGS, StudyConfig
-from cohortlens.functions import hours_between, order_key, ratio, recode_chain, shift_time
+from cohortlens.functions import hours_between, order_key, ratio, recode_chain, shift_time, time_bucket
 from cohortlens.operators.aggregates import percent, sum_strict
 from cohortlens.operators.joins import events_in_window, join_spread
+from cohortlens.operators.sequences import BUCKET, neighbors
 from cohortlens.plans.study import KEY, admitted_within, at_facility, discharged_in_study, index_drug_rows, name_col
 
 FACILITIES = ("main campus", "north campus", "heart hospital", "rehab center")
@@ -205,11 +206,20 @@ def reaction_timelines(encounters: DataFrame, doses: DataFrame, events: dict[str
     columns = [KEY, "event_ts", "source", "seq", "name", "number", "text"]
     rows = reduce(DataFrame.union, [df.withColumn("source", F.lit(s)).select(*columns) for s, df in events.items()])
     rows = join_spread(rows, encounters.select(KEY), [KEY], "event_ts", "left_semi").distinct()
-    # An event before a dose counts from the dose before that one; the first dose has none.
-    order = Window.partitionBy(KEY).orderBy("dose_ts")
-    given = doses.join(encounters, KEY, "left_semi").select(KEY, F.col("med_ts").alias("dose_ts")).distinct()
-    given = given.withColumn("_earlier", F.coalesce(F.lag("dose_ts").over(order), "dose_ts"))
-    near = events_in_window(rows, given, [KEY], "event_ts", "dose_ts", before, after, cfg.time_bucket)
-    first = F.min(F.when(F.col("dose_ts") > F.col("event_ts"), F.col("_earlier")))
-    last = F.max(F.when(F.col("dose_ts") <= F.col("event_ts"), F.col("dose_ts")))
-    return near.groupBy(*columns).agg(F.coalesce(last, first).alias("_since")).select(*columns, hours_between("_since", "event_ts").alias("hours"))
+
+    # Events and doses are put in time order per time bucket.  A bucket also gets the last dose of
+    # the bucket before it and the first of the one after it, so each event meets its nearest doses.
+    width = max(before, after)
+    times = join_spread(doses, encounters.select(KEY), [KEY], "med_ts", "left_semi").select(KEY, F.col("med_ts").alias("dose_ts"), F.lit(0).alias("_tie")).distinct()
+    given = neighbors(times, [KEY], "dose_ts", "_tie", ["dose_ts"], width, following=False).select(
+        KEY, BUCKET, "dose_ts", F.coalesce("prev_dose_ts", "dose_ts").alias("_earlier"))
+    edges = given.groupBy(KEY, BUCKET).agg(F.max("dose_ts").alias("_last"), F.min("dose_ts").alias("_first"), F.min("_earlier").alias("_earlier"))
+    known = given.union(edges.select(KEY, F.col(BUCKET) + 1, "_last", "_last")).union(edges.select(KEY, F.col(BUCKET) - 1, "_first", "_earlier"))
+
+    placed = rows.where("event_ts is not null").withColumn(BUCKET, time_bucket("event_ts", width)).unionByName(known, allowMissingColumns=True)
+    place, at = Window.partitionBy(KEY, BUCKET), F.coalesce("event_ts", "dose_ts")
+    up, down = place.orderBy(at), place.orderBy(at.desc())
+    near = placed.select(*columns, F.max("dose_ts").over(up).alias("_since"), F.min("dose_ts").over(down).alias("_next"), F.min("_earlier").over(down).alias("_earlier")).where(
+        F.col("event_ts").isNotNull() & ((F.col("event_ts") <= shift_time("_since", after)) | (F.col("event_ts") >= shift_time("_next", -before))))
+    # Before a dose, an event counts from the dose before that one; the first dose has none.
+    return near.select(*columns, hours_between(F.coalesce("_since", "_earlier"), "event_ts").alias("hours"))

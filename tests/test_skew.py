@@ -12,6 +12,7 @@ from cohortlens.operators.episodes import infusion_runs
 from cohortlens.operators.joins import events_in_window, join_spread, latest_at_or_before
 from cohortlens.operators.sequences import neighbors
 from cohortlens.operators.windows import rolling_change
+from cohortlens.plans.followup import reaction_timelines
 from cohortlens.plans.study import doses_on_pressor, sbp_around_dose
 
 T0 = datetime(2016, 10, 1)
@@ -116,7 +117,7 @@ def most_rows(df) -> int:
     return walk(df._jdf.queryExecution().executedPlan())
 
 
-@pytest.mark.parametrize("query", ["pressure", "pressor"])
+@pytest.mark.parametrize("query", ["pressure", "pressor", "timeline"])
 def test_busy_hours_form_no_pairs(spark, query):
     """1000 doses and 1000 events of one encounter within two hours."""
     spark.conf.set("spark.sql.adaptive.enabled", "false")
@@ -127,9 +128,12 @@ def test_busy_hours_form_no_pairs(spark, query):
         if query == "pressure":
             vitals = times.select("encounter_id", F.col("ts").alias("vital_ts"), F.lit("systolic").alias("vital"), F.lit(90.0).alias("vital_result"))
             out = sbp_around_dose(vitals, doses)
-        else:
+        elif query == "pressor":
             later = F.timestamp_add("HOUR", F.lit(1), F.col("ts"))
             out = doses_on_pressor(doses, times.select("encounter_id", F.col("ts").alias("run_start"), later.alias("run_stop")))
+        else:
+            events = times.select("encounter_id", "seq", F.col("ts").alias("event_ts"), F.lit("x").alias("name"), F.lit(1.0).alias("number"), F.lit("").alias("text"))
+            out = reaction_timelines(doses.select("encounter_id").distinct(), doses, {"vitals": events})
         assert most_rows(out) < 40_000
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
