@@ -104,8 +104,8 @@ def safety_sensitivity(spark: SparkSession, source_dir: str, cfg: StudyConfig =
     usual = study.cohort.select(d.KEY, d.discharged_in_study(cfg).alias("usual"))
     return followup.safety_sensitivity(usual.join(study.raw("demographics"), d.KEY, "left_semi"), {
         "rash_med": study.rash, "rescue_med": study.rescue, "sbp_drop": study.sbp_drop, "intubated": study.intubation,
-        "rash_med_every": d.rash_signal(every, study.doses, study.raw("med_classes"), study.cfg),
-        "rescue_med_every": d.rescue_signal(every, study.doses, study.cfg)})
+        "rash_med_every": d.rash_signal(every, study.doses, study.raw("med_classes"), study.cfg, once=True),
+        "rescue_med_every": d.rescue_signal(every, study.doses, study.cfg, once=True)})
 
 
 def signals_before_and_after(spark: SparkSession, source_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:

@@ -22,6 +22,7 @@ from cohortlens.functions import (
     order_key,
     ratio,
     recode_chain,
+    shift_time,
 )
 from cohortlens.operators.aggregates import sum_strict
 from cohortlens.operators.episodes import infusion_runs, pair_episodes, summarize_runs
@@ -224,7 +225,12 @@ def first_rescue_doses(
     return restrict_to_cohort(firsts, cohort)
 
 
-def _rescue_after_dose(rescue: DataFrame, doses: DataFrame, within, cfg: StudyConfig) -> DataFrame:
+def _rescue_after_dose(rescue: DataFrame, doses: DataFrame, within, cfg: StudyConfig, once: bool = False) -> DataFrame:
+    if once:
+        instant = timedelta(microseconds=1)  # the window's ends count, those of an interval do not
+        soon = dose_anchors(doses).distinct().select(
+            KEY, shift_time("dose_ts", -instant).alias("_from"), shift_time("dose_ts", within + instant).alias("_to"))
+        return during_any(rescue, soon, [KEY], "rescue_ts", "_from", "_to", cfg.time_bucket)
     pairs = events_after(
         rescue, dose_anchors(doses), [KEY], "rescue_ts", "dose_ts", within, cfg.time_bucket
     )
@@ -232,17 +238,19 @@ def _rescue_after_dose(rescue: DataFrame, doses: DataFrame, within, cfg: StudyCo
 
 
 def rash_signal(
-    rescue: DataFrame, doses: DataFrame, med_classes: DataFrame, cfg: StudyConfig = DEFAULT
+    rescue: DataFrame, doses: DataFrame, med_classes: DataFrame, cfg: StudyConfig = DEFAULT, once: bool = False
 ) -> DataFrame:
     """First antihistamine doses within ``rash_window`` after an index dose.
 
-    One row per (rescue row, dose row) pair, so repeated dose rows repeat."""
-    return _rescue_after_dose(antihistamine_doses(rescue, med_classes, cfg), doses, cfg.rash_window, cfg)
+    One row per (rescue row, dose row) pair, so repeated dose rows repeat.  With ``once``,
+    each rescue row comes once, as it is, however many doses it follows."""
+    return _rescue_after_dose(antihistamine_doses(rescue, med_classes, cfg), doses, cfg.rash_window, cfg, once)
 
 
-def rescue_signal(rescue: DataFrame, doses: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """First rescue-drug doses within ``rescue_window`` after an index dose."""
-    return _rescue_after_dose(rescue, doses, cfg.rescue_window, cfg)
+def rescue_signal(rescue: DataFrame, doses: DataFrame, cfg: StudyConfig = DEFAULT, once: bool = False) -> DataFrame:
+    """First rescue-drug doses within ``rescue_window`` after an index dose; with ``once``,
+    each rescue row comes once, as it is."""
+    return _rescue_after_dose(rescue, doses, cfg.rescue_window, cfg, once)
 
 
 # -- pressure signal ---------------------------------------------------------

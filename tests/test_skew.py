@@ -13,7 +13,7 @@ from cohortlens.operators.joins import events_in_window, join_spread, latest_at_
 from cohortlens.operators.sequences import neighbors
 from cohortlens.operators.windows import rolling_change
 from cohortlens.plans.followup import reaction_timelines
-from cohortlens.plans.study import doses_on_pressor, sbp_around_dose
+from cohortlens.plans.study import doses_on_pressor, rescue_signal, sbp_around_dose
 
 T0 = datetime(2016, 10, 1)
 
@@ -117,7 +117,7 @@ def most_rows(df) -> int:
     return walk(df._jdf.queryExecution().executedPlan())
 
 
-@pytest.mark.parametrize("query", ["pressure", "pressor", "timeline"])
+@pytest.mark.parametrize("query", ["pressure", "pressor", "rescue", "timeline"])
 def test_busy_hours_form_no_pairs(spark, query):
     """1000 doses and 1000 events of one encounter within two hours."""
     spark.conf.set("spark.sql.adaptive.enabled", "false")
@@ -131,6 +131,9 @@ def test_busy_hours_form_no_pairs(spark, query):
         elif query == "pressor":
             later = F.timestamp_add("HOUR", F.lit(1), F.col("ts"))
             out = doses_on_pressor(doses, times.select("encounter_id", F.col("ts").alias("run_start"), later.alias("run_stop")))
+        elif query == "rescue":
+            out = rescue_signal(times.select("encounter_id", F.col("ts").alias("rescue_ts")), doses, once=True)
+            assert out.count() == 1000
         else:
             events = times.select("encounter_id", "seq", F.col("ts").alias("event_ts"), F.lit("x").alias("name"), F.lit(1.0).alias("number"), F.lit("").alias("text"))
             out = reaction_timelines(doses.select("encounter_id").distinct(), doses, {"vitals": events})
