@@ -23,9 +23,17 @@ _SHARE = "_key_share"
 DEFAULT_BUCKET = timedelta(days=1)
 
 
+def _repeated(lookup: DataFrame, column: str, values: Column) -> DataFrame:
+    """The rows of a join's smaller side, each repeated for the values of an array column.
+
+    The planner estimates a table's size from before the repeat and would broadcast one
+    many times too large for the driver, so the join is told to shuffle instead."""
+    return lookup.withColumn(column, F.explode(values)).hint("merge")
+
+
 def _bucket_span(lo: Column, hi: Column, width: timedelta) -> Column:
     w = F.lit(float(micros(width)))
-    return F.explode(F.sequence(F.floor(epoch_micros(lo) / w), F.floor(epoch_micros(hi) / w)))
+    return F.sequence(F.floor(epoch_micros(lo) / w), F.floor(epoch_micros(hi) / w))
 
 
 def events_in_window(
@@ -46,7 +54,8 @@ def events_in_window(
     Column names other than ``keys`` must differ between the two sides.
     """
     ev = events.where(F.col(event_ts).isNotNull()).withColumn(_BUCKET, time_bucket(event_ts, bucket))
-    an = anchors.where(F.col(anchor_ts).isNotNull()).withColumn(
+    an = _repeated(
+        anchors.where(F.col(anchor_ts).isNotNull()),
         _BUCKET,
         _bucket_span(shift_time(anchor_ts, -before), shift_time(anchor_ts, after), bucket),
     )
@@ -82,8 +91,8 @@ def events_during(
     interval grows with its length over the bucket width, not with the data.
     """
     ev = events.where(F.col(event_ts).isNotNull()).withColumn(_BUCKET, time_bucket(event_ts, bucket))
-    iv = intervals.where(F.col(start).isNotNull() & F.col(stop).isNotNull()).withColumn(
-        _BUCKET, _bucket_span(F.col(start), F.col(stop), bucket)
+    iv = _repeated(
+        intervals.where(F.col(start).isNotNull() & F.col(stop).isNotNull()), _BUCKET, _bucket_span(F.col(start), F.col(stop), bucket)
     )
     cond = (F.col(event_ts) > F.col(start)) & (F.col(event_ts) < F.col(stop))
     return ev.join(iv, on=[*keys, _BUCKET], how="inner").where(cond).drop(_BUCKET)
@@ -102,7 +111,7 @@ def during_any(events: DataFrame, intervals: DataFrame, keys: list[str], event_t
         *keys, time_bucket(event_ts, bucket).alias(_BUCKET), F.col(event_ts).alias("_at"), F.lit(0).alias("_turn"), F.lit(None).cast("timestamp_ntz").alias("_stop"),
         F.struct(*columns).alias("_event"))
     opened = intervals.where(F.col(start) < F.col(stop)).select(
-        *keys, _bucket_span(F.col(start), F.col(stop), bucket).alias(_BUCKET), F.col(start).alias("_at"), F.lit(1).alias("_turn"), F.col(stop).alias("_stop"))
+        *keys, F.explode(_bucket_span(F.col(start), F.col(stop), bucket)).alias(_BUCKET), F.col(start).alias("_at"), F.lit(1).alias("_turn"), F.col(stop).alias("_stop"))
     order = Window.partitionBy(*keys, _BUCKET).orderBy("_at", "_turn")  # an interval that starts with an event comes after it
     rows = at.unionByName(opened, allowMissingColumns=True).withColumn("_open_until", F.max("_stop").over(order))
     return rows.where("_turn = 0 and _open_until > _at").select("_event.*")
@@ -127,7 +136,7 @@ def lowest_around(events: DataFrame, anchors: DataFrame, keys: list[str], event_
 
     starts, ends = [lo for lo, _ in windows.values()], [hi for _, hi in windows.values()]
     anchors = anchors.where(F.col(anchor_ts).isNotNull()).select(*keys, anchor_ts)
-    reached = anchors.select(*keys, _bucket_span(shift_time(anchor_ts, min(starts)), shift_time(anchor_ts, max(ends)), bucket).alias(_BUCKET)).distinct()
+    reached = _repeated(anchors, _BUCKET, _bucket_span(shift_time(anchor_ts, min(starts)), shift_time(anchor_ts, max(ends)), bucket)).select(*keys, _BUCKET).distinct()
     near = events.where(F.col(event_ts).isNotNull() & F.col(value).isNotNull()).withColumn(_BUCKET, time_bucket(event_ts, bucket)).join(
         reached, [*keys, _BUCKET], "left_semi")
 
@@ -149,7 +158,7 @@ def join_spread(rows: DataFrame, lookup: DataFrame, keys: list[str], by: str, ho
     joined in several tasks whatever follows the join.
     """
     dealt = rows.withColumn(_SHARE, F.pmod(F.hash(by), F.lit(shares)))
-    repeated = lookup.withColumn(_SHARE, F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    repeated = _repeated(lookup, _SHARE, F.sequence(F.lit(0), F.lit(shares - 1)))
     return dealt.join(repeated, on=[*keys, _SHARE], how=how).drop(_SHARE)
 
 

@@ -140,3 +140,13 @@ def test_busy_hours_form_no_pairs(spark, query):
         assert most_rows(out) < 40_000
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_repeated_lookup_is_not_broadcast(spark):
+    """Its size is estimated from before its rows are repeated."""
+    rows = spark.createDataFrame(hot_rows(), "k string, ts timestamp_ntz, v double, seq long")
+    few = rows.groupBy("k").agg(F.min("ts").alias("at"))
+    week = timedelta(days=7)
+    for joined in (join_spread(rows, few, ["k"], "ts"), events_in_window(rows, few, ["k"], "ts", "at", week, week)):
+        joined.collect()
+        assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
