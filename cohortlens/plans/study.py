@@ -1,9 +1,9 @@
 """The study's derivations, from raw extracts to the analysis tables.
 
 Each function maps DataFrames to a DataFrame and builds a lazy plan; nothing
-is collected.  Names compare trimmed and lower-cased.  ``t0`` (``iron_start``)
-is an encounter's first IV iron dose of any product and ``t1`` (``iron_stop``)
-its last.
+is collected, except how many rows the safety table has at match grain.  Names
+compare trimmed and lower-cased.  ``t0`` (``iron_start``) is an encounter's
+first IV iron dose of any product and ``t1`` (``iron_stop``) its last.
 """
 
 from __future__ import annotations
@@ -37,8 +37,11 @@ from cohortlens.operators.joins import (
 )
 from cohortlens.operators.windows import rolling_change
 from cohortlens.sources.extracts import inline_table
+from cohortlens.sources.files import checkpointed
 
 KEY = "encounter_id"
+#: Copies that a task makes of the safety table's rows at match grain.
+FAN_PER_TASK = 20_000_000
 
 
 def name_col(column: str, cfg: StudyConfig = DEFAULT):
@@ -549,13 +552,16 @@ def safety_table(
     fan = F.col("_n_rash") * F.col("_n_rescue") * F.col("_n_sbp") * F.col("_n_intubation")
     # Expand in two steps so one encounter's large product is spread over
     # tasks: first into chunks of at most ``fan_chunk`` copies, redistributed,
-    # then each chunk into its copies.
-    chunks = flags.withColumn("_fan", fan).withColumn(
+    # then each chunk into its copies.  The chunks are small before they are
+    # expanded, so the number of tasks is set by the copies, not by the bytes.
+    fanned = checkpointed(flags.withColumn("_fan", fan))
+    copies = fanned.agg(F.sum(F.col("_fan").cast("double"))).first()[0] or 0
+    chunks = fanned.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_fan") - 1) / F.lit(fan_chunk))))
     )
     size = F.least(F.lit(fan_chunk).cast("long"), F.col("_fan") - F.col("_chunk") * F.lit(fan_chunk))
     return (
-        chunks.repartition(KEY, "_chunk")
+        chunks.repartition(1 + int(copies // FAN_PER_TASK), KEY, "_chunk")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size)))
         .select(*cols)
     )

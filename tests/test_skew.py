@@ -13,7 +13,7 @@ from cohortlens.operators.joins import events_in_window, join_spread, latest_at_
 from cohortlens.operators.sequences import neighbors
 from cohortlens.operators.windows import rolling_change
 from cohortlens.plans.followup import reaction_timelines
-from cohortlens.plans.study import doses_on_pressor, rescue_signal, sbp_around_dose
+from cohortlens.plans.study import doses_on_pressor, rescue_signal, safety_table, sbp_around_dose
 
 T0 = datetime(2016, 10, 1)
 
@@ -150,3 +150,11 @@ def test_repeated_lookup_is_not_broadcast(spark):
     for joined in (join_spread(rows, few, ["k"], "ts"), events_in_window(rows, few, ["k"], "ts", "at", week, week)):
         joined.collect()
         assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_match_grain_copies_are_spread_over_tasks(spark):
+    """An encounter with many signals has few bytes before its row is copied."""
+    counts = spark.createDataFrame([("hot", 5000, 3000, 3, 0)], "encounter_id string, n_rash long, n_rescue long, n_sbp long, n_intubation long")
+    copies = safety_table(counts.select("encounter_id"), counts, grain="match")
+    per_task = [r["count"] for r in copies.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 45_000_000 and len(per_task) == 3
