@@ -8,12 +8,14 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.jobs import derivations, followup, reports
 from cohortlens.operators.episodes import infusion_runs
 from cohortlens.operators.joins import events_in_window, join_spread, latest_at_or_before
 from cohortlens.operators.sequences import neighbors
 from cohortlens.operators.windows import rolling_change
 from cohortlens.plans.followup import reaction_timelines
 from cohortlens.plans.study import doses_on_pressor, rescue_signal, safety_table, sbp_around_dose
+from cohortlens.sources.files import checkpointed
 
 T0 = datetime(2016, 10, 1)
 
@@ -158,3 +160,34 @@ def test_match_grain_copies_are_spread_over_tasks(spark):
     copies = safety_table(counts.select("encounter_id"), counts, grain="match")
     per_task = [r["count"] for r in copies.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 45_000_000 and len(per_task) == 3
+
+
+def repeated_and_broadcast(df) -> list[str]:
+    """Steps of a plan that repeat rows (``Generate``) for a broadcast.  Rows that were
+    shuffled after the repeat do not count: their size is known, not estimated."""
+    found, broadcast, shuffled = [], None, None
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        broadcast = None if broadcast is not None and depth <= broadcast else broadcast
+        shuffled = None if shuffled is not None and depth <= shuffled else shuffled
+        if "BroadcastExchange" in line:
+            broadcast, shuffled = depth, None
+        elif broadcast is not None and shuffled is None:
+            if "Exchange " in line or "ShuffleQueryStage" in line:
+                shuffled = depth
+            elif "Generate" in line:
+                found.append(line)
+    return found
+
+
+@pytest.mark.parametrize("query", [
+    derivations.index_doses,
+])
+def test_query_broadcasts_no_repeated_rows(spark, sf001, monkeypatch, query):
+    """What a broadcast holds, every task holds."""
+    steps = []
+    monkeypatch.setattr("cohortlens.plans.runner.checkpointed", lambda df: steps.append(df) or checkpointed(df))
+    steps.append(query(spark, sf001))
+    for step in steps:
+        step.collect()
+        assert repeated_and_broadcast(step) == []
