@@ -183,6 +183,7 @@ def repeated_and_broadcast(df) -> list[str]:
 @pytest.mark.parametrize("query", [
     derivations.index_doses,
     reports.gender_frequency,
+    derivations.oral_supplement_flags,
 ])
 def test_query_broadcasts_no_repeated_rows(spark, sf001, monkeypatch, query):
     """What a broadcast holds, every task holds."""
