@@ -184,6 +184,7 @@ def repeated_and_broadcast(df) -> list[str]:
     derivations.index_doses,
     reports.gender_frequency,
     derivations.oral_supplement_flags,
+    reports.demographics_baseline,
 ])
 def test_query_broadcasts_no_repeated_rows(spark, sf001, monkeypatch, query):
     """What a broadcast holds, every task holds."""
