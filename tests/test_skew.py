@@ -185,6 +185,7 @@ def repeated_and_broadcast(df) -> list[str]:
     reports.gender_frequency,
     derivations.oral_supplement_flags,
     reports.demographics_baseline,
+    reports.disposition_frequency,
 ])
 def test_query_broadcasts_no_repeated_rows(spark, sf001, monkeypatch, query):
     """What a broadcast holds, every task holds."""
