@@ -186,6 +186,7 @@ def repeated_and_broadcast(df) -> list[str]:
     derivations.oral_supplement_flags,
     reports.demographics_baseline,
     reports.disposition_frequency,
+    reports.disposition_grouped,
 ])
 def test_query_broadcasts_no_repeated_rows(spark, sf001, monkeypatch, query):
     """What a broadcast holds, every task holds."""
