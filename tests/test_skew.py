@@ -188,6 +188,7 @@ def repeated_and_broadcast(df) -> list[str]:
     reports.disposition_frequency,
     reports.disposition_grouped,
     followup.doses_per_hospital_day,
+    derivations.hgb_drop,
 ])
 def test_query_broadcasts_no_repeated_rows(spark, sf001, monkeypatch, query):
     """What a broadcast holds, every task holds."""
