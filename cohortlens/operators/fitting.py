@@ -116,7 +116,8 @@ def class_chances(rows: DataFrame, features: str, label: str, classes: int, pena
             x, y = batch.column(0).flatten().to_numpy().reshape(-1, width), batch.column(1).to_numpy()
             p = chances(flat, x)
             off = p - np.eye(classes)[y]
-            curvature = -np.einsum("ik,ij,ia,ib->kajb", p, p, x, x, optimize=True)
+            each = (p[:, :, None] * x[:, None, :]).reshape(len(x), -1)
+            curvature = -(each.T @ each).reshape(classes, width, classes, width)
             for k in range(classes):
                 curvature[k, :, k] += (x * p[:, [k]]).T @ x
             return -np.log(p[np.arange(len(y)), y]).sum(), (off.T @ x).ravel(), curvature.reshape(flat.size, flat.size)

@@ -19,6 +19,9 @@ from cohortlens.operators.pathways import frequent_orders
 from cohortlens.plans.study import KEY, class_members, index_drug_rows, name_col, restrict_to_cohort, restrict_to_drugs, single_rescue_doses
 from cohortlens.sources.files import checkpointed
 
+#: Encounters that a task goes through in each round of fitting a model.
+FIT_PER_TASK = 20_000
+
 
 def doses_followed(doses: DataFrame, reactions: dict[str, tuple[DataFrame, str]], within: timedelta) -> DataFrame:
     """``doses`` with a boolean per reaction: whether the encounter has one from ``med_ts`` to
@@ -89,7 +92,9 @@ def adjusted_safety_rates(patients: DataFrame, dosing: DataFrame, stays: DataFra
     weighed = rows.withColumn("share", F.lit(1.0))
     if len(products) > 1:
         number = F.array_position(F.array(*map(F.lit, products)), F.col("med")).cast("int") - 1
-        known = checkpointed(_features(rows, ["age", "weight"], ["gender", "race", "facility"]).select("med", number.alias("got"), "x", *SAFETY_FLAGS))
+        known = _features(rows, ["age", "weight"], ["gender", "race", "facility"]).select("med", number.alias("got"), "x", *SAFETY_FLAGS)
+        # The rows have few bytes for the work they take, so their number sets that of the tasks.
+        known = checkpointed(known.repartition(1 + rows.count() // FIT_PER_TASK))
         chances = class_chances(known, "x", "got", len(products), penalty)
 
         def shares(batches):

@@ -10,7 +10,9 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from cohortlens.config import SAFETY_FLAGS
 from cohortlens.operators.fitting import class_chances, gamma_prior, gamma_terms
 from cohortlens.operators.pathways import frequent_orders
 from cohortlens.plans import comparisons
@@ -91,3 +93,17 @@ def test_doses_followed_by_reactions_at_window_edges(spark):
     df = spark.createDataFrame([(k, at(m), i) for k, m, i in doses], "encounter_id string, med_ts timestamp_ntz, seq int")
     got = {r.seq: (r.low, r.vent) for r in comparisons.doses_followed(df, frames, timedelta(hours=2)).collect()}
     assert got == {i: tuple(any(k == q and m <= t <= m + 120 for q, t in marks[r]) for r in ("low", "vent")) for k, m, i in doses}
+
+
+def test_model_is_fitted_in_tasks_of_few_encounters(spark, monkeypatch):
+    """The encounters take few bytes, so that Spark alone would give them all to one task."""
+    seen = []
+    monkeypatch.setattr(comparisons, "FIT_PER_TASK", 10, raising=False)
+    monkeypatch.setattr(comparisons, "class_chances", lambda rows, *a: seen.append(rows.rdd.getNumPartitions()) or class_chances(rows, *a))
+    ids = spark.range(45).select(F.col("id").cast("string").alias("encounter_id"), "id")
+    patients = ids.select("encounter_id", (50.0 + F.col("id") % 7).alias("age"), F.lit(70.0).alias("weight"), F.lit("F").alias("gender"), F.lit("x").alias("race"))
+    dosing = ids.select("encounter_id", F.when(F.col("id") % 3 == 0, "a").otherwise("b").alias("med"))
+    safety = ids.select("encounter_id", *[(F.col("id") % 5 == 0).alias(f) for f in SAFETY_FLAGS])
+    got = comparisons.adjusted_safety_rates(patients, dosing, ids.select("encounter_id", F.lit("here").alias("facility")), safety).collect()
+    assert seen == [5]
+    assert {(r.med, r.encounters) for r in got} == {("a", 15), ("b", 30)} and len(got) == 2 * len(SAFETY_FLAGS)
